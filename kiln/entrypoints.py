@@ -113,3 +113,11 @@ category_lookup_gaps = _report(quality.category_lookup_gaps)
 duplicate_sales_lines = _report(quality.duplicate_sales_lines)
 profile_differences = _report(quality.profile_differences)
 fact_duplication_impact = _report(quality.fact_duplication_impact)
+
+
+def export_fact_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the corrected fact partitioned by order year under the shared work folder."""
+    from kiln.plans.jobs import export_fact_by_year as export
+    from kiln.session import work_dir
+
+    return export(_model(spark, source_dir).fact_sales_corrected, work_dir(spark, "fact_by_year"))
