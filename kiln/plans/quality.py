@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kiln.functions import codes
 from kiln.functions.cleanse import decode_codes, normalize_aliases, read_yyyymmdd, trim_spaces
 from kiln.plans.model import SalesModel
-from kiln.plans.silver import corrected_measures, literal_measures, sales_dates
+from kiln.plans.silver import sales_dates, with_repaired_measures
 from kiln.schemas import BRONZE, SOURCE_TABLES, TEXT_LIMIT
 
 
@@ -41,16 +41,17 @@ def _padded(c: Column) -> Column:
 
 def measure_pairs(m: SalesModel) -> DataFrame:
     """Each raw sales row with its corrected measures, computed in the same projection."""
-    s, q, p = corrected_measures(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
-    return m.bronze["crm_sales_details"].select(
+    raw = m.bronze["crm_sales_details"].select("sls_ord_num", "sls_prd_key", "sls_sales", "sls_quantity", "sls_price")
+    repaired = with_repaired_measures(raw, "corrected", ("sales", "quantity", "price"))
+    return repaired.select(
         "sls_ord_num",
         "sls_prd_key",
         F.col("sls_sales").alias("raw_sales"),
         F.col("sls_quantity").alias("raw_quantity"),
         F.col("sls_price").alias("raw_price"),
-        s.alias("sales"),
-        q.alias("quantity"),
-        p.alias("price"),
+        "sales",
+        "quantity",
+        "price",
     )
 
 
@@ -62,6 +63,28 @@ def _mismatch(df: DataFrame) -> Column:
     )
 
 
+def sales_rule_counts(sales: DataFrame) -> DataFrame:
+    """One row: rows, lines with an unusable date, shipped before ordered, and repaired measures."""
+    order_dt, ship_dt, due_dt = sales_dates(
+        F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt"), "corrected"
+    )
+    dated = sales.select(
+        order_dt.alias("_o"), ship_dt.alias("_s"), due_dt.alias("_d"), "sls_sales", "sls_quantity", "sls_price"
+    )
+    flagged = with_repaired_measures(dated, "corrected", ("_rs", "_rq", "_rp"))
+    mismatch = ~(
+        F.col("sls_sales").eqNullSafe(F.col("_rs"))
+        & F.col("sls_quantity").eqNullSafe(F.col("_rq"))
+        & F.col("sls_price").eqNullSafe(F.col("_rp"))
+    )
+    return flagged.agg(
+        F.count(F.lit(1)).alias("checked_rows"),
+        F.count_if(F.col("_o").isNull() | F.col("_s").isNull() | F.col("_d").isNull()).alias("bad_date"),
+        F.count_if(F.col("_s") < F.col("_o")).alias("ship_before_order"),
+        F.count_if(mismatch).alias("measure_mismatch"),
+    )
+
+
 def measure_mismatch_check(m: SalesModel) -> DataFrame:
     """Sales lines whose amount, quantity or price the corrected repair changed."""
     pairs = measure_pairs(m)
@@ -136,20 +159,8 @@ def quality_report(m: SalesModel) -> DataFrame:
     )
 
     sales = b["crm_sales_details"]
-    order_dt, ship_dt, due_dt = sales_dates(
-        F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt"), "corrected"
-    )
-    s, q, p = corrected_measures(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
-    mismatch = ~(
-        F.col("sls_sales").eqNullSafe(s) & F.col("sls_quantity").eqNullSafe(q) & F.col("sls_price").eqNullSafe(p)
-    )
     sales_row = (
-        sales.agg(
-            F.count(F.lit(1)).alias("checked_rows"),
-            F.count_if(order_dt.isNull() | ship_dt.isNull() | due_dt.isNull()).alias("bad_date"),
-            F.count_if(ship_dt < order_dt).alias("ship_before_order"),
-            F.count_if(mismatch).alias("measure_mismatch"),
-        )
+        sales_rule_counts(sales)
         .crossJoin(orphan_sales(m).agg(F.count(F.lit(1)).alias("orphan")))
         .crossJoin(
             sales.groupBy(*sales.columns).count().agg(
@@ -401,17 +412,17 @@ PROFILED_COLUMNS = ["sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "s
 
 def profile_differences(m: SalesModel) -> DataFrame:
     """How often the literal and corrected cleansing profiles disagree, per output column."""
-    raw = [F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")]
-    lit_vals = [*sales_dates(*raw, "literal"), *literal_measures(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))]
-    cor_vals = [*sales_dates(*raw, "corrected"), *corrected_measures(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))]
+    sales = m.bronze["crm_sales_details"]
+    both = cleanse_pair(sales)
     aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, (lv, cv) in enumerate(zip(lit_vals, cor_vals)):
+    for i, c in enumerate(PROFILED_COLUMNS):
+        lv, cv = F.col(f"l_{c}"), F.col(f"c_{c}")
         aggs += [
             F.count_if(~lv.eqNullSafe(cv)).alias(f"d{i}"),
             F.count_if(lv.isNull()).alias(f"l{i}"),
             F.count_if(cv.isNull()).alias(f"c{i}"),
         ]
-    wide = m.bronze["crm_sales_details"].agg(*aggs)
+    wide = both.agg(*aggs)
     structs = [
         F.struct(
             F.lit(c).alias("column_name"),
@@ -426,6 +437,22 @@ def profile_differences(m: SalesModel) -> DataFrame:
     )
 
 
+def cleanse_pair(sales: DataFrame) -> DataFrame:
+    """Each raw sales row's literal (``l_*``) and corrected (``c_*``) values side by side."""
+    raw = [F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")]
+    lit_dates = sales_dates(*raw, "literal")
+    cor_dates = sales_dates(*raw, "corrected")
+    dated = sales.select(
+        *[d.alias(f"l_{c}") for d, c in zip(lit_dates, PROFILED_COLUMNS[:3])],
+        *[d.alias(f"c_{c}") for d, c in zip(cor_dates, PROFILED_COLUMNS[:3])],
+        "sls_sales",
+        "sls_quantity",
+        "sls_price",
+    )
+    staged = with_repaired_measures(dated, "literal", tuple(f"l_{c}" for c in PROFILED_COLUMNS[3:]))
+    return with_repaired_measures(staged, "corrected", tuple(f"c_{c}" for c in PROFILED_COLUMNS[3:]))
+
+
 def fact_duplication_impact(m: SalesModel) -> DataFrame:
     """Per product number: how much the literal fact inflates lines and sales."""
     lines = m.sales_literal.groupBy(F.col("sls_prd_key").alias("product_number")).agg(

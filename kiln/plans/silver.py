@@ -60,6 +60,11 @@ def silver_customers(bronze: DataFrame, as_of: str) -> DataFrame:
 def silver_products(bronze: DataFrame, as_of: str) -> DataFrame:
     """Product versions with periods rebuilt per raw key, the key split, codes decoded."""
     periods = derive_validity(bronze, ["prd_key"], "prd_start_dt", "prd_id", "_next_start")
+    return cleanse_product_versions(periods, as_of)
+
+
+def cleanse_product_versions(periods: DataFrame, as_of: str) -> DataFrame:
+    """Silver product columns from raw versions whose ``_next_start`` is already derived."""
     category, number = split_composite_key(F.col("prd_key"))
     out = periods.select(
         "prd_id",
@@ -78,40 +83,61 @@ def silver_products(bronze: DataFrame, as_of: str) -> DataFrame:
 def int_div(a: Column, b: Column) -> Column:
     """``a div b`` truncating toward zero; NULL when either is NULL or ``b`` is 0.
 
-    ``a - a % b`` is an exact multiple of ``b`` (``%`` keeps the dividend's
-    sign), so the division is exact and the cast loses nothing.
+    Operands are whole numbers of at most 32 bits, so the double quotient is
+    exact enough that truncating it equals integer division.
     """
-    num = a.cast("bigint")
-    den = F.nullif(b.cast("bigint"), F.lit(0))
-    return ((num - num % den) / den).cast("bigint")
+    return (a.cast("bigint") / F.nullif(b.cast("bigint"), F.lit(0))).cast("bigint")
 
 
-def literal_measures(sales: Column, qty: Column, price: Column) -> tuple[Column, Column, Column]:
-    """Measure repair as the source warehouse computes it: each reads only the raw row."""
-    s, q, p = sales.cast("bigint"), qty.cast("bigint"), price.cast("bigint")
-    product = q * F.abs(p)
-    new_sales = F.when(s.isNull() | (s < 0) | (s != product), product).otherwise(s)
-    quotient_q = int_div(F.abs(s), F.abs(p))
-    new_qty = F.when(q.isNull() | (q < 0) | (q != quotient_q), quotient_q).otherwise(q)
-    quotient_p = int_div(F.abs(s), q)
-    new_price = F.when(p.isNull() | (p < 0) | (p != quotient_p), quotient_p).otherwise(p)
-    return new_sales.try_cast("int"), new_qty.try_cast("int"), new_price.try_cast("int")
+MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 
 
-def corrected_measures(sales: Column, qty: Column, price: Column) -> tuple[Column, Column, Column]:
-    """Ordered repair: fill quantity, then price, then set sales = quantity * price.
+def with_repaired_measures(df: DataFrame, profile: str, names: tuple[str, str, str]) -> DataFrame:
+    """Add repaired sales, quantity and price (named ``names``) computed from the raw measures.
 
-    Absolute values are taken and 0 counts as missing, quotients included.
+    ``literal`` repairs each measure from the raw row alone, as the source
+    warehouse does: sales = quantity * |price| when sales is NULL, negative
+    or different; quantity = |sales| div |price| and price = |sales| div
+    quantity likewise.  ``corrected`` takes absolute values, treats 0 as
+    missing, fills quantity, then price, then sets sales = quantity * price.
+    The work is staged over successive projections so every intermediate
+    value is computed once per row.
     """
-    s = F.nullif(F.abs(sales.cast("bigint")), F.lit(0))
-    q = F.nullif(F.abs(qty.cast("bigint")), F.lit(0))
-    p = F.nullif(F.abs(price.cast("bigint")), F.lit(0))
-    q2 = F.coalesce(q, F.nullif(int_div(s, p), F.lit(0)))
-    p2 = F.coalesce(p, F.nullif(int_div(s, q2), F.lit(0)))
-    s2 = F.when(q2.isNotNull() & p2.isNotNull(), q2 * p2).otherwise(s)
-    return s2.try_cast("int"), q2.try_cast("int"), p2.try_cast("int")
-
-
+    s, q, p = (F.col(c).cast("bigint") for c in MEASURES)
+    if profile == "literal":
+        staged = df.select(
+            "*",
+            (q * F.abs(p)).alias("_m_qp"),
+            int_div(F.abs(s), F.abs(p)).alias("_m_sdp"),
+            int_div(F.abs(s), q).alias("_m_sdq"),
+        )
+        sales = F.when(s.isNull() | (s < 0) | (s != F.col("_m_qp")), F.col("_m_qp")).otherwise(s)
+        qty = F.when(q.isNull() | (q < 0) | (q != F.col("_m_sdp")), F.col("_m_sdp")).otherwise(q)
+        price = F.when(p.isNull() | (p < 0) | (p != F.col("_m_sdq")), F.col("_m_sdq")).otherwise(p)
+    elif profile == "corrected":
+        staged = df.select(
+            "*",
+            F.nullif(F.abs(s), F.lit(0)).alias("_m_s"),
+            F.nullif(F.abs(q), F.lit(0)).alias("_m_q"),
+            F.nullif(F.abs(p), F.lit(0)).alias("_m_p"),
+        )
+        staged = staged.withColumn(
+            "_m_q2", F.coalesce(F.col("_m_q"), F.nullif(int_div(F.col("_m_s"), F.col("_m_p")), F.lit(0)))
+        )
+        staged = staged.withColumn(
+            "_m_p2", F.coalesce(F.col("_m_p"), F.nullif(int_div(F.col("_m_s"), F.col("_m_q2")), F.lit(0)))
+        )
+        known = F.col("_m_q2").isNotNull() & F.col("_m_p2").isNotNull()
+        sales = F.when(known, F.col("_m_q2") * F.col("_m_p2")).otherwise(F.col("_m_s"))
+        qty, price = F.col("_m_q2"), F.col("_m_p2")
+    else:
+        raise ValueError(f"profile must be one of {PROFILES}, got {profile!r}")
+    return staged.select(
+        *[c for c in df.columns if c not in names],
+        sales.try_cast("int").alias(names[0]),
+        qty.try_cast("int").alias(names[1]),
+        price.try_cast("int").alias(names[2]),
+    )
 
 
 def sales_dates(order: Column, ship: Column, due: Column, profile: str) -> tuple[Column, Column, Column]:
@@ -136,18 +162,26 @@ def cleanse_sales(bronze: DataFrame, profile: str) -> DataFrame:
     order_dt, ship_dt, due_dt = sales_dates(
         F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt"), profile
     )
-    repair = literal_measures if profile == "literal" else corrected_measures
-    sales, qty, price = repair(F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price"))
-    return bronze.select(
+    dated = bronze.select(
         F.col("sls_ord_num"),
         F.col("sls_prd_key"),
         F.col("sls_cust_id").cast("bigint").alias("sls_cust_id"),
-        order_dt.alias("sls_order_dt"),
-        ship_dt.alias("sls_ship_dt"),
-        due_dt.alias("sls_due_dt"),
-        sales.alias("sls_sales"),
-        qty.alias("sls_quantity"),
-        price.alias("sls_price"),
+        order_dt.alias("_order_dt"),
+        ship_dt.alias("_ship_dt"),
+        due_dt.alias("_due_dt"),
+        *MEASURES,
+    )
+    repaired = with_repaired_measures(dated, profile, ("_sales", "_qty", "_price"))
+    return repaired.select(
+        "sls_ord_num",
+        "sls_prd_key",
+        "sls_cust_id",
+        F.col("_order_dt").alias("sls_order_dt"),
+        F.col("_ship_dt").alias("sls_ship_dt"),
+        F.col("_due_dt").alias("sls_due_dt"),
+        F.col("_sales").alias("sls_sales"),
+        F.col("_qty").alias("sls_quantity"),
+        F.col("_price").alias("sls_price"),
     )
 
 

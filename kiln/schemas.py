@@ -34,6 +34,11 @@ def _schema(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
+def extended(schema: T.StructType, spec: str) -> T.StructType:
+    """A new schema: ``schema`` followed by the fields in ``spec`` ('name TYPE, ...')."""
+    return T.StructType([*schema.fields, *_schema(spec).fields])
+
+
 BRONZE = {
     "crm_cust_info": _schema(
         "cst_id BIGINT, cst_key STRING, cst_firstname STRING, cst_lastname STRING, "
