@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kiln.plans import quality, reports
+from kiln.plans import approx, baskets, models, quality, reports
 from kiln.plans.model import SalesModel
 
 
@@ -121,3 +121,23 @@ def export_fact_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     from kiln.session import work_dir
 
     return export(_model(spark, source_dir).fact_sales_corrected, work_dir(spark, "fact_by_year"))
+
+
+approx_distinct_buyers_monthly = _report(approx.approx_distinct_buyers_monthly)
+approx_price_quantiles = _report(approx.approx_price_quantiles)
+approx_top_products = _report(approx.approx_top_products)
+frequent_itemsets = _report(baskets.frequent_itemsets)
+association_rules = _report(baskets.association_rules)
+customer_kmeans_segments = _report(models.customer_kmeans_segments)
+revenue_forecast = _report(models.revenue_forecast)
+churn_prediction = _report(models.churn_prediction)
+product_recommendations = _report(models.product_recommendations)
+
+
+def sample_sales_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Draw the audit sample and store it under the shared work folder for auditors."""
+    from kiln.session import work_dir
+
+    folder = work_dir(spark, "sales_audit_sample")
+    approx.sample_sales_audit(_model(spark, source_dir)).write.parquet(folder)
+    return spark.read.parquet(folder)

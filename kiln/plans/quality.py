@@ -129,90 +129,77 @@ def category_lookup_gaps(m: SalesModel) -> DataFrame:
     )
 
 
+def _long(table: str, wide: DataFrame, rules: list[str]) -> DataFrame:
+    """(table_name, rule, violations) rows from a one-row frame with one column per rule."""
+    pairs = ", ".join(f"'{r}', CAST(`{r}` AS BIGINT)" for r in rules)
+    return wide.selectExpr(f"'{table}' AS table_name", f"stack({len(rules)}, {pairs}) AS (rule, violations)")
+
+
 def quality_report(m: SalesModel) -> DataFrame:
     """Violations per table and rule across the six extracts, every rule listed."""
     b = m.bronze
     as_of_day = F.to_date(F.lit(m.as_of).cast("timestamp_ntz"))
+    parts: list[DataFrame] = []
 
-    cust = b["crm_cust_info"]
     cust_text = [F.col(c) for c in text_columns("crm_cust_info")]
-    cust_row = cust.agg(
-        F.count(F.lit(1)).alias("checked_rows"),
-        F.count_if(F.col("cst_id").isNull()).alias("null_id"),
-        (F.count("cst_id") - F.count_distinct("cst_id")).alias("duplicate_id"),
-        F.count_if(reduce(lambda a, c: a | F.coalesce(_padded(c), F.lit(False)), cust_text, F.lit(False))).alias(
-            "padded_text"
-        ),
-    ).withColumn("table_name", F.lit("crm_cust_info"))
+    padded_row = reduce(lambda a, c: a | F.coalesce(_padded(c), F.lit(False)), cust_text, F.lit(False))
+    parts.append(
+        _long(
+            "crm_cust_info",
+            b["crm_cust_info"].agg(
+                F.count_if(F.col("cst_id").isNull()).alias("null_id"),
+                (F.count("cst_id") - F.count_distinct("cst_id")).alias("duplicate_id"),
+                F.count_if(padded_row).alias("padded_text"),
+            ),
+            ["null_id", "duplicate_id", "padded_text"],
+        )
+    )
 
-    gap_ids = category_lookup_gaps(m).select(F.col("cat_id").alias("_gap"))
-    prd = b["crm_prd_info"]
-    prd_flags = m.products.select("prd_id", "cat_id").join(gap_ids, F.col("cat_id") == F.col("_gap"), "left")
-    prd_row = (
-        prd.agg(
-            F.count(F.lit(1)).alias("checked_rows"),
-            F.count_if(F.col("prd_end_dt") < F.col("prd_start_dt")).alias("end_before_start"),
-            F.count_if(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).alias("missing_cost"),
+    parts.append(
+        _long(
+            "crm_prd_info",
+            b["crm_prd_info"].agg(
+                F.count_if(F.col("prd_end_dt") < F.col("prd_start_dt")).alias("end_before_start"),
+                F.count_if(F.col("prd_cost").isNull() | (F.col("prd_cost") < 0)).alias("missing_cost"),
+            ),
+            ["end_before_start", "missing_cost"],
         )
-        .crossJoin(prd_flags.agg(F.count("_gap").alias("unknown_category")))
-        .withColumn("table_name", F.lit("crm_prd_info"))
     )
+    gap_ids = category_lookup_gaps(m).select(F.col("cat_id").alias("_gap"))
+    flagged = m.products.select("cat_id").join(gap_ids, F.col("cat_id") == F.col("_gap"), "left")
+    parts.append(_long("crm_prd_info", flagged.agg(F.count("_gap").alias("unknown_category")), ["unknown_category"]))
 
     sales = b["crm_sales_details"]
-    sales_row = (
-        sales_rule_counts(sales)
-        .crossJoin(orphan_sales(m).agg(F.count(F.lit(1)).alias("orphan")))
-        .crossJoin(
-            sales.groupBy(*sales.columns).count().agg(
-                (F.sum("count") - F.count(F.lit(1))).alias("repeated_line")
-            )
-        )
-        .withColumn("table_name", F.lit("crm_sales_details"))
+    parts.append(
+        _long("crm_sales_details", sales_rule_counts(sales), ["bad_date", "ship_before_order", "measure_mismatch"])
     )
+    parts.append(_long("crm_sales_details", orphan_sales(m).agg(F.count(F.lit(1)).alias("orphan")), ["orphan"]))
+    repeats = sales.groupBy(*sales.columns).count().agg((F.sum("count") - F.count(F.lit(1))).alias("repeated_line"))
+    parts.append(_long("crm_sales_details", repeats, ["repeated_line"]))
 
     crm_keys = m.customers.select(F.col("cst_key").alias("_k")).where(F.col("_k").isNotNull()).distinct()
 
     def unmatched(silver_df: DataFrame) -> DataFrame:
-        flagged = silver_df.join(crm_keys, F.col("cid") == F.col("_k"), "left")
-        return flagged.agg(F.count_if(F.col("_k").isNull()).alias("unmatched_id"))
-
-    demo_row = (
-        b["erp_cust_az12"]
-        .agg(
-            F.count(F.lit(1)).alias("checked_rows"),
-            F.count_if(F.col("BDATE") > as_of_day).alias("future_birth"),
+        joined = silver_df.join(crm_keys, F.col("cid") == F.col("_k"), "left")
+        return joined.agg(F.count_if(F.col("_k").isNull()).alias("unmatched_id"))
+
+    parts.append(
+        _long("erp_cust_az12", b["erp_cust_az12"].agg(F.count_if(F.col("BDATE") > as_of_day).alias("future_birth")), ["future_birth"])
+    )
+    parts.append(_long("erp_cust_az12", unmatched(m.demographics), ["unmatched_id"]))
+    parts.append(_long("erp_loc_a101", unmatched(m.locations), ["unmatched_id"]))
+    parts.append(
+        _long(
+            "erp_px_cat_g1v2",
+            b["erp_px_cat_g1v2"].agg((F.count(F.lit(1)) - F.count_distinct("ID")).alias("duplicate_id")),
+            ["duplicate_id"],
         )
-        .crossJoin(unmatched(m.demographics))
-        .withColumn("table_name", F.lit("erp_cust_az12"))
     )
-    loc_row = (
-        b["erp_loc_a101"]
-        .agg(F.count(F.lit(1)).alias("checked_rows"))
-        .crossJoin(unmatched(m.locations))
-        .withColumn("table_name", F.lit("erp_loc_a101"))
+
+    checked = _union(
+        [b[t].agg(F.count(F.lit(1)).alias("checked_rows")).select(F.lit(t).alias("table_name"), "checked_rows") for t in SOURCE_TABLES]
     )
-    cat_row = b["erp_px_cat_g1v2"].agg(
-        F.count(F.lit(1)).alias("checked_rows"),
-        (F.count(F.lit(1)) - F.count_distinct("ID")).alias("duplicate_id"),
-    ).withColumn("table_name", F.lit("erp_px_cat_g1v2"))
-
-    rules = {
-        "crm_cust_info": (cust_row, ["null_id", "duplicate_id", "padded_text"]),
-        "crm_prd_info": (prd_row, ["end_before_start", "missing_cost", "unknown_category"]),
-        "crm_sales_details": (
-            sales_row,
-            ["bad_date", "ship_before_order", "measure_mismatch", "orphan", "repeated_line"],
-        ),
-        "erp_cust_az12": (demo_row, ["future_birth", "unmatched_id"]),
-        "erp_loc_a101": (loc_row, ["unmatched_id"]),
-        "erp_px_cat_g1v2": (cat_row, ["duplicate_id"]),
-    }
-    parts = [
-        _unpivot(row.select("table_name", "checked_rows", *[F.col(r).cast("bigint") for r in names]),
-                 ["table_name", "checked_rows"], names, "violations")
-        for row, names in rules.values()
-    ]
-    return _union(parts).select(
+    return _union(parts).join(checked, "table_name").select(
         "table_name", "rule", F.col("violations").cast("bigint"), F.col("checked_rows").cast("bigint")
     )
 

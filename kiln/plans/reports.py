@@ -132,10 +132,8 @@ def cume_share(df: DataFrame, value: str, name: str, descending: bool = False) -
     sort_col = "_sort"
     keyed = counts.withColumn(sort_col, -F.col(value) if descending else F.col(value))
     cum = running_sum(keyed, [sort_col], F.col("_n"), "_cum")
-    total = present.agg(F.count(F.lit(1)).alias("_total"))
-    shares = cum.crossJoin(F.broadcast(total)).select(
-        F.col(value).alias("_v"), (F.col("_cum") / F.col("_total")).alias(name)
-    )
+    total = present.count()
+    shares = cum.select(F.col(value).alias("_v"), (F.col("_cum") / F.lit(float(max(total, 1)))).alias(name))
     return df.join(shares, F.col(value) == F.col("_v"), "left").drop("_v")
 
 
@@ -305,10 +303,10 @@ def revenue_concentration(m: SalesModel) -> DataFrame:
     behavior = customer_behavior(m).select("customer_id", "revenue").withColumn("_neg", -F.col("revenue"))
     ranked = running_sum(behavior, ["_neg", "customer_id"], F.lit(1).cast("bigint"), "revenue_rank")
     cum = running_sum(ranked, ["_neg", "customer_id"], F.col("revenue"), "_cum")
-    total = behavior.agg(F.sum("revenue").alias("_total"))
-    share = F.when(F.col("_total") != 0, F.col("_cum") / F.col("_total"))
-    before = F.when(F.col("_total") != 0, (F.col("_cum") - F.col("revenue")) / F.col("_total"))
-    return cum.crossJoin(F.broadcast(total)).select(
+    total = behavior.agg(F.sum("revenue")).first()[0] or 0
+    share = F.when(F.lit(total) != 0, F.col("_cum") / F.lit(total))
+    before = F.when(F.lit(total) != 0, (F.col("_cum") - F.col("revenue")) / F.lit(total))
+    return cum.select(
         "customer_id",
         "revenue",
         F.col("revenue_rank").cast("bigint"),

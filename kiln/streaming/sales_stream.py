@@ -142,9 +142,9 @@ def stream_quality_counts(spark: SparkSession, source_dir: str, out_dir: str, ch
         .foreachBatch(snapshot(f"{out}/distinct"))
         .option("checkpointLocation", f"{checkpoint.rstrip('/')}/distinct")
     )
-    rules = spark.read.parquet(f"{out}/rules").drop("batch_id")
-    rows = rules.crossJoin(spark.read.parquet(f"{out}/distinct").drop("batch_id")).withColumn(
-        "repeated_line", F.col("checked_rows") - F.col("distinct_rows")
+    distinct_rows = spark.read.parquet(f"{out}/distinct").first()["distinct_rows"]
+    rows = spark.read.parquet(f"{out}/rules").withColumn(
+        "repeated_line", F.col("checked_rows") - F.lit(distinct_rows)
     )
     pairs = ", ".join(f"'{r}', {r}" for r in QUALITY_RULES)
     return rows.selectExpr(f"stack({len(QUALITY_RULES)}, {pairs}) as (rule, violations)", "checked_rows").select(
