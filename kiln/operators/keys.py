@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per numbering bucket that one task sorts comfortably.
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 1_000_000
 # Upper bound on buckets: the bucket boundaries and offsets travel to every task.
 MAX_BUCKETS = 512
 # Sampled rows per bucket used to place bucket boundaries.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators.keys import running_sum
 from kiln.plans.model import SalesModel
+from kiln.session import checkpoint_dir
 
 DEFAULT_AS_OF_DATE = "2025-01-01"
 
@@ -139,11 +140,18 @@ def cume_share(df: DataFrame, value: str, name: str, descending: bool = False) -
 
 def customer_segments_rfm(m: SalesModel, as_of_date: str = DEFAULT_AS_OF_DATE) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per buying customer, with a three-digit code."""
-    base = customer_behavior(m).select(
-        "customer_id",
-        F.datediff(F.lit(as_of_date).cast("date"), F.col("last_order_date")).cast("int").alias("recency_days"),
-        F.col("orders").alias("frequency"),
-        F.col("revenue").alias("monetary"),
+    # One row per customer, reused by three scores: stored once in the checkpoint folder
+    # instead of aggregating the sales lines again for each score.
+    checkpoint_dir(m.sales.sparkSession)
+    base = (
+        customer_behavior(m)
+        .select(
+            "customer_id",
+            F.datediff(F.lit(as_of_date).cast("date"), F.col("last_order_date")).cast("int").alias("recency_days"),
+            F.col("orders").alias("frequency"),
+            F.col("revenue").alias("monetary"),
+        )
+        .checkpoint()
     )
     scored = cume_share(base, "frequency", "_pf")
     scored = cume_share(scored, "monetary", "_pm")
@@ -300,7 +308,8 @@ def basket_size_distribution(m: SalesModel) -> DataFrame:
 
 def revenue_concentration(m: SalesModel) -> DataFrame:
     """Customers ranked by revenue with cumulative revenue share and the top-80% mark."""
-    behavior = customer_behavior(m).select("customer_id", "revenue").withColumn("_neg", -F.col("revenue"))
+    checkpoint_dir(m.sales.sparkSession)
+    behavior = customer_behavior(m).select("customer_id", "revenue").withColumn("_neg", -F.col("revenue")).checkpoint()
     ranked = running_sum(behavior, ["_neg", "customer_id"], F.lit(1).cast("bigint"), "revenue_rank")
     cum = running_sum(ranked, ["_neg", "customer_id"], F.col("revenue"), "_cum")
     total = behavior.agg(F.sum("revenue")).first()[0] or 0
