@@ -79,13 +79,11 @@ def _bucket_of(key: Column, bounds: list[Column]) -> Column:
     return search(0, len(bounds))
 
 
-def _range_bounds(df: DataFrame, order: list[str], buckets: int | None, seed: int) -> list[Column]:
+def _range_bounds(
+    df: DataFrame, order: list[str], buckets: int, seed: int, total: int | None = None
+) -> list[Column]:
     """Frozen struct literals cutting ``order`` into about ``buckets`` ranges of similar size."""
     fields = {f.name: f.dataType for f in df.schema.fields}
-    total = None
-    if buckets is None:
-        total = df.count()
-        buckets = max(1, min(MAX_BUCKETS, math.ceil(total / ROWS_PER_BUCKET)))
     if buckets <= 1:
         return []
     if total is None:
@@ -114,13 +112,16 @@ def _range_bounds(df: DataFrame, order: list[str], buckets: int | None, seed: in
 def running_sum(
     df: DataFrame,
     order: Sequence[str],
-    weight: Column,
+    weight: Column | None,
     name: str,
     buckets: int | None = None,
     seed: int = 17,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over all rows up to this one in ascending ``order``.
 
+    ``weight=None`` counts rows.
+
     Rows are ordered by ``order`` (NULLs first); rows tying on every order
     column are taken in an arbitrary order.  A single running window without
     a partition would move the whole table into one task.  Instead the
@@ -130,10 +131,23 @@ def running_sum(
     running total over at most ``MAX_BUCKETS`` range totals, broadcast) is
     added.  Ranges follow the full sort key, so a hot leading value is still
     spread over several ranges.
+
+    Beyond ``MAX_BUCKETS`` ranges (or with ``materialize``) the rows are
+    range-partitioned and sorted once by Spark, tagged with their position
+    in their partition, and checkpointed to the shared checkpoint folder so
+    that positions and partition totals come from the same stored rows.
     """
     order = list(order)
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    bounds = _range_bounds(df, order, buckets, seed)
+    total = None
+    if buckets is None:
+        total = df.count()
+        buckets = math.ceil(total / ROWS_PER_BUCKET)
+    if buckets > MAX_BUCKETS or materialize:
+        return _materialized_running_sum(df, ordered, weight, name, max(buckets, 1))
+    if weight is None:
+        weight = F.lit(1).cast("bigint")
+    bounds = _range_bounds(df, order, buckets, seed, total)
     if not bounds:
         w = Window.partitionBy(F.lit(0)).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
         return df.select(*df.columns, F.sum(weight).over(w).alias(name))
@@ -157,12 +171,46 @@ def running_sum(
     )
 
 
+_POSITION_MASK = (1 << 33) - 1
+
+
+def _materialized_running_sum(
+    df: DataFrame, ordered: list[Column], weight: Column | None, name: str, parts: int
+) -> DataFrame:
+    staged = (
+        df.repartitionByRange(parts, *ordered)
+        .sortWithinPartitions(*ordered)
+        .withColumn("_w", F.lit(1).cast("bigint") if weight is None else weight)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    part = F.shiftright(F.col("_mid"), 33)
+    if weight is None:
+        # Counting rows: the position inside the partition is already the running count.
+        local = F.col("_mid").bitwiseAND(F.lit(_POSITION_MASK)) + 1
+    else:
+        in_part = Window.partitionBy(part).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
+        local = F.sum("_w").over(in_part)
+    totals = staged.groupBy(part.alias("_part")).agg(F.sum("_w").alias("_total"))
+    offsets = totals.select(
+        "_part",
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    summed = staged.withColumn("_part", part).withColumn("_local", local)
+    return summed.join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_offset") + F.col("_local")).alias(name)
+    )
+
+
 def surrogate_key(
     df: DataFrame,
     order: Sequence[str],
     name: str,
     buckets: int | None = None,
     seed: int = 17,
+    materialize: bool = False,
 ) -> DataFrame:
     """Number the rows 1..N without gaps in ascending ``order`` (NULLs first).
 
@@ -171,5 +219,5 @@ def surrogate_key(
     tie on every order column are identical in those columns, so their
     relative numbering is not observable through them.
     """
-    numbered = running_sum(df, order, F.lit(1).cast("bigint"), name, buckets=buckets, seed=seed)
+    numbered = running_sum(df, order, None, name, buckets=buckets, seed=seed, materialize=materialize)
     return numbered.select(F.col(name).cast("bigint").alias(name), *df.columns)

@@ -310,7 +310,7 @@ def revenue_concentration(m: SalesModel) -> DataFrame:
     """Customers ranked by revenue with cumulative revenue share and the top-80% mark."""
     checkpoint_dir(m.sales.sparkSession)
     behavior = customer_behavior(m).select("customer_id", "revenue").withColumn("_neg", -F.col("revenue")).checkpoint()
-    ranked = running_sum(behavior, ["_neg", "customer_id"], F.lit(1).cast("bigint"), "revenue_rank")
+    ranked = running_sum(behavior, ["_neg", "customer_id"], None, "revenue_rank")
     cum = running_sum(ranked, ["_neg", "customer_id"], F.col("revenue"), "_cum")
     total = behavior.agg(F.sum("revenue")).first()[0] or 0
     share = F.when(F.lit(total) != 0, F.col("_cum") / F.lit(total))

@@ -27,8 +27,8 @@ def test_surrogate_key_equals_global_row_number(spark):
         F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])).alias("k"), *order
     )
     expected = {tuple(r) for r in want.collect()}
-    for buckets in (1, 3, 8, 40):
-        got = surrogate_key(df, order, "k", buckets=buckets)
+    for buckets, materialize in ((1, False), (3, False), (8, False), (40, False), (6, True)):
+        got = surrogate_key(df, order, "k", buckets=buckets, materialize=materialize)
         rows = got.collect()
         assert sorted(r["k"] for r in rows) == list(range(1, 501))
         # Tied rows are identical in the order columns, so compare as (key, values) sets.
@@ -42,7 +42,7 @@ def test_running_sum_matches_window(spark, seed, buckets):
         "w", F.coalesce(F.col("c"), F.lit(5))
     )
     order = ["a", "b", "c", "d"]
-    got = running_sum(df.dropDuplicates(order), order, F.col("w"), "cum", buckets=buckets)
+    got = running_sum(df.dropDuplicates(order), order, F.col("w"), "cum", buckets=buckets, materialize=buckets % 2 == 0)
     want = df.dropDuplicates(order).withColumn(
         "cum",
         F.sum("w").over(
