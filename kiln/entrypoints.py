@@ -141,3 +141,5 @@ def sample_sales_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = work_dir(spark, "sales_audit_sample")
     approx.sample_sales_audit(_model(spark, source_dir)).write.parquet(folder)
     return spark.read.parquet(folder)
+
+layer_reconciliation = _report(quality.layer_reconciliation)

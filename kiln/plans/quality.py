@@ -458,3 +458,50 @@ def fact_duplication_impact(m: SalesModel) -> DataFrame:
         ).cast("bigint").alias("extra_sales"),
     )
     return out.where(F.col("fact_rows") > F.col("sales_lines"))
+
+
+def layer_reconciliation(m: SalesModel) -> DataFrame:
+    """Bronze against silver row counts per table, with every removed row explained.
+
+    Only the customer build removes rows: those without an id, and older or
+    repeated records of an id.  ``unexplained_rows`` must be 0; anything else
+    means a silver build lost or invented rows.
+    """
+    silver_frames = {
+        "crm_cust_info": m.customers,
+        "crm_prd_info": m.products,
+        "crm_sales_details": m.sales,
+        "erp_cust_az12": m.demographics,
+        "erp_loc_a101": m.locations,
+        "erp_px_cat_g1v2": m.categories,
+    }
+    cust = m.bronze["crm_cust_info"]
+    removed = cust.agg(
+        F.count_if(F.col("cst_id").isNull()).alias("null_key_rows"),
+        (F.count("cst_id") - F.count_distinct("cst_id")).alias("superseded_rows"),
+    ).select(F.lit("crm_cust_info").alias("table_name"), "*")
+    counts = _union(
+        [
+            m.bronze[t]
+            .agg(F.count(F.lit(1)).alias("bronze_rows"))
+            .select(F.lit(t).alias("table_name"), "bronze_rows")
+            .join(
+                silver_frames[t].agg(F.count(F.lit(1)).alias("silver_rows")).select(
+                    F.lit(t).alias("table_name"), "silver_rows"
+                ),
+                "table_name",
+            )
+            for t in SOURCE_TABLES
+        ]
+    )
+    out = counts.join(removed, "table_name", "left").fillna(0, subset=["null_key_rows", "superseded_rows"])
+    return out.select(
+        "table_name",
+        "bronze_rows",
+        "silver_rows",
+        F.col("null_key_rows").cast("bigint"),
+        F.col("superseded_rows").cast("bigint"),
+        (F.col("bronze_rows") - F.col("silver_rows") - F.col("null_key_rows") - F.col("superseded_rows"))
+        .cast("bigint")
+        .alias("unexplained_rows"),
+    )
