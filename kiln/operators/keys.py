@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 ROWS_PER_BUCKET = 1_000_000
 # Upper bound on buckets: the bucket boundaries and offsets travel to every task.
 MAX_BUCKETS = 512
+# Upper bound on range partitions when numbering through a materialized sort.
+MAX_RANGE_PARTITIONS = 100_000
 # Sampled rows per bucket used to place bucket boundaries.
 SAMPLES_PER_BUCKET = 64
 
@@ -144,7 +146,7 @@ def running_sum(
         total = df.count()
         buckets = math.ceil(total / ROWS_PER_BUCKET)
     if buckets > MAX_BUCKETS or materialize:
-        return _materialized_running_sum(df, ordered, weight, name, max(buckets, 1))
+        return _materialized_running_sum(df, ordered, weight, name, min(max(buckets, 1), MAX_RANGE_PARTITIONS))
     if weight is None:
         weight = F.lit(1).cast("bigint")
     bounds = _range_bounds(df, order, buckets, seed, total)

@@ -47,9 +47,11 @@ def _write_buckets(merged: DataFrame, table_dir: str) -> None:
 
 
 def _touched(stored: DataFrame | None, batch: DataFrame) -> DataFrame | None:
+    """Stored rows in the buckets the batch touches (at most ``BUCKETS`` partition values)."""
     if stored is None:
         return None
-    return stored.join(batch.select("_bucket").distinct(), "_bucket", "left_semi")
+    buckets = [r[0] for r in batch.select("_bucket").distinct().collect()]
+    return stored.where(F.col("_bucket").isin(buckets))
 
 
 CUSTOMER_TIES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]

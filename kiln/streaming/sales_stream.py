@@ -76,8 +76,10 @@ def stream_sales_trends(spark: SparkSession, source_dir: str, out_dir: str, chec
         partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "month_key", "batch_id"
         ).parquet(partials_dir)
-        touched = partial.select("month_key").distinct()
-        stored = spark_.read.parquet(partials_dir).join(touched, "month_key", "left_semi")
+        # Months touched by this batch: bounded by the calendar, so a literal list that
+        # prunes the stored partials to those month partitions.
+        touched = [r[0] for r in partial.select("month_key").distinct().collect()]
+        stored = spark_.read.parquet(partials_dir).where(F.col("month_key").isin(touched))
         monthly = stored.groupBy("month_key").agg(
             F.first("month_start", ignorenulls=True).alias("month_start"),
             F.sum("revenue").cast("bigint").alias("revenue"),
