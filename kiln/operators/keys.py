@@ -91,11 +91,11 @@ def _range_bounds(
     if total is None:
         total = df.count()
     fraction = min(1.0, 2.0 * buckets * SAMPLES_PER_BUCKET / max(total, 1))
-    sample = (
-        df.select(*order)
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .orderBy(*[F.col(c).asc_nulls_first() for c in order])
-        .collect()
+    # The sample is small (about 2 * SAMPLES_PER_BUCKET rows per range), so it is sorted
+    # here rather than with orderBy, which would scan the whole input again to range-sample it.
+    sample = sorted(
+        df.select(*order).sample(withReplacement=False, fraction=fraction, seed=seed).collect(),
+        key=lambda row: tuple((v is not None, v) for v in row),
     )
     picked = []
     step = len(sample) / buckets
