@@ -24,7 +24,10 @@ from kiln.operators.keys import derive_validity, latest_per_key
 from kiln.plans import gold, silver
 from kiln.schemas import BRONZE, extended
 
-BUCKETS = 64
+# Hash buckets of a merged table.  A batch rewrites only the buckets its keys fall
+# into, so size buckets to the table (about table bytes / 128 MB) to keep each
+# rewrite small.
+BUCKETS = 256
 
 
 def _bucket(col, buckets: int = BUCKETS):

@@ -49,49 +49,58 @@ def stream_ingest_sales(spark: SparkSession, source_dir: str, sink_dir: str, che
     return spark.read.parquet(sink_dir)
 
 
+def _snapshot_writer(path: str):
+    """foreachBatch sink that replaces ``path`` with the batch (a complete-mode snapshot).
+
+    Replaying a batch after a restart writes the same snapshot again.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(path)
+
+    return write
+
+
 def stream_sales_trends(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Keep monthly revenue, orders and lines current while sales lines stream in.
 
-    Each micro-batch stores its per-(month, order) partial sums in a
-    partition of its own (rewritten on replay, so never counted twice) and
-    then recomputes only the months it touched, replacing just those month
-    partitions of the result.  Late lines of old months are simply another
-    touched month; no month is ever closed.
+    Two streaming queries share the source.  One aggregates revenue and
+    lines per order month; the other de-duplicates (month, order) pairs in
+    the state store and counts them per month.  Months are never closed, so
+    late lines of old months still count, and each batch costs state lookups
+    for its own rows rather than a rescan of history.  Both write their
+    complete result (one row per month) per batch.
     """
-    partials_dir = f"{out_dir.rstrip('/')}/partials"
-    result_dir = f"{out_dir.rstrip('/')}/monthly"
-
-    def month_key(col):
-        return F.coalesce(F.date_format(col, "yyyy-MM"), F.lit("undated"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        cleansed = cleanse_sales(batch, "corrected")
-        partial = cleansed.groupBy(F.trunc("sls_order_dt", "month").alias("month_start"), "sls_ord_num").agg(
-            F.sum("sls_sales").alias("revenue"), F.count(F.lit(1)).alias("lines")
-        )
-        partial = partial.withColumn("month_key", month_key(F.col("month_start"))).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
-        partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "month_key", "batch_id"
-        ).parquet(partials_dir)
-        # Months touched by this batch: bounded by the calendar, so a literal list that
-        # prunes the stored partials to those month partitions.
-        touched = [r[0] for r in partial.select("month_key").distinct().collect()]
-        stored = spark_.read.parquet(partials_dir).where(F.col("month_key").isin(touched))
-        monthly = stored.groupBy("month_key").agg(
-            F.first("month_start", ignorenulls=True).alias("month_start"),
-            F.sum("revenue").cast("bigint").alias("revenue"),
-            F.count_distinct("sls_ord_num").alias("orders"),
-            F.sum("lines").cast("bigint").alias("lines"),
-        )
-        monthly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month_key").parquet(
-            result_dir
-        )
-
-    _run(read_sales_stream(spark, source_dir).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
-    return spark.read.parquet(result_dir).select("month_start", "revenue", "orders", "lines")
+    out, ckpt = out_dir.rstrip("/"), checkpoint.rstrip("/")
+
+    def monthly(stream: DataFrame) -> DataFrame:
+        cleansed = cleanse_sales(stream, "corrected")
+        return cleansed.withColumn("month_start", F.trunc("sls_order_dt", "month"))
+
+    sums = monthly(read_sales_stream(spark, source_dir)).groupBy("month_start").agg(
+        F.sum("sls_sales").cast("bigint").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    _run(
+        sums.writeStream.outputMode("complete")
+        .foreachBatch(_snapshot_writer(f"{out}/sums"))
+        .option("checkpointLocation", f"{ckpt}/sums")
+    )
+    orders = (
+        monthly(read_sales_stream(spark, source_dir))
+        .select("month_start", "sls_ord_num")
+        .dropDuplicates(["month_start", "sls_ord_num"])
+        .groupBy("month_start")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )
+    _run(
+        orders.writeStream.outputMode("complete")
+        .foreachBatch(_snapshot_writer(f"{out}/orders"))
+        .option("checkpointLocation", f"{ckpt}/orders")
+    )
+    totals = spark.read.parquet(f"{out}/sums").drop("batch_id")
+    counts = spark.read.parquet(f"{out}/orders").select(F.col("month_start").alias("_m"), "orders")
+    joined = totals.join(counts, F.col("month_start").eqNullSafe(F.col("_m")), "left")
+    return joined.select("month_start", "revenue", F.coalesce("orders", F.lit(0)).alias("orders"), "lines")
 
 
 def stream_dedup_sales(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str) -> DataFrame:
@@ -123,12 +132,7 @@ def stream_quality_counts(spark: SparkSession, source_dir: str, out_dir: str, ch
     running snapshot per batch, so a replayed batch rewrites the same values.
     """
     out = out_dir.rstrip("/")
-
-    def snapshot(path):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(path)
-
-        return write
+    snapshot = _snapshot_writer
 
     counts = sales_rule_counts(read_sales_stream(spark, source_dir))
     _run(
