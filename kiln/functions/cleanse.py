@@ -19,6 +19,11 @@ def as_of_literal(as_of: str) -> Column:
     return F.lit(str(as_of)).cast("timestamp_ntz")
 
 
+def load_timestamp(df, as_of: str):
+    """Stamp every row with the load time ``dwh_create_date`` (one value per run)."""
+    return df.withColumn("dwh_create_date", as_of_literal(as_of))
+
+
 def trim_spaces(col: Column) -> Column:
     """Remove leading and trailing U+0020 only; tabs and line breaks are kept."""
     return F.trim(col)

@@ -30,3 +30,16 @@ def left_lookup(left: DataFrame, right: DataFrame, on: Column, broadcast_checked
     if broadcast_checked:
         right = checked_broadcast(right)
     return left.join(right, on, "left")
+
+
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep the columns of ``mapping`` (source name -> business name), in its order."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop rows whose key columns are NULL (pushed down to the scan as IsNotNull)."""
+    cond = None
+    for k in keys:
+        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
+    return df.where(cond)

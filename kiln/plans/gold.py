@@ -52,12 +52,25 @@ FACT_COLUMNS = [
 ]
 
 
+def join_demographics(cust: DataFrame, demo: DataFrame) -> DataFrame:
+    """Customers (alias ``c``) with their ERP demographics (alias ``d``); repeated ids repeat rows."""
+    return cust.alias("c").join(demo.alias("d"), F.col("c.cst_key") == F.col("d.cid"), "left")
+
+
+def join_location(cust: DataFrame, loc: DataFrame) -> DataFrame:
+    """Customers with their ERP location (alias ``l``); an unmatched customer gets NULL country."""
+    return cust.join(loc.alias("l"), F.col("c.cst_key") == F.col("l.cid"), "left")
+
+
+def join_category(prd: DataFrame, cat: DataFrame) -> DataFrame:
+    """Product versions (alias ``p``) with their category row (alias ``c``), broadcast after a size check."""
+    lookup = checked_broadcast(cat.select("id", "cat", "subcat", "maintenance")).alias("c")
+    return prd.alias("p").join(lookup, F.col("p.cat_id") == F.col("c.id"), "left")
+
+
 def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame, buckets: int | None = None) -> DataFrame:
     """Customer dimension: CRM record plus ERP gender, birth date and country, keyed 1..N."""
-    c, d, lc = cust.alias("c"), demo.alias("d"), loc.alias("l")
-    joined = c.join(d, F.col("c.cst_key") == F.col("d.cid"), "left").join(
-        lc, F.col("c.cst_key") == F.col("l.cid"), "left"
-    )
+    joined = join_location(join_demographics(cust, demo), loc)
     rows = joined.select(
         F.col("c.cst_id").alias("customer_id"),
         F.col("c.cst_key").alias("customer_number"),
@@ -74,8 +87,7 @@ def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame, buckets: int
 
 def dim_products(prd: DataFrame, cat: DataFrame, buckets: int | None = None) -> DataFrame:
     """Product dimension with every version and its category, keyed 1..N."""
-    p, c = prd.alias("p"), checked_broadcast(cat.select("id", "cat", "subcat", "maintenance")).alias("c")
-    joined = p.join(c, F.col("p.cat_id") == F.col("c.id"), "left")
+    joined = join_category(prd, cat)
     rows = joined.select(
         F.col("p.prd_id").alias("product_id"),
         F.col("p.cat_id").alias("category_id"),
@@ -92,8 +104,8 @@ def dim_products(prd: DataFrame, cat: DataFrame, buckets: int | None = None) ->
     return surrogate_key(rows, DIM_PRODUCT_COLUMNS, "product_key", buckets=buckets)
 
 
-def with_customer(sales: DataFrame, cust: DataFrame) -> DataFrame:
-    """Add ``_customer_id``: the matching silver customer id, NULL for an orphan sale."""
+def join_sales_customer(sales: DataFrame, cust: DataFrame) -> DataFrame:
+    """Sales lines with ``_customer_id``: the matching silver customer id, NULL for an orphan sale."""
     ids = cust.select(F.col("cst_id").alias("_customer_id"))
     return sales.join(ids, F.col("sls_cust_id") == F.col("_customer_id"), "left")
 
@@ -119,6 +131,24 @@ def version_periods(prd: DataFrame) -> DataFrame:
     )
 
 
+def join_sales_product(sales: DataFrame, prd: DataFrame) -> DataFrame:
+    """Sales lines with ``_p_key`` and one row per matching product version (the literal lookup).
+
+    Products are reduced to one row per number with its version count before
+    the join, so the lookup stays one row per key (small, skew-safe), and a
+    matched line is then repeated once per version.
+    """
+    counts = (
+        prd.where(F.col("prd_key").isNotNull())
+        .groupBy(F.col("prd_key").alias("_p_key"))
+        .agg(F.count(F.lit(1)).alias("_p_versions"))
+    )
+    joined = sales.join(counts, F.col("sls_prd_key") == F.col("_p_key"), "left")
+    return joined.withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_p_versions"), F.lit(1)).cast("int")))
+    )
+
+
 def with_version(sales: DataFrame, prd: DataFrame) -> DataFrame:
     """Add the product version valid on each line's order date (the last one when undated).
 
@@ -153,22 +183,8 @@ def _fact_rows(df: DataFrame, product_key) -> DataFrame:
 
 
 def fact_sales_literal_rows(sales: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:
-    """Fact rows before numbering: each line once per version of its product number.
-
-    The product side is reduced to one row per number with its version count
-    before the join, so the lookup stays one row per key (small, skew-safe),
-    and each matched line is then repeated that many times.
-    """
-    counts = (
-        prd.where(F.col("prd_key").isNotNull())
-        .groupBy(F.col("prd_key").alias("_p_key"))
-        .agg(F.count(F.lit(1)).alias("_p_versions"))
-    )
-    joined = with_customer(sales, cust).join(counts, F.col("sls_prd_key") == F.col("_p_key"), "left")
-    repeated = joined.withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_p_versions"), F.lit(1)).cast("int")))
-    )
-    return _fact_rows(repeated, F.col("_p_key"))
+    """Fact rows before numbering: each line once per version of its product number."""
+    return _fact_rows(join_sales_product(join_sales_customer(sales, cust), prd), F.col("_p_key"))
 
 
 def fact_sales_literal(sales: DataFrame, cust: DataFrame, prd: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -178,7 +194,7 @@ def fact_sales_literal(sales: DataFrame, cust: DataFrame, prd: DataFrame, bucket
 
 def sales_linked(sales: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:
     """Corrected sales lines with their customer and chosen product version."""
-    return with_version(with_customer(sales, cust), prd)
+    return with_version(join_sales_customer(sales, cust), prd)
 
 
 def fact_sales_corrected_rows(sales: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from kiln.functions.cleanse import (
     as_of_literal,
     decode_codes,
     fill_default,
+    load_timestamp,
     normalize_aliases,
     null_future_dates,
     parse_compact_date,
@@ -25,19 +26,25 @@ from kiln.functions.cleanse import (
     trim_spaces,
 )
 from kiln.operators.keys import derive_validity, latest_per_key
+from kiln.operators.lookups import drop_null_keys
 from kiln.schemas import SILVER
+from kiln.sources.tables import conform_schema
 
 PROFILES = ("literal", "corrected")
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select the declared silver columns, in order, with their declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER[table].fields])
+    """Select the declared silver columns, in order, with their declared types.
+
+    The source systems' 50-character text limit is reported by the text
+    length check rather than enforced here, so long names are kept.
+    """
+    return conform_schema(df, SILVER[table])
 
 
 def silver_customers(bronze: DataFrame, as_of: str) -> DataFrame:
     """One cleansed record per customer id: the newest, names trimmed, codes decoded."""
-    keyed = bronze.where(F.col("cst_id").isNotNull())
+    keyed = drop_null_keys(bronze, ["cst_id"])
     newest = latest_per_key(
         keyed,
         keys=["cst_id"],
@@ -187,7 +194,7 @@ def cleanse_sales(bronze: DataFrame, profile: str) -> DataFrame:
 
 def silver_sales(bronze: DataFrame, as_of: str, profile: str) -> DataFrame:
     """Silver sales lines for a cleansing ``profile`` ('literal' or 'corrected')."""
-    out = cleanse_sales(bronze, profile).withColumn("dwh_create_date", as_of_literal(as_of))
+    out = load_timestamp(cleanse_sales(bronze, profile), as_of)
     return conform(out, "crm_sales_details")
 
 

@@ -116,3 +116,16 @@ def test_future_birth_dates(spark):
 def test_prefer_source(spark):
     df = spark.createDataFrame([("Male", "Female"), ("n/a", "Female"), ("n/a", None)], "a string, b string")
     assert [r[0] for r in df.select(prefer_source(F.col("a"), F.col("b"))).collect()] == ["Male", "Female", "n/a"]
+
+
+def test_conform_schema_orders_casts_and_limits_text(spark):
+    from kiln.schemas import BRONZE
+    from kiln.sources.tables import conform_schema
+
+    df = spark.createDataFrame([("x", "5", "KR1")], "CNTRY string, extra string, cust string")
+    out = conform_schema(df, BRONZE["erp_loc_a101"], renames={"cust": "CID"})
+    assert out.columns == ["CID", "CNTRY"] and out.first() == ("KR1", "x")
+    # Made-up over-long value to check that the limit stops the job.
+    long = spark.createDataFrame([("K" * 51, "x")], "CID string, CNTRY string")
+    with pytest.raises(Exception, match="longer than 50"):
+        conform_schema(long, BRONZE["erp_loc_a101"], text_limit=50).collect()
