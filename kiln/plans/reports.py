@@ -23,27 +23,34 @@ def _zero(col):
     return F.coalesce(col, F.lit(0))
 
 
-def buying_lines(m: SalesModel) -> DataFrame:
-    """Corrected sales lines of known customers (semi-join: never multiplies lines)."""
-    ids = m.customers.select(F.col("cst_id"))
-    return m.sales.join(ids, F.col("sls_cust_id") == F.col("cst_id"), "left_semi")
+def keep_known_customers(per_customer: DataFrame, m: SalesModel, key: str = "customer_id") -> DataFrame:
+    """Keep rows of ``per_customer`` whose ``key`` is a silver customer id.
+
+    Applied after aggregating per customer: the sales lines are reduced
+    map-side first, so a customer holding a large share of the lines never
+    sends them all through one join task; both join sides then have about
+    one row per customer.
+    """
+    ids = m.customers.select(F.col("cst_id").alias("_known"))
+    return per_customer.join(ids, F.col(key) == F.col("_known"), "inner").drop("_known")
 
 
 def customer_behavior(m: SalesModel) -> DataFrame:
     """Per customer: orders, revenue, units, first and last order date."""
-    per_order = buying_lines(m).groupBy("sls_cust_id", "sls_ord_num").agg(
+    per_order = m.sales.groupBy("sls_cust_id", "sls_ord_num").agg(
         F.sum("sls_sales").alias("_rev"),
         F.sum("sls_quantity").alias("_units"),
         F.min("sls_order_dt").alias("_first"),
         F.max("sls_order_dt").alias("_last"),
     )
-    return per_order.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
+    per_customer = per_order.groupBy(F.col("sls_cust_id").alias("customer_id")).agg(
         F.count(F.lit(1)).alias("orders"),
         _zero(F.sum("_rev")).cast("bigint").alias("revenue"),
         _zero(F.sum("_units")).cast("bigint").alias("units"),
         F.min("_first").alias("first_order_date"),
         F.max("_last").alias("last_order_date"),
     )
+    return keep_known_customers(per_customer, m)
 
 
 def latest_version_category(m: SalesModel) -> DataFrame:
@@ -173,10 +180,11 @@ def customer_segments_rfm(m: SalesModel, as_of_date: str = DEFAULT_AS_OF_DATE) -
 
 def _customer_months(m: SalesModel) -> DataFrame:
     """Per known customer and order month: revenue of the month's lines."""
-    lines = buying_lines(m).where(F.col("sls_order_dt").isNotNull())
-    return lines.groupBy(
+    lines = m.sales.where(F.col("sls_order_dt").isNotNull())
+    months = lines.groupBy(
         F.col("sls_cust_id").alias("customer_id"), F.trunc("sls_order_dt", "month").alias("month_start")
     ).agg(F.sum("sls_sales").alias("_rev"))
+    return keep_known_customers(months, m)
 
 
 def _first_months(months: DataFrame) -> DataFrame:
@@ -482,11 +490,11 @@ def order_value_anomalies(m: SalesModel, min_lines: int = 30, sigmas: float = 3.
 
 def customer_order_gaps(m: SalesModel) -> DataFrame:
     """Per customer with two or more order dates: days between consecutive order dates."""
-    days = (
-        buying_lines(m)
-        .where(F.col("sls_order_dt").isNotNull())
+    days = keep_known_customers(
+        m.sales.where(F.col("sls_order_dt").isNotNull())
         .select(F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("_d"))
-        .distinct()
+        .distinct(),
+        m,
     )
     w = Window.partitionBy("customer_id").orderBy("_d")
     gaps = days.withColumn("_gap", F.datediff("_d", F.lag("_d").over(w)))
