@@ -23,8 +23,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Low 33 bits of monotonically_increasing_id hold the row's position in its partition.
-_POSITION_BITS = 33
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
