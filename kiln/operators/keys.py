@@ -179,6 +179,9 @@ _POSITION_MASK = (1 << 33) - 1
 def _materialized_running_sum(
     df: DataFrame, ordered: list[Column], weight: Column | None, name: str, parts: int
 ) -> DataFrame:
+    from kiln.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
     staged = (
         df.repartitionByRange(parts, *ordered)
         .sortWithinPartitions(*ordered)

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from kiln.operators.keys import derive_validity, latest_per_key
 from kiln.plans import gold, silver
 from kiln.schemas import BRONZE, extended
+from kiln.session import checkpoint_dir
 
 # Hash buckets of a merged table.  A batch rewrites only the buckets its keys fall
 # into, so size buckets to the table (about table bytes / 128 MB) to keep each
@@ -44,6 +45,7 @@ def _stored(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFr
 
 
 def _write_buckets(merged: DataFrame, table_dir: str) -> None:
+    checkpoint_dir(merged.sparkSession)
     merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "_bucket"
     ).parquet(table_dir)
