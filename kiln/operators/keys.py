@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import checkpoint_dir
+
 # Rows per numbering bucket that one task sorts comfortably.
 ROWS_PER_BUCKET = 1_000_000
 # Upper bound on buckets: the bucket boundaries and offsets travel to every task.
@@ -179,8 +181,6 @@ _POSITION_MASK = (1 << 33) - 1
 def _materialized_running_sum(
     df: DataFrame, ordered: list[Column], weight: Column | None, name: str, parts: int
 ) -> DataFrame:
-    from kiln.session import checkpoint_dir
-
     checkpoint_dir(df.sparkSession)
     staged = (
         df.repartitionByRange(parts, *ordered)
@@ -226,3 +226,33 @@ def surrogate_key(
     """
     numbered = running_sum(df, order, None, name, buckets=buckets, seed=seed, materialize=materialize)
     return numbered.select(F.col(name).cast("bigint").alias(name), *df.columns)
+
+
+def rank_within(
+    df: DataFrame,
+    group: str,
+    value: str,
+    tie: str,
+    name: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add ``name``: SQL ``rank()`` of ``value`` descending within each ``group`` (ties share, gaps follow).
+
+    A window partitioned by ``group`` sorts a whole group in one task; here
+    every row gets its global position in (group, value descending, tie)
+    order from :func:`surrogate_key`, and the rank is the position of the
+    first row with the same (group, value) minus the position of the group's
+    first row, plus one.  Both firsts come from grouped minimums.  NULL
+    groups form one group, as in a window.
+    """
+    # Descending with NULL values last, as in a window's ORDER BY value DESC.
+    keyed = df.withColumn("_missing", F.col(value).isNull()).withColumn("_neg", -F.col(value))
+    numbered = surrogate_key(keyed, [group, "_missing", "_neg", tie], "_pos", buckets=buckets)
+    ties = numbered.groupBy(F.col(group).alias("_g"), F.col("_neg").alias("_n")).agg(F.min("_pos").alias("_tie_first"))
+    starts = numbered.groupBy(F.col(group).alias("_g2")).agg(F.min("_pos").alias("_group_first"))
+    ranked = numbered.join(
+        ties, F.col(group).eqNullSafe(F.col("_g")) & F.col("_neg").eqNullSafe(F.col("_n"))
+    ).join(starts, F.col(group).eqNullSafe(F.col("_g2")))
+    return ranked.select(
+        *df.columns, (F.col("_tie_first") - F.col("_group_first") + 1).cast("int").alias(name)
+    )

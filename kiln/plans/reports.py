@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.operators.keys import running_sum
+from kiln.operators.keys import rank_within, running_sum
 from kiln.plans.model import SalesModel
 from kiln.session import checkpoint_dir
 
@@ -80,9 +80,8 @@ def product_performance(m: SalesModel) -> DataFrame:
         F.count("_customer_id").alias("buyers"),
         _zero(F.sum("_cost")).cast("bigint").alias("cost_of_sales"),
     )
-    ranked = per_product.join(latest_version_category(m), "product_number", "left").withColumn(
-        "revenue_rank", F.rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc()))
-    )
+    categorised = per_product.join(latest_version_category(m), "product_number", "left")
+    ranked = rank_within(categorised, "category", "revenue", "product_number", "revenue_rank")
     return ranked.select(
         "product_number",
         "category",

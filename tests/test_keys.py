@@ -77,3 +77,15 @@ def test_derive_validity(spark):
     rows = [(1, "A", dt.date(2020, 1, 1)), (2, "A", dt.date(2021, 1, 1)), (3, "B", dt.date(2019, 5, 5))]
     got = derive_validity(spark.createDataFrame(rows, "id long, k string, s date"), ["k"], "s", "id", "e")
     assert {(r["id"], r["e"]) for r in got.collect()} == {(1, dt.date(2021, 1, 1)), (2, None), (3, None)}
+
+
+def test_rank_within_equals_window_rank(spark):
+    from kiln.operators.keys import rank_within
+
+    rng = random.Random(4)
+    rows = [(rng.choice([None, "x", "y", "z"]), rng.choice([None, 5, 7, 9, 11]), f"p{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, v long, t string")
+    want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
+    for buckets in (1, 5):
+        got = rank_within(df, "g", "v", "t", "r", buckets=buckets)
+        assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
