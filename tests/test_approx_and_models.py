@@ -94,3 +94,19 @@ def test_segments_and_forecast_shapes(model):
     fc = models.revenue_forecast(model, horizon=6)
     per_cat = Counter(r["category"] for r in fc.collect())
     assert per_cat and set(per_cat.values()) == {6}
+
+
+def test_linear_trend_recovers_an_exact_line(spark):
+    import datetime as dt
+
+    # Made-up monthly revenue on exact lines: 100 + 10 * month index and a flat 50.
+    rows = []
+    for i in range(12):
+        month = dt.date(2023 + (i // 12), i % 12 + 1, 1)
+        rows += [("A", month, 100.0 + 10 * i), ("B", month, 50.0)]
+    monthly = spark.createDataFrame(rows, "category string, month_start date, revenue double")
+    got = {(r["category"], r["month_start"]): r["forecast_revenue"] for r in models.linear_trend_forecast(monthly, 3).collect()}
+    assert got.keys() == {(c, dt.date(2024, m, 1)) for c in "AB" for m in (1, 2, 3)}
+    for m in (1, 2, 3):
+        assert abs(got[("A", dt.date(2024, m, 1))] - (100 + 10 * (11 + m))) < 1e-6
+        assert abs(got[("B", dt.date(2024, m, 1))] - 50) < 1e-6
