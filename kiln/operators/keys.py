@@ -83,18 +83,18 @@ def _bucket_of(key: Column, bounds: list[Column]) -> Column:
     return search(0, len(bounds))
 
 
-def _range_bounds(
-    df: DataFrame, order: list[str], buckets: int, seed: int, total: int | None = None
-) -> list[Column]:
-    """Frozen struct literals cutting ``order`` into about ``buckets`` ranges of similar size."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
+def sample_bounds(df: DataFrame, order: list[str], buckets: int, seed: int = 17, total: int | None = None) -> list:
+    """Rows of ``order`` values cutting the data into about ``buckets`` ranges of similar size.
+
+    One sampling pass over ``df``; the sample is small (about
+    2 * SAMPLES_PER_BUCKET rows per range) and sorted here rather than with
+    orderBy, which would scan the whole input again to range-sample it.
+    """
     if buckets <= 1:
         return []
     if total is None:
         total = df.count()
     fraction = min(1.0, 2.0 * buckets * SAMPLES_PER_BUCKET / max(total, 1))
-    # The sample is small (about 2 * SAMPLES_PER_BUCKET rows per range), so it is sorted
-    # here rather than with orderBy, which would scan the whole input again to range-sample it.
     sample = sorted(
         df.select(*order).sample(withReplacement=False, fraction=fraction, seed=seed).collect(),
         key=lambda row: tuple((v is not None, v) for v in row),
@@ -107,9 +107,17 @@ def _range_bounds(
         row = sample[min(len(sample) - 1, int(b * step))]
         if not picked or tuple(row) != tuple(picked[-1]):
             picked.append(row)
+    return picked
+
+
+def _range_bounds(
+    df: DataFrame, order: list[str], buckets: int, seed: int, total: int | None = None
+) -> list[Column]:
+    """Frozen struct literals cutting ``order`` into about ``buckets`` ranges of similar size."""
+    fields = {f.name: f.dataType for f in df.schema.fields}
     return [
         F.struct(*[F.lit(row[i]).cast(fields[c]).alias(f"k{i}") for i, c in enumerate(order)])
-        for row in picked
+        for row in sample_bounds(df, order, buckets, seed, total)
     ]
 
 

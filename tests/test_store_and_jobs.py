@@ -103,3 +103,46 @@ def test_init_warehouse(spark, workdir):
     assert len(out) == 12 and all(r["row_count"] == 0 for r in out)
     silver_sales = [r for r in out if r["layer"] == "silver" and r["table_name"] == "crm_sales_details"][0]
     assert silver_sales["column_types"][3] == "date" and silver_sales["column_names"][-1] == "dwh_create_date"
+
+
+@pytest.mark.parametrize("profile", ["literal", "corrected"])
+def test_gold_views_match_builders_and_follow_silver(spark, workdir, profile):
+    from kiln.plans.model import SalesModel
+
+    folder = os.path.join(data_root(), "sf0.001")
+    store = TableStore(spark, workdir)
+    for t in SOURCE_TABLES:
+        store.replace("bronze", t, read_source(spark, folder, t))
+    jobs.load_silver(spark, store, "2025-01-01 00:00:00", profile)
+    jobs.publish_gold(spark, store, profile)
+    model = SalesModel.from_folder(spark, folder)
+    want = {"dim_customers": model.dim_customers, "dim_products": model.dim_products, "fact_sales": model.fact_sales(profile)}
+    for name, frame in want.items():
+        got = spark.table(name)
+        assert got.columns == frame.columns
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, frame.collect()), key=repr)
+
+    # Replace silver customers with half of them: the published view follows without republishing.
+    before = spark.table("dim_customers").count()
+    half = store.read("silver", "crm_cust_info").where(F.col("cst_id") % 2 == 0)
+    store.replace("silver", "crm_cust_info", half)
+    jobs.register_silver_views(spark, store)
+    after = spark.table("dim_customers")
+    assert after.count() < before
+    assert sorted(r[0] for r in after.select("customer_key").collect()) == list(range(1, after.count() + 1))
+
+
+def test_gold_view_numbering_over_several_ranges(spark, workdir):
+    from kiln.plans.gold_views import gold_view_sql
+    from kiln.plans.model import SalesModel
+
+    folder = os.path.join(data_root(), "sf0.001")
+    store = TableStore(spark, workdir)
+    for t in SOURCE_TABLES:
+        store.replace("bronze", t, read_source(spark, folder, t))
+    jobs.load_silver(spark, store, "2025-01-01 00:00:00", "literal")
+    model = SalesModel.from_folder(spark, folder)
+    views = gold_view_sql(spark, "literal", buckets=6)
+    assert "CASE WHEN named_struct" in views["fact_sales"]
+    got = spark.sql(views["fact_sales"])
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, model.fact_sales_literal.collect()), key=repr)
