@@ -116,3 +116,8 @@ def read_extract(spark: SparkSession, path: str, schema: T.StructType, file_name
 def quarantine(rejected: DataFrame, folder: str) -> None:
     """Store rejected lines for inspection, replacing the folder's earlier content."""
     rejected.write.mode("overwrite").parquet(folder)
+
+
+def csv_ingest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The accepted rows of an extract file read with its declared schema."""
+    return read_extract(spark, path, schema).rows
