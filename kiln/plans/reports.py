@@ -80,7 +80,10 @@ def product_performance(m: SalesModel) -> DataFrame:
         F.count("_customer_id").alias("buyers"),
         _zero(F.sum("_cost")).cast("bigint").alias("cost_of_sales"),
     )
-    categorised = per_product.join(latest_version_category(m), "product_number", "left")
+    # One row per product, read by every step of the ranking: stored once in the
+    # checkpoint folder rather than aggregating the sales lines again per step.
+    checkpoint_dir(m.sales.sparkSession)
+    categorised = per_product.join(latest_version_category(m), "product_number", "left").checkpoint()
     ranked = rank_within(categorised, "category", "revenue", "product_number", "revenue_rank")
     return ranked.select(
         "product_number",
