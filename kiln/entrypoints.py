@@ -143,3 +143,4 @@ def sample_sales_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 layer_reconciliation = _report(quality.layer_reconciliation)
+star_key_coverage = _report(quality.star_key_coverage)

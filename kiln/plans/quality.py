@@ -505,3 +505,25 @@ def layer_reconciliation(m: SalesModel) -> DataFrame:
         .cast("bigint")
         .alias("unexplained_rows"),
     )
+
+
+def star_key_coverage(m: SalesModel) -> DataFrame:
+    """Per order month: star-fact lines whose customer or product surrogate key is missing.
+
+    A gold-level integrity check: every fact line should reach both
+    dimensions.  Undated lines form their own row (month_start NULL).
+    """
+    star = m.fact_sales_star
+    out = star.groupBy(F.trunc("order_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("customer_key").isNull()).alias("missing_customer_key"),
+        F.count_if(F.col("product_key").isNull()).alias("missing_product_key"),
+        F.count_if(F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()).alias("_complete"),
+    )
+    return out.select(
+        "month_start",
+        "lines",
+        "missing_customer_key",
+        "missing_product_key",
+        (F.col("_complete") / F.col("lines")).cast("double").alias("complete_share"),
+    )
