@@ -26,10 +26,6 @@ MAX_RANGE_PARTITIONS = 100_000
 SAMPLES_PER_BUCKET = 64
 
 
-def _cols(names: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in names]
-
-
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],

@@ -25,13 +25,6 @@ def checked_broadcast(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -
     return F.broadcast(lookup) if small else lookup
 
 
-def left_lookup(left: DataFrame, right: DataFrame, on: Column, broadcast_checked: bool = False) -> DataFrame:
-    """Left outer equi-join; NULL keys never match."""
-    if broadcast_checked:
-        right = checked_broadcast(right)
-    return left.join(right, on, "left")
-
-
 def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Keep the columns of ``mapping`` (source name -> business name), in its order."""
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])

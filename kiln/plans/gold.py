@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kiln.functions.cleanse import format_date_or_default, prefer_source
 from kiln.functions.codes import NOT_AVAILABLE
 from kiln.operators.keys import surrogate_key
-from kiln.operators.lookups import checked_broadcast
+from kiln.operators.lookups import checked_broadcast, project_rename
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_id",
@@ -219,14 +219,17 @@ def fact_sales_star(linked: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame)
     joined = linked.join(prod_keys, F.col("_v_id") == F.col("_pid"), "left").join(
         cust_keys, F.col("sls_cust_id") == F.col("_cid"), "left"
     )
-    return joined.select(
-        F.col("sls_ord_num").alias("order_number"),
-        F.col("_pkey").alias("product_key"),
-        F.col("_ckey").alias("customer_key"),
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
+    return project_rename(
+        joined,
+        {
+            "sls_ord_num": "order_number",
+            "_pkey": "product_key",
+            "_ckey": "customer_key",
+            "sls_order_dt": "order_date",
+            "sls_ship_dt": "shipping_date",
+            "sls_due_dt": "due_date",
+            "sls_sales": "sales_amount",
+            "sls_quantity": "quantity",
+            "sls_price": "price",
+        },
     )

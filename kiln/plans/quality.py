@@ -29,12 +29,6 @@ def text_columns(table: str) -> list[str]:
     return [f.name for f in BRONZE[table].fields if f.dataType.typeName() == "string"]
 
 
-def _unpivot(df: DataFrame, ids: list[str], names: list[str], value: str) -> DataFrame:
-    """Long form of a one-row-per-id wide table (``stack`` keeps it inside one projection)."""
-    pairs = ", ".join(f"'{n}', `{n}`" for n in names)
-    return df.selectExpr(*[f"`{i}`" for i in ids], f"stack({len(names)}, {pairs}) as (rule, {value})")
-
-
 def _padded(c: Column) -> Column:
     return c.startswith(" ") | c.endswith(" ")
 

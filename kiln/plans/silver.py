@@ -229,19 +229,3 @@ def silver_categories(bronze: DataFrame, as_of: str) -> DataFrame:
         as_of_literal(as_of).alias("dwh_create_date"),
     )
     return conform(out, "erp_px_cat_g1v2")
-
-
-SILVER_BUILDERS = {
-    "crm_cust_info": silver_customers,
-    "crm_prd_info": silver_products,
-    "erp_cust_az12": silver_demographics,
-    "erp_loc_a101": silver_locations,
-    "erp_px_cat_g1v2": silver_categories,
-}
-
-
-def build_silver(table: str, bronze: DataFrame, as_of: str, profile: str) -> DataFrame:
-    """The silver table ``table`` built from its bronze table."""
-    if table == "crm_sales_details":
-        return silver_sales(bronze, as_of, profile)
-    return SILVER_BUILDERS[table](bronze, as_of)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kiln.plans import jobs
 from kiln.schemas import BRONZE, SOURCE_TABLES
-from kiln.sources.extracts import read_extract
+from kiln.sources.extracts import csv_ingest, read_extract
 from kiln.sources.store import TableStore
 from kiln.sources.tables import read_source
 from tests.conftest import data_root
@@ -45,6 +45,7 @@ def test_extract_reader_rejects_lines_that_do_not_fit(spark, workdir):
     _write_lines(path, lines)
     extract = read_extract(spark, path, BRONZE["crm_cust_info"])
     rows = {tuple(r) for r in extract.rows.collect()}
+    assert rows == {tuple(r) for r in csv_ingest(spark, path, BRONZE["crm_cust_info"]).collect()}
     import datetime as dt
 
     assert rows == {(1, "KR1", " Ann ", "Lee", "M", "F", dt.date(2021, 1, 2)), (5, "KR5", None, "Ek", None, None, None)}
@@ -88,6 +89,8 @@ def test_bronze_silver_gold_jobs(spark, workdir):
     assert views["fact_sales"] == first["crm_sales_details"]
     assert spark.table("dim_products").count() == views["dim_products"]
 
+    audit_rows = jobs.load_audit(store).collect()
+    assert {(r["layer"], r["status"]) for r in audit_rows} == {("bronze", "ok"), ("silver", "ok")}
     broken = dict(files, erp_loc_a101=os.path.join(workdir, "missing.csv"))
     before = store.read("bronze", "erp_loc_a101").count()
     with pytest.raises(jobs.LoadFailed) as failure:
@@ -146,3 +149,17 @@ def test_gold_view_numbering_over_several_ranges(spark, workdir):
     assert "CASE WHEN named_struct" in views["fact_sales"]
     got = spark.sql(views["fact_sales"])
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, model.fact_sales_literal.collect()), key=repr)
+
+
+def test_gold_relations_have_declared_schemas(spark):
+    from kiln.plans.model import SalesModel
+    from kiln.schemas import GOLD
+
+    model = SalesModel.from_folder(spark, os.path.join(data_root(), "sf0.001"))
+    for name, frame in (
+        ("dim_customers", model.dim_customers),
+        ("dim_products", model.dim_products),
+        ("fact_sales", model.fact_sales_literal),
+        ("fact_sales", model.fact_sales_corrected),
+    ):
+        assert [(f.name, f.dataType) for f in frame.schema.fields] == [(f.name, f.dataType) for f in GOLD[name].fields]
