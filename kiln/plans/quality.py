@@ -79,6 +79,54 @@ def sales_rule_counts(sales: DataFrame) -> DataFrame:
     )
 
 
+def sales_checks(m: SalesModel) -> DataFrame:
+    """One row of sales-line violation counts: dates, measures, orphans and repeats.
+
+    Identical lines are collapsed first (copies merge map-side, so a line
+    delivered many times never piles up in one task); every rule is then
+    evaluated once per distinct line and weighted by its copy count.  One
+    scan and one shuffle of the sales table cover all five rules.
+    """
+    sales = m.bronze["crm_sales_details"]
+    distinct = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_n"))
+    cust = m.bronze["crm_cust_info"].where(F.col("cst_id").isNotNull()).select(F.col("cst_id").alias("_c")).distinct()
+    prod = m.products.where(F.col("prd_key").isNotNull()).select(F.col("prd_key").alias("_p")).distinct()
+    linked = distinct.join(cust, F.col("sls_cust_id") == F.col("_c"), "left").join(
+        prod, F.col("sls_prd_key") == F.col("_p"), "left"
+    )
+    order_dt, ship_dt, due_dt = sales_dates(
+        F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt"), "corrected"
+    )
+    dated = linked.select(
+        "_n",
+        order_dt.alias("_o"),
+        ship_dt.alias("_s"),
+        due_dt.alias("_d"),
+        (F.col("_c").isNull() | F.col("_p").isNull()).alias("_orphan"),
+        "sls_sales",
+        "sls_quantity",
+        "sls_price",
+    )
+    flagged = with_repaired_measures(dated, "corrected", ("_rs", "_rq", "_rp"))
+    mismatch = ~(
+        F.col("sls_sales").eqNullSafe(F.col("_rs"))
+        & F.col("sls_quantity").eqNullSafe(F.col("_rq"))
+        & F.col("sls_price").eqNullSafe(F.col("_rp"))
+    )
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0))
+
+    return flagged.agg(
+        F.sum("_n").alias("checked_rows"),
+        weighted(F.col("_o").isNull() | F.col("_s").isNull() | F.col("_d").isNull()).alias("bad_date"),
+        weighted(F.col("_s") < F.col("_o")).alias("ship_before_order"),
+        weighted(mismatch).alias("measure_mismatch"),
+        weighted(F.col("_orphan")).alias("orphan"),
+        (F.sum("_n") - F.count(F.lit(1))).alias("repeated_line"),
+    )
+
+
 def measure_mismatch_check(m: SalesModel) -> DataFrame:
     """Sales lines whose amount, quantity or price the corrected repair changed."""
     pairs = measure_pairs(m)
@@ -163,13 +211,13 @@ def quality_report(m: SalesModel) -> DataFrame:
     flagged = m.products.select("cat_id").join(gap_ids, F.col("cat_id") == F.col("_gap"), "left")
     parts.append(_long("crm_prd_info", flagged.agg(F.count("_gap").alias("unknown_category")), ["unknown_category"]))
 
-    sales = b["crm_sales_details"]
     parts.append(
-        _long("crm_sales_details", sales_rule_counts(sales), ["bad_date", "ship_before_order", "measure_mismatch"])
+        _long(
+            "crm_sales_details",
+            sales_checks(m),
+            ["bad_date", "ship_before_order", "measure_mismatch", "orphan", "repeated_line"],
+        )
     )
-    parts.append(_long("crm_sales_details", orphan_sales(m).agg(F.count(F.lit(1)).alias("orphan")), ["orphan"]))
-    repeats = sales.groupBy(*sales.columns).count().agg((F.sum("count") - F.count(F.lit(1))).alias("repeated_line"))
-    parts.append(_long("crm_sales_details", repeats, ["repeated_line"]))
 
     crm_keys = m.customers.select(F.col("cst_key").alias("_k")).where(F.col("_k").isNotNull()).distinct()
 
