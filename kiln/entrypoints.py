@@ -62,8 +62,19 @@ def fact_sales_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).fact_sales_corrected
 
 
+def _stored(spark: SparkSession, layer: str, name: str, frame: DataFrame) -> DataFrame:
+    """Write ``frame`` as a new version of ``layer.name`` under the shared work folder; read it back."""
+    from kiln.session import work_dir
+    from kiln.sources.store import TableStore
+
+    store = TableStore(spark, work_dir(spark, "warehouse"))
+    store.replace(layer, name, frame)
+    return store.read(layer, name)
+
+
 def fact_sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).fact_sales_star
+    """The star-schema fact, stored as a gold table for reporting."""
+    return _stored(spark, "gold", "fact_sales_star", _model(spark, source_dir).fact_sales_star)
 
 
 def _report(fn):
@@ -99,7 +110,9 @@ customer_order_gaps = _report(reports.customer_order_gaps)
 product_lifecycle = _report(reports.product_lifecycle)
 customer_360 = _report(reports.customer_360)
 
-quality_report = _report(quality.quality_report)
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The data-quality checklist, stored as a table for this run."""
+    return _stored(spark, "quality", "quality_report", quality.quality_report(_model(spark, source_dir)))
 duplicate_keys_check = _report(quality.duplicate_keys_check)
 unwanted_spaces_check = _report(quality.unwanted_spaces_check)
 text_length_check = _report(quality.text_length_check)

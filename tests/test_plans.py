@@ -13,10 +13,8 @@ QUERIES = [
     "dim_products",
     "fact_sales_literal",
     "fact_sales_corrected",
-    "fact_sales_star",
     "customer_behavior",
     "product_performance",
-    "quality_report",
     "category_rollup",
 ]
 
@@ -33,6 +31,18 @@ def test_no_python_udf_or_cartesian(spark, name):
         assert bad not in plan, f"{name}: {bad} in plan"
 
 
+@pytest.mark.parametrize("name", ["fact_sales_star", "quality_report"])
+def test_stored_queries_plan_before_storing(spark, name):
+    from kiln.plans import quality
+    from kiln.plans.model import SalesModel
+
+    model = SalesModel.from_folder(spark, os.path.join(data_root(), "sf0.001"))
+    df = model.fact_sales_star if name == "fact_sales_star" else quality.quality_report(model)
+    plan = _plan(df)
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in plan, f"{name}: {bad} in plan"
+
+
 def test_filters_and_columns_reach_the_scan(spark):
     from pyspark.sql import functions as F
 
