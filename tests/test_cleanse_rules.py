@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from kiln.functions import codes
@@ -129,3 +131,19 @@ def test_conform_schema_orders_casts_and_limits_text(spark):
     long = spark.createDataFrame([("K" * 51, "x")], "CID string, CNTRY string")
     with pytest.raises(Exception, match="longer than 50"):
         conform_schema(long, BRONZE["erp_loc_a101"], text_limit=50).collect()
+
+
+MEASURE = st.one_of(st.none(), st.integers(-1000, 1000))
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(MEASURE, MEASURE, MEASURE), min_size=1, max_size=50))
+def test_corrected_measures_are_consistent(spark, triples):
+    rows = [("SO1", "P", 1, "20210301", "20210308", "20210313", *t) for t in triples]
+    out = cleanse_sales(spark.createDataFrame(rows, SALES_SCHEMA), "corrected").collect()
+    assert len(out) == len(triples)
+    for r in out:
+        s, q, p = r["sls_sales"], r["sls_quantity"], r["sls_price"]
+        assert all(v is None or v > 0 for v in (s, q, p))
+        if q is not None and p is not None:
+            assert s == q * p

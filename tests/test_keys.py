@@ -89,3 +89,20 @@ def test_rank_within_equals_window_rank(spark):
     for buckets in (1, 5):
         got = rank_within(df, "g", "v", "t", "r", buckets=buckets)
         assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["K1", "K2", None]), st.integers(0, 40)), min_size=1, max_size=40))
+def test_validity_periods_never_overlap(spark, versions):
+    import datetime as dt
+
+    rows = [(i, k, dt.date(2020, 1, 1) + dt.timedelta(days=d)) for i, (k, d) in enumerate(versions)]
+    df = derive_validity(spark.createDataFrame(rows, "id long, k string, s date"), ["k"], "s", "id", "e")
+    by_key = {}
+    for r in df.collect():
+        by_key.setdefault(r["k"], []).append((r["s"], r["e"]))
+    for periods in by_key.values():
+        spans = sorted(periods, key=lambda p: (p[0], p[1] is None, p[1]))
+        assert sum(1 for _, e in spans if e is None) == 1
+        for (s1, e1), (s2, _) in zip(spans, spans[1:]):
+            assert e1 is not None and e1 <= s2
