@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.plans.model import SalesModel
+from kiln.session import checkpoint_dir
 
 DEFAULT_MIN_SUPPORT = 0.002
 DEFAULT_MIN_CONFIDENCE = 0.05
@@ -25,15 +26,22 @@ def baskets(m: SalesModel) -> DataFrame:
 
 def frequent_itemsets(m: SalesModel, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """Every product set contained in at least ``min_support`` of all baskets."""
-    data = baskets(m).select("items")
+    checkpoint_dir(m.sales.sparkSession)
+    # One row per order, read by the count and by the miner: stored once instead of
+    # grouping the sales lines again.
+    data = baskets(m).select("items").checkpoint()
     total = data.count()
     # Slightly lower threshold for the miner so rounding never drops a qualifying set.
     model = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0), minConfidence=1.0).fit(data)
     sets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("baskets"))
     support = F.col("baskets") / F.lit(float(max(total, 1)))
-    return sets.select(
-        "items", F.size("items").cast("int").alias("size"), "baskets", support.alias("support")
-    ).where(F.col("support") >= F.lit(min_support))
+    # The mined sets come from an RDD that would be mined again on every read; they are
+    # few (bounded by the support threshold), so they are stored once.
+    return (
+        sets.select("items", F.size("items").cast("int").alias("size"), "baskets", support.alias("support"))
+        .where(F.col("support") >= F.lit(min_support))
+        .checkpoint()
+    )
 
 
 def association_rules(
