@@ -240,11 +240,22 @@ def _star_with_customer(m: SalesModel) -> DataFrame:
     return m.fact_sales_star.join(dim, F.col("customer_key") == F.col("_ck"), "left").drop("_ck")
 
 
+def _country_year_orders(m: SalesModel) -> DataFrame:
+    """Star lines reduced to one row per (country, order year, order, customer key).
+
+    Distinct counts over these rows equal those over the lines, and the
+    multi-distinct and grouping-set rewrites then expand far fewer rows.
+    """
+    base = _star_with_customer(m).withColumn("order_year", F.year("order_date"))
+    return base.groupBy("country", "order_year", "order_number", "customer_key").agg(
+        F.sum("sales_amount").alias("_rev")
+    )
+
+
 def sales_by_country(m: SalesModel) -> DataFrame:
     """Revenue, orders and customers per customer country and order year."""
-    base = _star_with_customer(m).withColumn("order_year", F.year("order_date"))
-    return base.groupBy("country", "order_year").agg(
-        F.sum("sales_amount").cast("bigint").alias("revenue"),
+    return _country_year_orders(m).groupBy("country", "order_year").agg(
+        F.sum("_rev").cast("bigint").alias("revenue"),
         F.count_distinct("order_number").alias("orders"),
         F.count_distinct("customer_key").alias("customers"),
     )
@@ -252,10 +263,9 @@ def sales_by_country(m: SalesModel) -> DataFrame:
 
 def country_year_cube(m: SalesModel) -> DataFrame:
     """Revenue, orders and customers for every country/year combination and all subtotals."""
-    base = _star_with_customer(m).withColumn("order_year", F.year("order_date"))
-    return base.cube("country", "order_year").agg(
+    return _country_year_orders(m).cube("country", "order_year").agg(
         F.grouping_id("country", "order_year").cast("int").alias("rolled"),
-        F.sum("sales_amount").cast("bigint").alias("revenue"),
+        F.sum("_rev").cast("bigint").alias("revenue"),
         F.count_distinct("order_number").alias("orders"),
         F.count_distinct("customer_key").alias("customers"),
     )
@@ -376,11 +386,15 @@ def demographic_breakdown(m: SalesModel) -> DataFrame:
     """Buyers, orders, revenue and average line revenue per gender and marital status."""
     dim = m.dim_customers.select(F.col("customer_key").alias("_ck"), "gender", "marital_status")
     base = m.fact_sales_star.join(dim, F.col("customer_key") == F.col("_ck"))
-    out = base.groupBy("gender", "marital_status").agg(
+    # One row per (group, customer, order) before the distinct counts.
+    per_order = base.groupBy("gender", "marital_status", "customer_key", "order_number").agg(
+        F.sum("sales_amount").alias("_rev"), F.count("sales_amount").alias("_n")
+    )
+    out = per_order.groupBy("gender", "marital_status").agg(
         F.count_distinct("customer_key").alias("buyers"),
         F.count_distinct("order_number").alias("orders"),
-        F.sum("sales_amount").cast("bigint").alias("revenue"),
-        F.count("sales_amount").alias("_priced"),
+        F.sum("_rev").cast("bigint").alias("revenue"),
+        F.sum("_n").alias("_priced"),
     )
     return out.select(
         "gender",
