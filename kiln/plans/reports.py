@@ -280,12 +280,15 @@ def _star_with_product(m: SalesModel) -> DataFrame:
 
 def category_rollup(m: SalesModel) -> DataFrame:
     """Revenue, units and lines by category > subcategory > product with all subtotals."""
-    base = _star_with_product(m)
-    out = base.rollup("category", "sub_category", "product_number").agg(
+    # Product-level totals first, so the rollup expands one row per product, not per line.
+    per_product = _star_with_product(m).groupBy("category", "sub_category", "product_number").agg(
+        F.sum("sales_amount").alias("_rev"), F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_lines")
+    )
+    out = per_product.rollup("category", "sub_category", "product_number").agg(
         F.grouping_id("category", "sub_category", "product_number").alias("_gid"),
-        F.sum("sales_amount").cast("bigint").alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("_rev").cast("bigint").alias("revenue"),
+        F.sum("_units").cast("bigint").alias("units"),
+        F.sum("_lines").cast("bigint").alias("lines"),
     )
     return out.select(
         "category",
