@@ -235,20 +235,20 @@ def new_vs_returning_customers(m: SalesModel) -> DataFrame:
     )
 
 
-def _star_with_customer(m: SalesModel) -> DataFrame:
-    dim = m.dim_customers.select(F.col("customer_key").alias("_ck"), "country")
-    return m.fact_sales_star.join(dim, F.col("customer_key") == F.col("_ck"), "left").drop("_ck")
-
-
 def _country_year_orders(m: SalesModel) -> DataFrame:
     """Star lines reduced to one row per (country, order year, order, customer key).
 
-    Distinct counts over these rows equal those over the lines, and the
-    multi-distinct and grouping-set rewrites then expand far fewer rows.
+    Lines are first summed per (customer key, year, order) so the country
+    lookup joins one row per order rather than every line; distinct counts
+    over these rows equal those over the lines, and the multi-distinct and
+    grouping-set rewrites then expand far fewer rows.
     """
-    base = _star_with_customer(m).withColumn("order_year", F.year("order_date"))
-    return base.groupBy("country", "order_year", "order_number", "customer_key").agg(
-        F.sum("sales_amount").alias("_rev")
+    per_order = m.fact_sales_star.groupBy(
+        "customer_key", F.year("order_date").alias("order_year"), "order_number"
+    ).agg(F.sum("sales_amount").alias("_rev"))
+    dim = m.dim_customers.select(F.col("customer_key").alias("_ck"), "country")
+    return per_order.join(dim, F.col("customer_key") == F.col("_ck"), "left").select(
+        "country", "order_year", "order_number", "customer_key", "_rev"
     )
 
 
@@ -374,11 +374,12 @@ def customer_age_bands(m: SalesModel, as_of_date: str = DEFAULT_AS_OF_DATE) -> D
         "customer_key", "customer_id", age_band(whole_years(born, F.lit(as_of_date).cast("date"))).alias("age_band")
     )
     customers = dim.groupBy("age_band").agg(F.count_distinct("customer_id").alias("customers"))
-    lines = m.fact_sales_star.select(F.col("customer_key").alias("_ck"), "sales_amount")
+    # Revenue per customer key first: the band lookup then joins one row per customer.
+    per_key = m.fact_sales_star.groupBy(F.col("customer_key").alias("_ck")).agg(F.sum("sales_amount").alias("_k_rev"))
     revenue = (
-        lines.join(dim, F.col("_ck") == F.col("customer_key"))
+        per_key.join(dim, F.col("_ck") == F.col("customer_key"))
         .groupBy("age_band")
-        .agg(F.sum("sales_amount").alias("_rev"))
+        .agg(F.sum("_k_rev").alias("_rev"))
     )
     return customers.join(revenue, "age_band", "left").select(
         "age_band", "customers", _zero(F.col("_rev")).cast("bigint").alias("revenue")
@@ -388,11 +389,11 @@ def customer_age_bands(m: SalesModel, as_of_date: str = DEFAULT_AS_OF_DATE) -> D
 def demographic_breakdown(m: SalesModel) -> DataFrame:
     """Buyers, orders, revenue and average line revenue per gender and marital status."""
     dim = m.dim_customers.select(F.col("customer_key").alias("_ck"), "gender", "marital_status")
-    base = m.fact_sales_star.join(dim, F.col("customer_key") == F.col("_ck"))
-    # One row per (group, customer, order) before the distinct counts.
-    per_order = base.groupBy("gender", "marital_status", "customer_key", "order_number").agg(
+    # One row per (customer, order) before the lookup and the distinct counts.
+    lines = m.fact_sales_star.groupBy("customer_key", "order_number").agg(
         F.sum("sales_amount").alias("_rev"), F.count("sales_amount").alias("_n")
     )
+    per_order = lines.join(dim, F.col("customer_key") == F.col("_ck"))
     out = per_order.groupBy("gender", "marital_status").agg(
         F.count_distinct("customer_key").alias("buyers"),
         F.count_distinct("order_number").alias("orders"),
