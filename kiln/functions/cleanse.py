@@ -80,7 +80,7 @@ def null_future_dates(col: Column, as_of: str) -> Column:
 
 
 def parse_compact_date(guard: Column, value: Column | None = None) -> Column:
-    """Literal date rule of the source warehouse.
+    """Literal date rule: guard on the own column, parse another.
 
     NULL when the guard text is a whole number equal to 0 or its length,
     ignoring trailing spaces, is not 8; otherwise ``value`` (the guard itself

@@ -188,7 +188,7 @@ def fact_sales_literal_rows(sales: DataFrame, cust: DataFrame, prd: DataFrame) -
 
 
 def fact_sales_literal(sales: DataFrame, cust: DataFrame, prd: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Sales fact as the source warehouse builds it, numbered by order number."""
+    """Sales fact under the literal rules (one row per product version), numbered by order number."""
     return surrogate_key(fact_sales_literal_rows(sales, cust, prd), FACT_COLUMNS, "order_id", buckets=buckets)
 
 

@@ -151,7 +151,7 @@ def sales_dates(order: Column, ship: Column, due: Column, profile: str) -> tuple
     """Typed order, ship and due dates.
 
     ``literal`` guards each column by its own text but parses the ship date,
-    as the source warehouse does; ``corrected`` parses every column itself.
+    under the literal rules; ``corrected`` parses every column itself.
     """
     if profile == "literal":
         return (
