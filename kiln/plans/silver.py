@@ -102,8 +102,8 @@ MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 def with_repaired_measures(df: DataFrame, profile: str, names: tuple[str, str, str]) -> DataFrame:
     """Add repaired sales, quantity and price (named ``names``) computed from the raw measures.
 
-    ``literal`` repairs each measure from the raw row alone, as the source
-    warehouse does: sales = quantity * |price| when sales is NULL, negative
+    ``literal`` repairs each measure from the raw row alone (the original load
+    rules): sales = quantity * |price| when sales is NULL, negative
     or different; quantity = |sales| div |price| and price = |sales| div
     quantity likewise.  ``corrected`` takes absolute values, treats 0 as
     missing, fills quantity, then price, then sets sales = quantity * price.
