@@ -164,6 +164,17 @@ class Lattice:
         self.share = np.exp(score)
         self.upto = np.cumsum(self.share, axis=1)
 
+    def extend(self, other: Lattice) -> None:
+        """Puts the bytes of ``other`` after this lattice's own."""
+        columns = max(self.share.shape[1], other.share.shape[1])
+        for name, fill in (("share", 0), ("upto", None), ("ids", 0), ("lengths", 0)):
+            parts = []
+            for part in (getattr(self, name), getattr(other, name)):
+                wider = ((0, 0), (0, columns - part.shape[1]))
+                parts.append(np.pad(part, wider, mode="edge") if fill is None else np.pad(part, wider))
+            setattr(self, name, np.concatenate(parts))
+        self.last = np.concatenate([self.last, other.last])
+
     def choose(self, at: np.ndarray, drawn: np.ndarray, barred: np.ndarray | None = None) -> np.ndarray:
         """Column of a random piece at each byte; ``barred`` marks, bit by bit, the columns not to take."""
         upto = self.upto[at]
@@ -318,23 +329,59 @@ def _words_of(texts: list[str]):
     return data, begins, begins + sizes, np.searchsorted(text_ends, begins, "right")
 
 
+class _Words:
+    """The lattice of the words seen last; it starts anew when it holds ``most_bytes`` of words."""
+
+    def __init__(self, vocabulary: Vocabulary, temperature: float, most_bytes: int = 1_200_000) -> None:
+        self.vocabulary, self.temperature, self.most_bytes = vocabulary, temperature, most_bytes
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.starts, self.lattice = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
+
+    def find(self, data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The byte of the lattice where each word ``data[begin:end]`` begins; new words are added."""
+        from kiln.llm.arrays import span_hashes
+
+        hashes, first, number = np.unique(span_hashes(data, begins, ends), return_index=True, return_inverse=True)
+        if self.lattice is not None and len(self.lattice.last) > self.most_bytes:
+            self.forget()
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.zeros(len(hashes), bool)
+        inside = at < len(self.hashes)
+        known[inside] = self.hashes[at[inside]] == hashes[inside]
+        new = ~known
+        starts = np.zeros(len(hashes), np.int64)
+        starts[known] = self.starts[at[known]]
+        if new.any() or self.lattice is None:
+            first = first[new]
+            sizes = (ends - begins)[first]
+            word_ends = np.cumsum(sizes)
+            inside = np.repeat(begins[first] - word_ends + sizes, sizes) + np.arange(sizes.sum())
+            added = Lattice(self.vocabulary, data[inside], word_ends, self.temperature)
+            starts[new] = word_ends - sizes + (0 if self.lattice is None else len(self.lattice.last))
+            if self.lattice is None:
+                self.lattice = added
+            else:
+                self.lattice.extend(added)
+            self.starts = np.insert(self.starts, at[new], starts[new])
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        return starts[number]
+
+
 def _encoder(model, k: int, temperature: float, columns: int):
     def run(batches):
         import pyarrow as pa
 
         from kiln.llm import arrays
 
-        known = vocabulary(model.value)
+        words = _Words(vocabulary(model.value), temperature)
         for batch in arrays.slices(batches, 1 << 21, "encoded_text"):
             texts = [t or "" for t in batch["encoded_text"].to_pylist()]
             data, begins, ends, text_of = _words_of(texts)
-            _, first, number = np.unique(arrays.span_hashes(data, begins, ends), return_index=True, return_inverse=True)
-            sizes = (ends - begins)[first]
-            word_ends = np.cumsum(sizes)
-            inside = np.repeat(begins[first] - word_ends + sizes, sizes) + np.arange(sizes.sum())
-            lattice = Lattice(known, data[inside], word_ends, temperature)
+            starts = words.find(data, begins, ends)
             keys = np.asarray(batch["encoded_key"], np.int64).view(np.uint64)
-            *turns, rest = sample_segmentations(lattice, (word_ends - sizes)[number], text_of, keys, k)
+            *turns, rest = sample_segmentations(words.lattice, starts, text_of, keys, k)
             for turn, (owner, ids, has, total) in enumerate(turns):
                 has = has | (turn == 0)  # an empty text has one segmentation, without pieces
                 with np.errstate(over="ignore"):
