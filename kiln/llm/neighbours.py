@@ -149,8 +149,12 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, beam: i
     wanted = asked.select(F.col("node").alias("q")).distinct()
     sought = wanted.join(nodes.select(F.col("id").alias("q"), F.col("vector").alias("query")), "q")
     best = Window.partitionBy("q").orderBy(F.desc("score"), "b")
-    # The walk starts at the query's own node; ``open`` marks what it has not gone on from.
-    reached = sought.select("q", F.col("q").alias("b"), inner_product(F.col("query"), F.col("query")).alias("score"), F.lit(True).alias("open"))
+    # The walk starts at the query's own node and at the longest vectors, which have large products with many;
+    # ``open`` marks what it has not gone on from.
+    longest = nodes.orderBy(F.desc(inner_product(F.col("vector"), F.col("vector"))), "id").limit(DEGREE).collect()
+    entries = F.array(F.col("q"), *[F.lit(r["id"]) for r in longest])
+    begun = sought.select("q", "query", F.explode(F.array_distinct(entries)).alias("b")).join(nodes.select(F.col("id").alias("b"), "vector"), "b")
+    reached = begun.select("q", "b", inner_product(F.col("query"), F.col("vector")).alias("score"), F.lit(True).alias("open"))
     for _ in range(steps):
         onward = reached.where("open").select("q", F.col("b").alias("a")).join(edges, "a").select("q", "b").distinct()
         new = onward.join(reached.select("q", "b"), ["q", "b"], "left_anti")

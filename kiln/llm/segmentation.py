@@ -33,6 +33,8 @@ WORD_BYTES = 48
 #: Log-probability of spelling one byte.
 BYTE_SCORE = -25.0
 _SPACE = "▁".encode()
+#: Stands for that sign where a text has it itself, which no piece may take for a space.  These bytes are in no UTF-8 text.
+_SIGN = b"\xff\xfe\xfd"
 
 
 class Vocabulary:
@@ -58,6 +60,7 @@ class Vocabulary:
                 self.bytes[i] = raw.replace(_SPACE, b" ")
                 if len(raw) <= WORD_BYTES:
                     normal.append((i, raw))
+        self.byte_ids[list(_SIGN)] = self.byte_ids[list(_SPACE)]
         joined = np.frombuffer(b"".join(raw for _, raw in normal), np.uint8)
         ends = np.cumsum([len(raw) for _, raw in normal])
         hashes = span_hashes(joined, np.concatenate([[0], ends[:-1]]), ends)
@@ -311,7 +314,7 @@ def _words_of(texts: list[str]):
     """Bytes of the texts as the vocabulary spells them, the ends of their words, and each word's text."""
     from kiln.llm.arrays import owners
 
-    spelled = [b"" if not t else _SPACE + t.encode("utf-8", "surrogatepass").replace(b" ", _SPACE) for t in texts]
+    spelled = [b"" if not t else _SPACE + t.encode("utf-8", "surrogatepass").replace(_SPACE, _SIGN).replace(b" ", _SPACE) for t in texts]
     data = np.frombuffer(b"".join(spelled), np.uint8)
     text_ends = np.cumsum([len(s) for s in spelled])
     space = np.zeros(len(data) + 3, bool)
