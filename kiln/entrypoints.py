@@ -12,66 +12,71 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kiln.plans import approx, baskets, models, quality, reports
 from kiln.plans.model import SalesModel
+from kiln.session import warehouse_dir
+from kiln.sources.store import TableStore
 
 
 def _model(spark: SparkSession, source_dir: str) -> SalesModel:
     return SalesModel.from_folder(spark, source_dir)
 
 
+def _stored(spark: SparkSession, layer: str, name: str, frame: DataFrame) -> DataFrame:
+    """Replace the warehouse table ``layer.name`` with ``frame`` and read it back."""
+    store = TableStore(spark, warehouse_dir(spark))
+    store.replace(layer, name, frame)
+    return store.read(layer, name)
+
+
+def _published(spark: SparkSession, name: str, frame: DataFrame) -> DataFrame:
+    """Register ``frame`` as the view ``name``; nothing is stored."""
+    frame.createOrReplaceTempView(name)
+    return spark.table(name)
+
+
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).customers
+    return _stored(spark, "silver", "crm_cust_info", _model(spark, source_dir).customers)
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).products
+    return _stored(spark, "silver", "crm_prd_info", _model(spark, source_dir).products)
 
 
 def silver_sales_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).sales_literal
+    return _stored(spark, "silver", "crm_sales_details", _model(spark, source_dir).sales_literal)
 
 
 def silver_sales_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).sales
+    return _stored(spark, "silver", "crm_sales_details", _model(spark, source_dir).sales)
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).demographics
+    return _stored(spark, "silver", "erp_cust_az12", _model(spark, source_dir).demographics)
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).locations
+    return _stored(spark, "silver", "erp_loc_a101", _model(spark, source_dir).locations)
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).categories
+    return _stored(spark, "silver", "erp_px_cat_g1v2", _model(spark, source_dir).categories)
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).dim_customers
+    return _published(spark, "dim_customers", _model(spark, source_dir).dim_customers)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).dim_products
+    return _published(spark, "dim_products", _model(spark, source_dir).dim_products)
 
 
 def fact_sales_literal(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _model(spark, source_dir).fact_sales_literal
+    return _published(spark, "fact_sales", _model(spark, source_dir).fact_sales_literal)
 
 
 def fact_sales_corrected(spark: SparkSession, source_dir: str) -> DataFrame:
     return _model(spark, source_dir).fact_sales_corrected
 
 
-def _stored(spark: SparkSession, layer: str, name: str, frame: DataFrame) -> DataFrame:
-    """Write ``frame`` as a new version of ``layer.name`` under the shared work folder; read it back."""
-    from kiln.session import work_dir
-    from kiln.sources.store import TableStore
-
-    store = TableStore(spark, work_dir(spark, "warehouse"))
-    store.replace(layer, name, frame)
-    return store.read(layer, name)
-
-
 def fact_sales_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """The star-schema fact, stored as a gold table for reporting."""
     return _stored(spark, "gold", "fact_sales_star", _model(spark, source_dir).fact_sales_star)

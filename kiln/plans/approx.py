@@ -62,8 +62,13 @@ def approx_top_products(m: SalesModel, share: float = 0.01) -> DataFrame:
 def sample_sales_audit(m: SalesModel, seed: int = 7, fraction: float = 0.01) -> DataFrame:
     """Bernoulli sample of sales lines (each kept with ``fraction``), with its order-month stratum.
 
-    Every stratum gets the same inclusion probability; the same seed over
-    the same input gives the same sample.
+    Every stratum gets the same inclusion probability.  A line is drawn by a
+    hash of the seed, its content and its number among equal lines, so the
+    same lines give the same sample however their files are split.
     """
-    sampled = m.sales.drop("dwh_create_date").sample(withReplacement=False, fraction=fraction, seed=seed)
+    lines = m.sales.drop("dwh_create_date")
+    equal = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
+    numbered = equal.select(*lines.columns, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "_copy", *lines.columns), F.lit(1 << 40))
+    sampled = numbered.where(drawn < int(fraction * (1 << 40))).drop("_copy")
     return sampled.select(F.trunc("sls_order_dt", "month").alias("month_start"), *[c for c in sampled.columns])

@@ -59,7 +59,13 @@ class TableStore:
         return reader.parquet(f"{self.table_dir(layer, table)}/v={version}")
 
     def replace(self, layer: str, table: str, df: DataFrame) -> int:
-        """Replace the table with ``df``; returns the number of rows written.
+        """Replace the table with ``df``; returns the number of rows written."""
+        version, rows = self.stage(layer, table, df)
+        self.publish(layer, table, version)
+        return rows
+
+    def stage(self, layer: str, table: str, df: DataFrame) -> tuple[str, int]:
+        """Write ``df`` as a version that readers don't see until it is published; returns it and its number of rows.
 
         The row count is gathered while writing (an observed metric), so the
         data is computed once.
@@ -68,11 +74,10 @@ class TableStore:
         obs = Observation(f"rows_{layer}_{table}_{version}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         counted.write.mode("errorifexists").parquet(f"{self.table_dir(layer, table)}/v={version}")
-        rows = int(obs.get["rows"])
-        self._record(layer, table, version)
-        return rows
+        return version, int(obs.get["rows"])
 
-    def _record(self, layer: str, table: str, version: str) -> None:
+    def publish(self, layer: str, table: str, version: str) -> None:
+        """Make a staged version the table's current content."""
         pointer = self.spark.createDataFrame([(version,)], "value string")
         pointer.coalesce(1).write.mode("errorifexists").text(
             f"{self.table_dir(layer, table)}/_versions/v={version}"

@@ -58,7 +58,8 @@ def test_top_products_bounds(model):
 
 def test_sample_is_reproducible_sub_bag_within_bounds(model):
     first = approx.sample_sales_audit(model, seed=5).collect()
-    again = approx.sample_sales_audit(model, seed=5).collect()
+    split = SalesModel({**model.bronze, "crm_sales_details": model.bronze["crm_sales_details"].repartition(7)})
+    again = approx.sample_sales_audit(split, seed=5).collect()
     assert Counter(map(tuple, first)) == Counter(map(tuple, again))
     base = model.sales.drop("dwh_create_date").withColumn("month_start", F.trunc("sls_order_dt", "month"))
     strata = Counter(r[0] for r in base.select("month_start").collect())
@@ -84,7 +85,9 @@ def test_recommendations_are_unbought_and_ranked(model):
         .distinct()
     )
     assert recs.join(bought, ["customer_id", "product_number"]).count() == 0
-    assert recs.groupBy("customer_id").count().agg(F.max("count")).first()[0] <= 5
+    sold = bought.select("product_number").distinct().count()
+    due = {r["customer_id"]: min(5, sold - r["count"]) for r in bought.groupBy("customer_id").count().collect()}
+    assert {r["customer_id"]: r["count"] for r in recs.groupBy("customer_id").count().collect()} == {c: n for c, n in due.items() if n}
 
 
 def test_segments_and_forecast_shapes(model):
