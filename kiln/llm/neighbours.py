@@ -129,7 +129,7 @@ def neighbour_graph(nodes: DataFrame, rounds: int = 6, seed: int = 3) -> DataFra
     return graph
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, beam: int = 150, steps: int = 4) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, beam: int = 260, steps: int = 4) -> DataFrame:
     """``query_id, rank, vec_id, score``: for the vectors where ``queries`` holds, the ``k`` other vectors with the largest inner product found.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Ties go to the smaller id.  If
