@@ -9,6 +9,7 @@ these become one Spark column expression: scoring needs no Python and no join.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -48,19 +49,19 @@ class QualityModel:
     intercept: float
     rules: tuple[tuple[tuple[Condition, ...], float], ...]
 
-    def score(self) -> Column:
-        """Probability of good quality, from the statistics' columns."""
+    def score(self, values: Column) -> Column:
+        """Probability of good quality, from a struct of the statistics."""
         total = F.lit(float(self.intercept))
         for rule, weight in self.rules:
-            total = total + F.when(holds(rule), F.lit(float(weight))).otherwise(F.lit(0.0))
+            total = total + F.when(holds(rule, values.getField), F.lit(float(weight))).otherwise(F.lit(0.0))
         return 1 / (1 + F.exp(-total))
 
 
-def holds(rule: tuple[Condition, ...]) -> Column:
+def holds(rule: tuple[Condition, ...], value: Callable[[str], Column] = F.col) -> Column:
     """Whether all conditions of a rule are met."""
     met = F.lit(True)
     for name, sign, bound in rule:
-        met = met & (F.col(name) <= bound if sign == "<=" else F.col(name) > bound)
+        met = met & (value(name) <= bound if sign == "<=" else value(name) > bound)
     return met
 
 
@@ -104,7 +105,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, folds: int = 4, held_out: in
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``docs`` with ``quality_score`` from 0 to 1; a column of that name is replaced."""
-    named = statistics("row.text")
-    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c != "quality_score"]
-    scored = docs.select(F.struct("*").alias("row")).select("row", *[c.alias(n) for n, c in named.items()])
-    return scored.select(*kept, model.score().alias("quality_score"))
+    values = F.struct(*[c.alias(n) for n, c in statistics().items()])
+    # The lambda binds the statistics: they are worked out once, also where Spark moves a filter on the score down.
+    score = F.transform(F.array(values), model.score).getItem(0)
+    return docs.select(*[docs[c] for c in docs.columns if c != "quality_score"], score.alias("quality_score"))
