@@ -335,7 +335,7 @@ def _words_of(texts: list[str]):
 class _Words:
     """The lattice of the words seen last; it starts anew when it holds ``most_bytes`` of words."""
 
-    def __init__(self, vocabulary: Vocabulary, temperature: float, most_bytes: int = 1_200_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, temperature: float, most_bytes: int = 250_000) -> None:
         self.vocabulary, self.temperature, self.most_bytes = vocabulary, temperature, most_bytes
         self.forget()
 
@@ -379,7 +379,7 @@ def _encoder(model, k: int, temperature: float, columns: int):
         from kiln.llm import arrays
 
         words = _Words(vocabulary(model.value), temperature)
-        for batch in arrays.slices(batches, 1 << 21, "encoded_text"):
+        for batch in arrays.slices(batches, 1 << 18, "encoded_text"):
             texts = [t or "" for t in batch["encoded_text"].to_pylist()]
             data, begins, ends, text_of = _words_of(texts)
             starts = words.find(data, begins, ends)
