@@ -11,8 +11,8 @@ whichever segmentation that was.
 
 All random numbers come from the row's key, so a row is segmented alike in
 every run and on every cluster.  Pieces never go across the beginning of a
-word, so the lattice is worked out once for each distinct word of a batch, and
-the texts of a batch are followed together.
+word, so the lattice is worked out once for each word that a worker meets, and the
+texts of a batch are followed together.
 
 The vocabulary file's scores are ranks; a piece of rank ``r`` gets a probability
 in proportion to ``1 / r``.  Characters without a piece are spelled in bytes, so
@@ -32,6 +32,11 @@ from pyspark.sql import types as T
 WORD_BYTES = 48
 #: Log-probability of spelling one byte.
 BYTE_SCORE = -25.0
+#: Added for each byte of a piece: half of what spelling takes away.
+BYTE_FACTOR = 12.0
+#: Places are looked up by a hash of so many bytes from there on: one for shorter and one for longer pieces.
+OPENINGS = (2, 5)
+OPENING_BITS = 18
 _SPACE = "▁".encode()
 #: Stands for that sign where a text has it itself, which no piece may take for a space.  These bytes are in no UTF-8 text.
 _SIGN = b"\xff\xfe\xfd"
@@ -66,29 +71,47 @@ class Vocabulary:
         hashes = span_hashes(joined, np.concatenate([[0], ends[:-1]]), ends)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array([i for i, _ in normal], np.int32)[order]
-        ranks = np.arange(1, len(normal) + 1)[order]
-        self.scores = -np.log(ranks) - np.log(np.sum(1 / np.arange(1, len(normal) + 1)))
-        self.lengths = np.unique([len(raw) for _, raw in normal]).tolist()
-        # Which lengths pieces with the same opening have; most places are ruled out by it.
-        self.possible = np.zeros((2 << 16, len(self.lengths)), bool)
-        opening = self.openings(joined, ends - 1)[np.concatenate([[0], ends[:-1]])]
-        self.possible[opening, np.searchsorted(self.lengths, [len(raw) for _, raw in normal])] = True
-        self.possible[: 1 << 16, np.array(self.lengths) == 1] = True  # these end before the second byte of the opening
-        self.possible[1 << 16 :, np.array(self.lengths) == len(_SPACE)] = True
+        ranks = np.arange(1, len(normal) + 1)
+        scores = -np.log(ranks) - np.log(np.sum(1 / ranks))
+        self.scores = scores[order]
+        # The piece of each single byte, or how it is spelled.
+        self.single_ids, self.single_scores = self.byte_ids.copy(), np.full(256, BYTE_SCORE)
+        for (i, raw), score in zip(normal, scores, strict=True):
+            if len(raw) == 1:
+                self.single_ids[raw[0]], self.single_scores[raw[0]] = i, score
+        # Which lengths, bit by bit, pieces with the same opening have; most places are ruled out by it.
+        begins, bits = ends - [len(raw) for _, raw in normal], np.array([1 << len(raw) - 1 for _, raw in normal], np.uint64)
+        self.possible = np.zeros((2, 1 << OPENING_BITS), np.uint64)
+        for table, size in zip(self.possible, OPENINGS, strict=True):
+            np.bitwise_or.at(table, self.openings(joined, size)[begins], np.where(bits >> np.uint64(size - 1) > 0, bits, np.uint64(0)))
         # Which range of ``hashes`` begins with which 16 bits: one step of the search instead of sixteen.
         self.first = np.searchsorted(self.hashes, np.arange(1 << 16, dtype=np.uint64) << np.uint64(48))
 
     @staticmethod
-    def openings(data: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        """A number for the two bytes at each place, or for the two after the sign for a space; ``lasts`` are the words' last bytes."""
-        padded = np.concatenate([data, np.zeros(5, np.uint8)]).astype(np.int32)
-        n = len(data)
-        follows = np.ones(n + 5, np.int32)
-        follows[lasts + 1] = 0  # what comes after the end of a word doesn't count
-        spaced = (padded[:n] == _SPACE[0]) & (padded[1 : n + 1] == _SPACE[1]) & (padded[2 : n + 2] == _SPACE[2])
-        plain = padded[:n] << 8 | padded[1 : n + 1] * follows[1 : n + 1]
-        first = padded[3 : n + 3] * follows[3 : n + 3]
-        return np.where(spaced, 1 << 16 | first, plain)
+    def openings(data: np.ndarray, size: int) -> np.ndarray:
+        """A number of ``OPENING_BITS`` bits for the ``size`` bytes from each place on."""
+        padded = np.concatenate([data, np.zeros(size, np.uint8)]).astype(np.uint64)
+        total = padded[: len(data)]
+        for i in range(1, size):
+            total = total << np.uint64(8) | padded[i : i + len(data)]
+        return (total * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - OPENING_BITS)).astype(np.int64)
+
+    def fitting(self, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places and lengths of all pieces that may fit, in order; ``left`` bytes are left of each word.  Each byte has one of length 1."""
+        short, long = (table[self.openings(data, size)] for table, size in zip(self.possible, OPENINGS, strict=True))
+        lengths = (short & np.uint64((1 << OPENINGS[1] - 1) - 1)) | long
+        lengths &= (np.uint64(1) << left.astype(np.uint64)) - np.uint64(1)
+        lengths[(data & 0xC0) == 0x80] = 0  # no piece begins inside a character
+        lengths |= np.uint64(1)  # but each byte can be spelled
+        counts = np.bitwise_count(lengths)
+        to = np.cumsum(counts, dtype=np.int64) - counts
+        place, length = np.repeat(np.arange(len(data)), counts), np.empty(counts.sum(dtype=np.int64), np.uint8)
+        while len(to):
+            rest = lengths & (lengths - np.uint64(1))  # without the shortest
+            length[to] = np.bitwise_count((lengths ^ rest) - np.uint64(1)) + 1
+            more = np.flatnonzero(rest)
+            lengths, to = rest[more], to[more] + 1
+        return place, length
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Place of each hash in ``hashes``, or -1."""
@@ -115,8 +138,9 @@ def vocabulary(model: bytes) -> Vocabulary:
 class Lattice:
     """Pieces that fit at each byte of some words, with the probability of taking each.
 
-    ``share``, ``ids`` and ``lengths`` have a row for each byte and as many
-    columns as pieces fit anywhere.
+    The pieces of byte ``i`` are ``first[i]`` to ``first[i + 1]`` of ``ids``,
+    ``lengths``, ``share`` and ``upto``, the shares added up; ``last`` is the
+    number of bytes to the end of the word.
     """
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, ends: np.ndarray, temperature: float) -> None:
@@ -124,119 +148,129 @@ class Lattice:
 
         n = len(data)
         left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(n)
-        self.last = left
-        opens = np.flatnonzero((data & 0xC0) != 0x80)  # no piece begins inside a character
-        possible = vocabulary.possible[vocabulary.openings(data, ends - 1)[opens]]
-        places, scores, ids, lengths = [], [], [], []
-        for j, length in enumerate(vocabulary.lengths):
-            at = opens[possible[:, j] & (left[opens] >= length)]
-            found = vocabulary.find(span_hashes(data, at, at + length))
-            hit = found >= 0
-            places.append(at[hit])
-            scores.append(vocabulary.scores[found[hit]] / temperature)
-            ids.append(vocabulary.ids[found[hit]])
-            lengths.append(np.full(hit.sum(), length, np.uint8))
-        one = places[0] if vocabulary.lengths[0] == 1 else places[0][:0]
-        spelled = np.setdiff1d(np.arange(n), one, assume_unique=True)
-        places.append(spelled)
-        scores.append(np.full(len(spelled), BYTE_SCORE))
-        ids.append(vocabulary.byte_ids[data[spelled]])
-        lengths.append(np.ones(len(spelled), np.uint8))
-        place = np.concatenate(places)
-        order = np.argsort(place, kind="stable")
-        place = place[order]
-        column = np.arange(len(place)) - np.searchsorted(place, np.arange(n))[place]
-        columns = int(column.max(initial=0)) + 1
-        score = np.full((n, columns), -np.inf, np.float32)
-        self.ids, self.lengths = np.zeros((n, columns), np.int32), np.zeros((n, columns), np.uint8)
-        score[place, column] = np.concatenate(scores)[order]
-        self.ids[place, column] = np.concatenate(ids)[order]
-        self.lengths[place, column] = np.concatenate(lengths)[order]
-        # Log of the total probability from each byte to the end of its word, shortest rests first.
-        behind = np.zeros(n + 1)
-        by_rest = np.argsort(left.astype(np.uint8), kind="stable")
-        cuts = np.searchsorted(left[by_rest], np.arange(1, WORD_BYTES + 2))
+        place, lengths = vocabulary.fitting(data, left)
+        ids, scores = vocabulary.single_ids[data[place]], vocabulary.single_scores[data[place]]
+        longer = np.flatnonzero(lengths > 1)
+        found = vocabulary.find(span_hashes(data, place[longer], place[longer] + lengths[longer]))
+        ids[longer], scores[longer] = vocabulary.ids[found], vocabulary.scores[found]
+        there = np.ones(len(place), bool)
+        there[longer] = found >= 0
+        place, self.ids, self.lengths, scores = place[there], ids[there], lengths[there], scores[there]
+        scores[scores > BYTE_SCORE] /= temperature
+        self.last = left.astype(np.uint8)
+        self.first = np.searchsorted(place, np.arange(n + 1)).astype(np.int32)
+        # The same factor for each byte changes no share, and keeps the products within a double's range.
+        weight = np.exp(scores + BYTE_FACTOR * self.lengths)
+        share = self._shares(place, weight)
+        total = np.concatenate([[0.0], np.cumsum(share)])
+        self.share = share.astype(np.float32)
+        self.upto = (total[1:] - total[self.first[place]]).astype(np.float32)
+        self.upto[self.first[1:] - 1] = np.inf  # rounding must not lead past the last piece
+
+    def _shares(self, place: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Each piece's share of the total weight from its byte to the end of the word, shortest rests first."""
+        n = len(self.last)
+        behind = np.ones(n + 1)
+        after = np.where(self.lengths == self.last[place], n, place + self.lengths)
+        by_rest, pieces = np.argsort(self.last, kind="stable"), np.argsort(self.last[place], kind="stable")
+        counts = np.diff(self.first)[by_rest]
+        begins = np.concatenate([[0], np.cumsum(counts)])
+        weight, after = weight[pieces], after[pieces]
+        cuts = np.searchsorted(self.last[by_rest], np.arange(1, WORD_BYTES + 2))
         for a, b in zip(cuts, cuts[1:], strict=False):
-            at = by_rest[a:b]
-            if len(at):
-                length = self.lengths[at]
-                through = score[at] + np.where(length < left[at[0]], behind[at[:, None] + length], 0)
-                most = through.max(axis=1)
-                behind[at] = most + np.log(np.exp(through - most[:, None]).sum(axis=1))
-                score[at] = through - behind[at][:, None]
-        self.share = np.exp(score)
-        self.upto = np.cumsum(self.share, axis=1)
+            if a < b:
+                part = slice(begins[a], begins[b])
+                weight[part] *= behind[after[part]]
+                total = np.add.reduceat(weight[part], begins[a:b] - begins[a])
+                behind[by_rest[a:b]] = total
+                weight[part] /= np.repeat(total, counts[a:b])
+        shares = np.empty(len(weight))
+        shares[pieces] = weight
+        return shares
 
     def extend(self, other: Lattice) -> None:
         """Puts the bytes of ``other`` after this lattice's own."""
-        columns = max(self.share.shape[1], other.share.shape[1])
-        for name, fill in (("share", 0), ("upto", None), ("ids", 0), ("lengths", 0)):
-            parts = []
-            for part in (getattr(self, name), getattr(other, name)):
-                wider = ((0, 0), (0, columns - part.shape[1]))
-                parts.append(np.pad(part, wider, mode="edge") if fill is None else np.pad(part, wider))
-            setattr(self, name, np.concatenate(parts))
-        self.last = np.concatenate([self.last, other.last])
-
-    def choose(self, at: np.ndarray, drawn: np.ndarray, barred: np.ndarray | None = None) -> np.ndarray:
-        """Column of a random piece at each byte; ``barred`` marks, bit by bit, the columns not to take."""
-        upto = self.upto[at]
-        if barred is not None:
-            upto = np.cumsum(np.where((barred[:, None] >> np.arange(upto.shape[1])) & 1, 0, self.share[at]), axis=1)
-        limit = (drawn * upto[:, -1]).astype(np.float32)
-        column = np.zeros(len(at), np.int64)
-        for i in range(upto.shape[1] - 1):
-            column += upto[:, i] <= limit
-        # Rounding must not lead past the last piece that fits.
-        return np.minimum(column, (upto < upto[:, -1:]).sum(axis=1)) if barred is not None else np.where(self.share[at, column] > 0, column, 0)
-
-
-def _random(*parts: np.ndarray) -> np.ndarray:
-    """Numbers between 0 and 1, the same for the same parts."""
+        self.first = np.concatenate([self.first[:-1], other.first + np.int32(len(self.ids))])
+        for name in ("share", "upto", "ids", "lengths", "last"):
+            setattr(self, name, np.concatenate([getattr(self, name), getattr(other, name)]))
+
+    def choose(self, at: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+        """A random piece at each byte."""
+        piece = self.first[at]
+        on = np.flatnonzero(self.upto[piece] <= drawn)
+        while len(on):
+            piece[on] += 1
+            on = on[self.upto[piece[on]] <= drawn[on]]
+        return piece
+
+    def free(self, at: np.ndarray, barred: np.ndarray) -> np.ndarray:
+        """Shares of the pieces at each byte, one a column; 0 for those that ``barred`` marks, bit by bit."""
+        counts = self.first[at + 1] - self.first[at]
+        columns = np.arange(counts.max(initial=1))
+        there = (columns < counts[:, None]) & ((barred[:, None] >> columns) & 1 == 0)
+        return np.where(there, self.share[np.where(there, self.first[at][:, None] + columns, 0)], 0.0)
+
+    def choose_free(self, at: np.ndarray, drawn: np.ndarray, barred: np.ndarray) -> np.ndarray:
+        """A random piece at each byte that ``barred`` doesn't mark."""
+        upto = np.cumsum(self.free(at, barred), axis=1)
+        column = (upto <= drawn[:, None] * upto[:, -1:]).sum(axis=1)
+        return self.first[at] + np.minimum(column, (upto < upto[:, -1:]).sum(axis=1))
+
+
+def _seeds(*parts: np.ndarray | int) -> np.ndarray:
+    """A 64-bit number for each row of ``parts``, the same for the same parts."""
     from kiln.llm.arrays import mixed
 
     total = np.zeros(1, np.uint64)
     for i, part in enumerate(parts):
         total = mixed(total + np.asarray(part).astype(np.uint64) + np.uint64(i + 1))
+    return total
+
+
+def _random(seeds: np.ndarray, steps: np.ndarray | int = 0) -> np.ndarray:
+    """Numbers between 0 and 1: the one of each seed at that step."""
+    from kiln.llm.arrays import mixed
+
+    total = mixed(seeds + np.asarray(steps).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
     return ((total >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
 
 
 def _walk(lattice, begin, word, key, turn):
-    """Random pieces from the bytes ``begin`` of ``word`` to the words' ends: words, bytes and columns, in order."""
-    words, places, columns = [], [], []
-    first = begin
+    """Random pieces from the bytes ``begin`` of ``word`` to the words' ends: words, bytes and pieces, in order."""
+    words, places, pieces = [], [], []
+    seeds = _seeds(key, turn, 1)
+    step = 0
     while len(begin):
-        column = lattice.choose(begin, _random(key, np.full(len(key), turn), begin - first, np.full(len(key), 1)))
+        piece = lattice.choose(begin, _random(seeds, step))
         words.append(word)
         places.append(begin)
-        columns.append(column)
-        length = lattice.lengths[begin, column]
-        going = lattice.last[begin] > length
-        begin, first, word, key = (begin + length)[going], first[going], word[going], key[going]
+        pieces.append(piece)
+        length = lattice.lengths[piece]
+        going = np.flatnonzero(lattice.last[begin] > length)
+        begin, word, seeds = begin[going] + length[going], word[going], seeds[going]
+        step += 1
     if not words:
         return (np.zeros(0, np.int64),) * 3
     word = np.concatenate(words)
     order = np.argsort(word, kind="stable")
-    return word[order], np.concatenate(places)[order], np.concatenate(columns)[order]
+    return word[order], np.concatenate(places)[order], np.concatenate(pieces)[order]
 
 
 class _Path:
     """One segmentation of every text of a batch: its pieces, and the best perturbed value left aside at each."""
 
-    def __init__(self, lattice, text_of, keys, word, at, column, barred, bound, turn, texts):
-        self.word, self.at, self.column, self.barred = word, at, column, barred
+    def __init__(self, lattice, text_of, keys, word, at, piece, barred, bound, turn, texts):
+        self.word, self.at, self.piece, self.barred = word, at, piece, barred
         self.text = text_of[word]
         self.firsts = np.searchsorted(self.text, np.arange(texts + 1))
-        share = np.maximum(lattice.share[at, column].astype(float), 1e-300)
+        share = np.maximum(lattice.share[piece].astype(float), 1e-300)
         upto = np.concatenate([[0.0], np.cumsum(np.log(share))])
         self.before = upto[:-1] - upto[self.firsts[:-1]][self.text]
         self.total = upto[self.firsts[1:]] - upto[self.firsts[:-1]]
         rest = 1 - share
         forks = np.flatnonzero(barred > 0)
-        columns = np.arange(lattice.share.shape[1])
-        taken = ((barred[forks, None] >> columns) & 1) | (columns == column[forks, None])
-        rest[forks] = np.where(taken, 0, lattice.share[at[forks]]).sum(axis=1, dtype=float)
-        noise = -np.log(-np.log(_random(keys[self.text], np.full(len(at), turn), np.arange(len(at)) - self.firsts[:-1][self.text], np.full(len(at), 2))))
+        rest[forks] = lattice.free(at[forks], barred[forks] | 1 << piece[forks] - lattice.first[at[forks]]).sum(axis=1)
+        noise = -np.log(-np.log(_random(_seeds(keys, turn, 2)[self.text], np.arange(len(at)) - self.firsts[:-1][self.text])))
         with np.errstate(divide="ignore"):
             aside = self.before + np.log(np.where(rest > 1e-6, rest, 0)) + noise
         self.aside = -np.logaddexp(-bound[self.text], -aside)  # no branch has more than the path itself
@@ -253,12 +287,12 @@ def sample_segmentations(lattice: Lattice, starts: np.ndarray, text_of: np.ndarr
     texts = len(keys)
     has = np.bincount(text_of, minlength=texts) > 0
     position = np.arange(len(starts)) - np.searchsorted(text_of, np.arange(texts))[text_of]
-    word_key = (_random(keys[text_of], position) * (1 << 53)).astype(np.uint64)
+    word_key = _seeds(keys[text_of], position)
     everything = np.arange(len(starts))
     bound = -np.log(-np.log(_random(keys)))
-    word, at, column = _walk(lattice, starts, everything, word_key, 0)
-    paths = [_Path(lattice, text_of, keys, word, at, column, np.zeros(len(at), np.int64), bound, 0, texts)]
-    yield paths[0].text, lattice.ids[at, column], has, paths[0].total
+    word, at, piece = _walk(lattice, starts, everything, word_key, 0)
+    paths = [_Path(lattice, text_of, keys, word, at, piece, np.zeros(len(at), np.int64), bound, 0, texts)]
+    yield paths[0].text, lattice.ids[piece], has, paths[0].total
     for turn in range(1, k + 1):
         best, which, where = np.full(texts, -np.inf), np.zeros(texts, np.int64), np.zeros(texts, np.int64)
         for i, path in enumerate(paths):
@@ -281,16 +315,16 @@ def sample_segmentations(lattice: Lattice, starts: np.ndarray, text_of: np.ndarr
             if not len(mine):
                 continue
             fork = where[mine]
-            barred = path.barred[fork] | (1 << path.column[fork])
-            column = lattice.choose(path.at[fork], _random(keys[mine], np.full(len(mine), turn), np.full(len(mine), 3)), barred)
+            barred = path.barred[fork] | 1 << path.piece[fork] - lattice.first[path.at[fork]]
+            piece = lattice.choose_free(path.at[fork], _random(_seeds(keys[mine], turn, 3)), barred)
             path.aside[fork] = -np.inf
             limit = np.full(texts, -1)
             limit[mine] = fork
             kept = np.flatnonzero(np.arange(len(path.at)) < limit[path.text])
             # What was left aside before the fork stays with the older path.
-            pieces.append((path.word[kept], path.at[kept], path.column[kept], np.full(len(kept), -1)))
-            pieces.append((path.word[fork], path.at[fork], column, barred))
-            length = lattice.lengths[path.at[fork], column]
+            pieces.append((path.word[kept], path.at[kept], path.piece[kept], np.full(len(kept), -1)))
+            pieces.append((path.word[fork], path.at[fork], piece, barred))
+            length = lattice.lengths[piece]
             inside = lattice.last[path.at[fork]] > length
             fork_word = np.full(texts, len(starts))
             fork_word[mine] = path.word[fork]
@@ -302,12 +336,12 @@ def sample_segmentations(lattice: Lattice, starts: np.ndarray, text_of: np.ndarr
         if not pieces:
             yield np.zeros(0, np.int64), np.zeros(0, np.int32), going, np.zeros(texts)
             continue
-        word, at, column, barred = (np.concatenate(x) for x in zip(*pieces, strict=True))
+        word, at, piece, barred = (np.concatenate(x) for x in zip(*pieces, strict=True))
         order = np.argsort(word * (WORD_BYTES + 1) - lattice.last[at], kind="stable")
-        path = _Path(lattice, text_of, keys, word[order], at[order], column[order], barred[order], np.where(going, best, 0.0), turn, texts)
+        path = _Path(lattice, text_of, keys, word[order], at[order], piece[order], barred[order], np.where(going, best, 0.0), turn, texts)
         path.aside[path.barred == -1] = -np.inf
         paths.append(path)
-        yield path.text, lattice.ids[path.at, path.column], going, path.total
+        yield path.text, lattice.ids[path.piece], going, path.total
 
 
 def _words_of(texts: list[str]):
@@ -335,7 +369,7 @@ def _words_of(texts: list[str]):
 class _Words:
     """The lattice of the words seen last; it starts anew when it holds ``most_bytes`` of words."""
 
-    def __init__(self, vocabulary: Vocabulary, temperature: float, most_bytes: int = 250_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, temperature: float, most_bytes: int = 3_000_000) -> None:
         self.vocabulary, self.temperature, self.most_bytes = vocabulary, temperature, most_bytes
         self.forget()
 
@@ -372,14 +406,20 @@ class _Words:
         return starts[number]
 
 
+@lru_cache(maxsize=1)
+def _known_words(model: bytes, temperature: float) -> _Words:
+    """The words that this Python process has seen, in whichever task; they change no result."""
+    return _Words(vocabulary(model), temperature)
+
+
 def _encoder(model, k: int, temperature: float, columns: int):
     def run(batches):
         import pyarrow as pa
 
         from kiln.llm import arrays
 
-        words = _Words(vocabulary(model.value), temperature)
-        for batch in arrays.slices(batches, 1 << 18, "encoded_text"):
+        words = _known_words(model.value, temperature)
+        for batch in arrays.slices(batches, 1 << 19, "encoded_text"):
             texts = [t or "" for t in batch["encoded_text"].to_pylist()]
             data, begins, ends, text_of = _words_of(texts)
             starts = words.find(data, begins, ends)
@@ -405,9 +445,12 @@ def encode_samples(docs: DataFrame, model_path: str, k: int = 2, temperature: fl
     to ``k``; ``pieces``, the ids; ``log_probability`` of the segmentation; and
     ``inclusion``, the probability with which such a draw has it, given the
     largest perturbed value that was not taken.  The row's key is its ``doc_id``
-    and text.  A null or empty text has one segmentation, without pieces; a text
+    and text.  A ``temperature`` above 1 evens out the pieces' probabilities, one
+    below 1 (0.5 at least) sharpens them.  A null or empty text has one segmentation, without pieces; a text
     with fewer than ``k`` has all it has.
     """
+    if temperature < 0.5:
+        raise ValueError("temperature must be 0.5 or more")
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary file; it doesn't grow with the data
     kept = docs.columns if keep is None else keep
