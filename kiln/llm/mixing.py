@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.llm.words import word_count
@@ -20,6 +20,8 @@ from kiln.llm.words import word_count
 HASH_BITS = 60
 #: Each pass splits a bucket into 2 ** LEVEL_BITS.
 LEVEL_BITS = 10
+#: Rows of under 100 bytes, 10 MB at most; with more sources, Spark chooses the join.
+MOST_SENT = 100_000
 
 
 def share_targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float], most: float = 3.0) -> dict[str | None, float]:
@@ -55,6 +57,12 @@ def _key(source: str | None) -> str:
     return "-" if source is None else f"+{source}"
 
 
+def _by_source(spark: SparkSession, rows: list[tuple], kinds: str) -> DataFrame:
+    """A row for each source.  Up to ``MOST_SENT`` of them go to all machines, so that a source with many documents isn't joined in one task."""
+    frame = spark.createDataFrame(rows, kinds)
+    return F.broadcast(frame) if len(rows) <= MOST_SENT else frame
+
+
 def thresholds(sized: DataFrame, budgets: Mapping[str, float]) -> dict[str, tuple[int, float]]:
     """For each ``key`` the hash below which whole documents fit into its budget, and what is left of the budget.
 
@@ -67,7 +75,7 @@ def thresholds(sized: DataFrame, budgets: Mapping[str, float]) -> dict[str, tupl
         if not open_:
             break
         shift = HASH_BITS - level * LEVEL_BITS
-        cells = spark.createDataFrame(open_, "key string, cell long, budget double")
+        cells = _by_source(spark, open_, "key string, cell long, budget double")
         bucket = F.shiftright("hash", shift)
         in_cell = sized.select("key", "size", bucket.alias("bucket"), F.shiftright(bucket, LEVEL_BITS).alias("cell"))
         summed = in_cell.join(cells, ["key", "cell"]).groupBy("key", "budget", "bucket").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
@@ -93,7 +101,7 @@ def thresholds(sized: DataFrame, budgets: Mapping[str, float]) -> dict[str, tupl
 
 def fillers(sized: DataFrame, ends: Mapping[str, tuple[int, float]]) -> dict[str, int]:
     """For each ``key`` the hash of the document past the threshold whose size is nearest to what the budget has left."""
-    rests = sized.sparkSession.createDataFrame([(k, t, r) for k, (t, r) in ends.items()], "key string, threshold long, rest double")
+    rests = _by_source(sized.sparkSession, [(k, t, r) for k, (t, r) in ends.items()], "key string, threshold long, rest double")
     off = F.abs(F.col("size") - F.col("rest"))
     fits = sized.join(rests, "key").where((F.col("hash") >= F.col("threshold")) & (off < F.col("rest")))
     nearest = fits.groupBy("key").agg(F.min(F.struct(off.alias("off"), "hash")).alias("at"))
@@ -131,7 +139,7 @@ def plan_mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None,
     fill = fillers(sized, ends)
     rows = [(k := _key(s), sizes[s], float(targets[s]), whole[s], ends.get(k, (0, 0.0))[0], fill.get(k, -1)) for s in sizes]
     kinds = "key string, source_size long, target double, whole int, threshold long, filler long"
-    sources = docs.sparkSession.createDataFrame(rows, kinds)
+    sources = _by_source(docs.sparkSession, rows, kinds)
     taken = sized.join(sources, "key").select("doc_id", "size", "source_size", "target", taken_copies().alias("copies"))
     return taken.withColumn("taken", F.col("copies") * F.col("size")), sources
 
