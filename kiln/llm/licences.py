@@ -141,9 +141,12 @@ def train_licences(background: list[str], notices: dict[str, list[str]] | None =
 
 def fit_licences(docs: DataFrame, most: int = 2000) -> LicenceModel:
     """Train with the longest paragraphs of at most ``most`` documents, drawn by a hash, as background."""
-    drawn = docs.where("text IS NOT NULL").select("text", F.xxhash64("doc_id").alias("h")).orderBy("h").limit(most)
-    longest = F.array_max(F.transform(F.split("text", "\n"), lambda p: F.struct(F.length(p), F.left(p, F.lit(400)))))
-    return train_licences([r[0] for r in drawn.select(longest["col2"]).collect()], spark=docs.sparkSession)
+    chance = F.xxhash64("doc_id", "text")
+    # About twice as many rows as needed pass the bound, however many there are, so each task sends only a few.
+    bound = min((1 << 63) - 1, (2 * most << 64) // max(1, docs.count()) - (1 << 63))
+    longest = F.array_max(F.transform(F.split("text", "\n"), lambda p: F.struct(F.length(p).alias("length"), F.left(p, F.lit(400)).alias("opening"))))
+    drawn = docs.where(F.col("text").isNotNull() & (chance <= F.lit(bound))).select(longest["opening"].alias("opening"), chance.alias("chance"))
+    return train_licences([r["opening"] for r in drawn.orderBy("chance", "opening").limit(most).collect()], spark=docs.sparkSession)
 
 
 def _finder(model, confirm: float):

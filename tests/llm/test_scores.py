@@ -2,7 +2,7 @@
 
 import random
 
-from kiln.llm.licences import find_licences, train_licences
+from kiln.llm.licences import find_licences, fit_licences, train_licences
 from kiln.llm.quality import score_quality, train_quality
 from kiln.llm.toxicity import score_toxicity, suspects, train_toxicity
 from tests.llm.corpus import frame, prose
@@ -46,3 +46,10 @@ def test_licence_notices(spark):
     rows += [(3, prose(rng, 300), "s", "k", 1), (4, None, "s", "k", 1), (5, "", "s", "k", 1)]
     found = find_licences(frame(spark, rows), model).where("confirmed").collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 1, "mit"), (2, 0, "mit")]
+
+
+def test_licence_background_comes_from_the_corpus(spark):
+    notice = frame(spark, [(1, "ab cd\nReleased under the MIT License.\nef", "s", "k", 1)])
+    for docs in (frame(spark), frame(spark, [])):
+        found = find_licences(notice, fit_licences(docs)).where("confirmed").collect()
+        assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(1, 1, "mit")]
