@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from kiln.llm import fingerprints, licences, long_matches, mixing, near_duplicates, neighbours, phrases, quality, segmentation, toxicity
 from kiln.llm.labels import fold
+from kiln.session import checkpoint_dir
 
 #: From this score on a document counts as toxic, or as good.
 SURE = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    checkpoint_dir(spark)  # the operators cut their lineage there
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
