@@ -3,7 +3,9 @@
 Each vector keeps its nearest vectors found so far.  A neighbour of a neighbour
 is likely to be a neighbour: in each round the vectors that meet at a common
 neighbour are compared with each other, and each keeps the best.  A query then
-walks the finished graph, always on from the best vectors that it has found.
+walks the finished graph, always on from the best vectors that it has found,
+until none of them is left to go on from.  How many it keeps on its way is
+settled on some of the queries, whose nearest vectors are worked out in full.
 
 Equal vectors are one node of the graph, however many there are.  For the graph
 all vectors are brought to one length by an extra coordinate, after which the
@@ -13,12 +15,19 @@ hold null or non-finite components take no part.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Neighbours that a node keeps, and how many of each direction meet in a round.
 DEGREE = 30
 MEETING = 20
+#: The graph is finished when a round changes no more than this share of its edges.
+SETTLED = 0.03
+#: Share of the nearest vectors that the sample's walks have to find, and the sample's size.
+RECALL = 0.95
+SAMPLE = 200
 
 
 def inner_product(a: Column, b: Column) -> Column:
@@ -35,9 +44,9 @@ def usable_vectors(vectors: DataFrame, id_: str = "vec_id", vector: str = "embed
 
 
 def _nearest(found: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` best rows ``a, b, score`` of each ``a``."""
+    """The ``keep`` best rows ``a, b, score`` of each ``a``, and the ``turn`` in which each was found first."""
     best = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    distinct = found.where("a <> b").groupBy("a", "b").agg(F.max("score").alias("score"))
+    distinct = found.where("a <> b").groupBy("a", "b").agg(F.max("score").alias("score"), F.min("turn").alias("turn"))
     return distinct.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep)
 
 
@@ -99,8 +108,8 @@ def _meet(batches):
             yield _pairs(ids[:, None, :], near, ids, 6)
 
 
-def neighbour_graph(nodes: DataFrame, rounds: int = 6, seed: int = 3) -> DataFrame:
-    """``a, b, score, rank``: for each node of ``id, vector`` the ``DEGREE`` nearest found, by angle."""
+def neighbour_graph(nodes: DataFrame, seed: int = 3) -> DataFrame:
+    """``a, b, score, turn, rank``: for each node of ``id, vector`` the ``DEGREE`` nearest found, by angle."""
     longest = nodes.agg(F.max(inner_product(F.col("vector"), F.col("vector")))).first()[0] or 1.0
     square = inner_product(F.col("vector"), F.col("vector"))
     extra = F.sqrt(F.greatest(F.lit(0.0), F.lit(longest) - square))
@@ -115,9 +124,9 @@ def neighbour_graph(nodes: DataFrame, rounds: int = 6, seed: int = 3) -> DataFra
         sorted_ = along.repartitionByRange(blocks, "along", "id").sortWithinPartitions("along", "id").select("id", "direction")
         beside = sorted_.mapInArrow(_block_neighbours, "a long, b long, score float")
         found = beside if found is None else found.union(beside)
-    graph = _nearest(found, DEGREE).checkpoint()
+    graph = _nearest(found.withColumn("turn", F.lit(0)), DEGREE).checkpoint()
 
-    for turn in range(rounds):
+    for turn in count(1):  # edges only get better, so this ends
         # At each node meet its nearest, and some of those that have it among their nearest.
         chance = Window.partitionBy("at").orderBy(F.xxhash64(F.lit(turn), "id"), "id")
         backward = graph.select(F.col("b").alias("at"), F.col("a").alias("id")).withColumn("n", F.row_number().over(chance)).where(F.col("n") <= MEETING)
@@ -125,14 +134,70 @@ def neighbour_graph(nodes: DataFrame, rounds: int = 6, seed: int = 3) -> DataFra
         meeting = forward.union(backward.select("at", "id")).distinct().join(directed, "id")
         met = meeting.groupBy("at").agg(F.collect_list(F.struct("id", "direction")).alias("m"))  # 2 * MEETING at most
         better = met.select(F.col("m.id").alias("ids"), F.col("m.direction").alias("directions")).mapInArrow(_meet, "a long, b long, score float")
-        graph = _nearest(graph.select("a", "b", "score").union(better), DEGREE).checkpoint()
-    return graph
+        graph = _nearest(graph.select("a", "b", "score", "turn").union(better.withColumn("turn", F.lit(turn))), DEGREE).checkpoint()
+        edges, changed = graph.agg(F.count("*"), F.count_if(F.col("turn") == turn)).first()
+        if changed <= SETTLED * edges:
+            return graph
+
+
+def _walk(sought: DataFrame, nodes: DataFrame, edges: DataFrame, entries: list[int], beam: int) -> DataFrame:
+    """``q, b, score``: the ``beam`` best nodes that each query of ``q, query`` reaches."""
+    best = Window.partitionBy("q").orderBy(F.desc("score"), "b")
+    product = inner_product(F.col("query"), F.col("vector")).alias("score")
+    begins = F.array(F.col("q"), *[F.lit(e) for e in entries])
+    begun = sought.select("q", "query", F.explode(F.array_distinct(begins)).alias("b")).join(nodes.select(F.col("id").alias("b"), "vector"), "b")
+    # ``open`` marks what the walk has not gone on from.
+    reached = begun.select("q", "b", product, F.lit(True).alias("open")).checkpoint()
+    while not reached.where("open").isEmpty():
+        onward = reached.where("open").select("q", F.col("b").alias("a")).join(edges, "a").select("q", "b").distinct()
+        new = onward.join(reached.select("q", "b"), ["q", "b"], "left_anti")
+        scored = new.join(nodes.select(F.col("id").alias("b"), "vector"), "b").join(sought, "q").select("q", "b", product, F.lit(True).alias("open"))
+        both = reached.withColumn("open", F.lit(False)).union(scored)
+        reached = both.withColumn("n", F.row_number().over(best)).where(F.col("n") <= beam).drop("n").checkpoint()
+    return reached.select("q", "b", "score")
+
+
+def _nearest_in_full(sample: list, nodes: DataFrame, k: int) -> DataFrame:
+    """``q, b``: the ``k`` nearest other nodes of each of a few queries, compared with all."""
+    import numpy as np
+
+    ids, queries = np.array([r["q"] for r in sample], np.int64), np.array([r["query"] for r in sample], float)
 
+    def run(batches):
+        import pyarrow as pa
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, beam: int = 260, steps: int = 4) -> DataFrame:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            own = np.asarray(batch["id"])
+            near = queries @ np.asarray(batch["vector"].flatten(), float).reshape(batch.num_rows, -1).T
+            near[ids[:, None] == own] = -np.inf
+            top = np.argsort(-near, axis=1, kind="stable")[:, :k]
+            score = np.take_along_axis(near, top, 1)
+            real = np.isfinite(score)
+            q = np.broadcast_to(ids[:, None], top.shape)
+            yield pa.RecordBatch.from_arrays([pa.array(q[real]), pa.array(own[top][real]), pa.array(score[real])], ["q", "b", "score"])
+
+    best = Window.partitionBy("q").orderBy(F.desc("score"), "b")
+    compared = nodes.select("id", "vector").mapInArrow(run, "q long, b long, score double")
+    return compared.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k).select("q", "b")
+
+
+def sufficient_beam(sought: DataFrame, nodes: DataFrame, edges: DataFrame, entries: list[int], k: int, beam: int) -> int:
+    """``beam``, doubled until walks of a sample of the queries find a share of ``RECALL`` of their ``k`` nearest nodes."""
+    sample = sought.orderBy(F.xxhash64("q"), "q").limit(SAMPLE).checkpoint()
+    nearest = _nearest_in_full(sample.collect(), nodes, k).checkpoint()
+    wanted, everything = nearest.count(), nodes.count()
+    while beam < everything and _walk(sample, nodes, edges, entries, beam).join(nearest, ["q", "b"]).count() < RECALL * wanted:
+        beam *= 2
+    return beam
+
+
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, beam: int = 260) -> DataFrame:
     """``query_id, rank, vec_id, score``: for the vectors where ``queries`` holds, the ``k`` other vectors with the largest inner product found.
 
-    ``vectors`` has ``vec_id`` and ``embedding``.  Ties go to the smaller id.  If
+    ``vectors`` has ``vec_id`` and ``embedding``.  A walk keeps ``beam`` vectors,
+    or more if a sample of the queries needs it.  Ties go to the smaller id.  If
     there are no more than ``k`` others, all are found as far as the graph
     connects them.
     """
@@ -148,20 +213,11 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, beam: i
     edges = graph.select("a", "b")
     wanted = asked.select(F.col("node").alias("q")).distinct()
     sought = wanted.join(nodes.select(F.col("id").alias("q"), F.col("vector").alias("query")), "q")
-    best = Window.partitionBy("q").orderBy(F.desc("score"), "b")
-    # The walk starts at the query's own node and at the longest vectors, which have large products with many;
-    # ``open`` marks what it has not gone on from.
+    sought = sought.checkpoint()
+    # Walks start at the query's own node and at the longest vectors, which have large products with many.
     longest = nodes.orderBy(F.desc(inner_product(F.col("vector"), F.col("vector"))), "id").limit(DEGREE).collect()
-    entries = F.array(F.col("q"), *[F.lit(r["id"]) for r in longest])
-    begun = sought.select("q", "query", F.explode(F.array_distinct(entries)).alias("b")).join(nodes.select(F.col("id").alias("b"), "vector"), "b")
-    reached = begun.select("q", "b", inner_product(F.col("query"), F.col("vector")).alias("score"), F.lit(True).alias("open"))
-    for _ in range(steps):
-        onward = reached.where("open").select("q", F.col("b").alias("a")).join(edges, "a").select("q", "b").distinct()
-        new = onward.join(reached.select("q", "b"), ["q", "b"], "left_anti")
-        scored = new.join(nodes.select(F.col("id").alias("b"), "vector"), "b").join(sought, "q")
-        scored = scored.select("q", "b", inner_product(F.col("query"), F.col("vector")).alias("score"), F.lit(True).alias("open"))
-        both = reached.withColumn("open", F.lit(False)).union(scored)
-        reached = both.withColumn("n", F.row_number().over(best)).where(F.col("n") <= beam).drop("n").checkpoint()
+    entries = [r["id"] for r in longest]
+    reached = _walk(sought, nodes, edges, entries, sufficient_beam(sought, nodes, edges, entries, k, max(beam, k + 1)))
 
     candidates = asked.join(reached.select(F.col("q").alias("node"), F.col("b"), "score"), "node").select("query_id", F.col("b").alias("node"), "score")
     results = candidates.join(first_equals, "node").where("id <> query_id")

@@ -116,3 +116,13 @@ def test_nearest_neighbours_find_nine_in_ten(spark):
         if q in (100, 120):
             assert {*range(100, 130)} & {*want} == {*range(100, 130)} & {*found[q]}
     assert set(found) == set(range(0, 1500, 20)) and hits / (75 * 10) >= 0.9
+
+
+def test_walks_keep_as_many_vectors_as_they_need(spark):
+    x = np.random.default_rng(2).normal(size=(2500, 24)).astype(np.float32)
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<float>")
+    got = nearest_neighbours(vectors, F.col("vec_id") % 25 == 0, k=10, beam=12).collect()
+    near = x[::25].astype(float) @ x.T.astype(float)
+    near[np.arange(100), np.arange(0, 2500, 25)] = -np.inf
+    want = {(25 * i, b) for i, row in enumerate(np.argsort(-near)[:, :10].tolist()) for b in row}
+    assert len(want & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(want)
