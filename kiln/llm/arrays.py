@@ -32,8 +32,8 @@ def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20, text: s
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of all texts after each other, and where each begins, with the end added.  Null texts are empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """UTF-8 bytes of all texts (or binaries) after each other, and where each begins, with the end added.  Null texts are empty."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     whole = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)

@@ -1,11 +1,14 @@
 """Both removers of repeated text against brute force."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from kiln.llm.long_matches import RunLengthIndex, remove_long_matches
 from kiln.llm.phrases import remove_repeated_phrases
-from tests.llm.corpus import WORD, documents, frame
+from kiln.llm.repeats import named_rows, repeated_pieces
+from tests.llm.corpus import WORD, documents, frame, prose
 
 
 def test_matching_lengths_of_the_index():
@@ -49,3 +52,29 @@ def test_repeated_phrases_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert remove_long_matches(frame(spark, [])).count() == remove_repeated_phrases(frame(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("by_words", [True, False])
+def test_pieces_around_a_common_line_are_split(spark, by_words):
+    rng = random.Random(3)
+    window, gram, most = (12, 4, 2000) if by_words else (60, 20, 2000)
+    line, passage = prose(rng, 8), prose(rng, 40)
+    texts = [f"{prose(rng, 20)} {line if i % 4 else passage} {prose(rng, 20)}" for i in range(200)]
+    docs = named_rows(frame(spark, [(i, t, "s", "k", 1) for i, t in enumerate(texts)]))
+    pieces = repeated_pieces(docs, window, gram, by_words, most).collect()
+    sizes = defaultdict(dict)
+    for p in pieces:
+        sizes[p.key][bytes(p.piece)] = len(p.piece)
+    assert max(sum(s.values()) for s in sizes.values() if len(s) > 1) <= most
+    # Every window that occurs twice is still in pieces of one key, and in one piece at each place.
+    units = [WORD.findall(t) if by_words else t.encode() for t in texts]
+    places, keys = Counter(), defaultdict(set)
+    for p in pieces:
+        n = len(bytes(p.piece).split()) if by_words else len(p.piece)
+        for j in range(p.start, p.start + n - window + 1):
+            places[p.doc_id, j] += 1
+            keys[tuple(units[p.doc_id][j : j + window])].add(p.key)
+    seen = Counter(tuple(u[j : j + window]) for u in units for j in range(len(u) - window + 1))
+    twice = {(i, j) for i, u in enumerate(units) for j in range(len(u) - window + 1) if seen[tuple(u[j : j + window])] > 1}
+    assert twice and twice <= set(places) and set(places.values()) == {1}
+    assert all(len(keys[w]) == 1 for w, n in seen.items() if n > 1)
