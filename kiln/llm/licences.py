@@ -7,7 +7,9 @@ varied by dropped words and words of the corpus around them, and on paragraphs
 of the corpus, which are the class "unknown".  That class's offset is then set
 so that at most a given share of other corpus paragraphs would pass for a
 licence.  A prediction is confirmed if the passage has most word pairs of a
-notice of that family.
+notice of that family.  A paragraph can have notices of several families; each
+word pair counts for one notice only, so that a notice doesn't also confirm
+another family that words its notices alike.
 """
 
 from __future__ import annotations
@@ -93,10 +95,9 @@ class LicenceModel:
     offsets: np.ndarray
     notices: tuple[tuple[str, frozenset[int]], ...]
 
-    def likeness(self, family: str, pairs: np.ndarray) -> float:
-        """Largest share of a notice's word pairs that are among ``pairs``."""
-        have = set(pairs.tolist())
-        return max((len(p & have) / len(p) for f, p in self.notices if f == family), default=0.0)
+    def likeness(self, family: str, pairs: set[int]) -> tuple[float, frozenset[int]]:
+        """Largest share of a notice's word pairs that are among ``pairs``, and that notice's pairs."""
+        return max(((len(p & pairs) / len(p), p) for f, p in self.notices if f == family), key=lambda found: found[0], default=(0.0, frozenset()))
 
 
 def train_licences(background: list[str], notices: dict[str, list[str]] | None = None, passing: float = 0.001, copies: int = 20, seed: int = 11, spark=None) -> LicenceModel:
@@ -170,23 +171,33 @@ def _finder(model, confirm: float):
             at = firsts[owner] + STEP * (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
             upto = np.minimum(at + PASSAGE, firsts[owner + 1])
             scores = sums[upto] - sums[at] + known.offsets
-            family = 1 + scores[:, 1:].argmax(axis=1) if len(scores) else np.zeros(0, np.int64)
-            lead = scores[np.arange(len(scores)), family] - scores[:, 0]
-            best: dict[int, int] = {}
-            for i in np.flatnonzero(lead > 0).tolist():
-                p = int(owner[i])
-                if p not in best or lead[i] > lead[best[p]]:
-                    best[p] = i
+            lead = scores[:, 1:] - scores[:, :1]
+            passage_of, family_of = np.nonzero(lead > 0)
+            # Each paragraph's predictions, the surest first.
+            order = np.lexsort((-lead[passage_of, family_of], owner[passage_of]))
+            chosen: dict[tuple[int, int], tuple[int, float]] = {}  # passage and likeness by paragraph and family
+            doubtful: dict[int, tuple[int, int, float]] = {}
+            used: set[int] = set()  # places of word pairs that belong to a confirmed notice
+            for i, f in zip(passage_of[order].tolist(), (family_of[order] + 1).tolist(), strict=True):
+                p, places = int(owner[i]), range(int(at[i]), int(upto[i]) - 1)
+                here = dict(zip(places, pairs[places.start : places.stop].tolist(), strict=True))
+                like, notice = known.likeness(known.classes[f], {h for j, h in here.items() if j not in used})
+                if like >= confirm:
+                    used.update(j for j, h in here.items() if h in notice)
+                    chosen.setdefault((p, f), (i, like))
+                else:
+                    doubtful.setdefault(p, (i, f, like))
+            confirmed = {p for p, _ in chosen}
+            chosen.update({(p, f): (i, like) for p, (i, f, like) in doubtful.items() if p not in confirmed})
             rows = []
-            for p, i in best.items():
+            for (p, f), (i, like) in chosen.items():
                 a, b = int(at[i]), int(upto[i])
-                name = known.classes[family[i]]
-                like = known.likeness(name, pairs[a : b - 1])
+                name = known.classes[f]
                 weights = np.exp(scores[i] - scores[i].max())
                 doc = int(np.searchsorted(starts, paragraphs[p], "right") - 1)
                 number = int(p - np.searchsorted(paragraphs, starts[doc]))
                 passage = data[begins[a] : ends[b - 1]].tobytes().decode("utf-8", "replace")
-                rows.append((doc, number, name, float(weights[family[i]] / weights.sum()), like, like >= confirm, passage))
+                rows.append((doc, number, name, float(weights[f] / weights.sum()), like, like >= confirm, passage))
             columns = list(zip(*rows, strict=True)) or [()] * 7
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.bool_(), pa.string())
             made = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
@@ -197,9 +208,9 @@ def _finder(model, confirm: float):
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, confirm: float = 0.6) -> DataFrame:
-    """``doc_id, paragraph, family, probability, likeness, confirmed, passage``: one row for each paragraph with a licence notice.
+    """``doc_id, paragraph, family, probability, likeness, confirmed, passage``: one row for each paragraph and family of licence notices in it.
 
-    All paragraphs of all texts are read.  ``paragraph`` counts from 0;
+    A paragraph without a confirmed notice has one row for its surest passage, if any passes for a licence.  All paragraphs of all texts are read.  ``paragraph`` counts from 0;
     ``confirmed`` says that the passage has a share of ``confirm`` or more of a
     notice's word pairs.  Null and empty texts have no notices.
     """

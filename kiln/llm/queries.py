@@ -82,6 +82,6 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
-    """Every paragraph with a confirmed licence notice."""
+    """Every paragraph with confirmed licence notices, once for each licence family."""
     docs = _table(spark, folder, "documents")
     return licences.find_licences(docs, licences.fit_licences(docs)).where("confirmed").drop("confirmed")

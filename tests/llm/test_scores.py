@@ -48,6 +48,17 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(1, 1, "mit"), (2, 0, "mit")]
 
 
+def test_every_licence_of_a_paragraph_is_found(spark):
+    rng = random.Random(7)
+    model = train_licences([prose(rng, 30) for _ in range(200)], spark=spark)
+    mit, share_alike = "Released under the MIT License.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+    lesser = "you can redistribute it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"
+    rows = [(1, f"{prose(rng, 90)} {mit} {prose(rng, 90)} {share_alike} {prose(rng, 50)} {share_alike}", "s", "k", 1), (2, f"{mit} {share_alike}", "s", "k", 1)]
+    rows += [(3, f"Released under the License, licensed under the License. {prose(rng, 60)} {mit}", "s", "k", 1), (4, lesser, "s", "k", 1)]
+    found = find_licences(frame(spark, rows), model).where("confirmed").collect()
+    assert sorted((r.doc_id, r.family) for r in found) == [(1, "cc-by-sa"), (1, "mit"), (2, "cc-by-sa"), (2, "mit"), (3, "mit"), (4, "lgpl")]
+
+
 def test_licence_background_comes_from_the_corpus(spark):
     notice = frame(spark, [(1, "ab cd\nReleased under the MIT License.\nef", "s", "k", 1)])
     for docs in (frame(spark), frame(spark, [])):
