@@ -35,19 +35,34 @@ GAPS = [(a, b) for a in range(1, SPAN - 1) for b in range(1, SPAN - a)]
 #: Triples are counted in this many cells, by hash.
 CELLS = 1 << 16
 
+#: A longer word is read in pieces of so many letters, which overlap by half.
+PIECE = 64
+#: For scores it is also read in pieces as long as words are, from each letter on; an insult is lost in much longer ones.
+WORD_SIZES = (4, 6, 9, 13)
+
 _SPACED = re.compile(r"(?<!\w)\w(?:[\W_]{1,2}\w(?!\w)){2,}")
 _NOT_LETTERS = re.compile(r"[\W_]+")
 
 
-def suspects(text: str | None) -> set[str]:
-    """The distinct words of a text in lower case, with words spelled out letter by letter put together."""
+def _pieces(word: str, closely: bool) -> list[str]:
+    """The word, or if it is long its parts between punctuation and all its letters, in overlapping pieces."""
+    if len(word) <= PIECE:
+        return [word]
+    runs = {_NOT_LETTERS.sub("", word), *_NOT_LETTERS.split(word)} - {""}
+    sizes = [(PIECE, PIECE // 2), *((size, 1) for size in WORD_SIZES if closely)]
+    return [run[i : i + size] for run in runs for size, step in sizes if size == PIECE or len(run) > PIECE for i in range(0, max(1, len(run) - size + step), step)]
+
+
+def suspects(text: str | None, closely: bool = False) -> set[str]:
+    """The distinct words of a text in lower case, long ones in pieces (more of them if ``closely``), with words spelled out letter by letter put together."""
     lowered = (text or "").lower()
-    return {*lowered.split(), *(_NOT_LETTERS.sub("", m) for m in _SPACED.findall(lowered))}
+    words = {*lowered.split(), *(_NOT_LETTERS.sub("", m) for m in _SPACED.findall(lowered))}
+    return {piece for word in words for piece in _pieces(word, closely)}
 
 
 def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cells of all triples of the words, their weights (each word's squares add up to 1) and the words' numbers."""
-    marked = [f"^{_NOT_LETTERS.sub('', w)[:64]}$" for w in words]
+    marked = [f"^{_NOT_LETTERS.sub('', w)}$" for w in words]
     letters = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     lengths = np.fromiter(map(len, marked), np.int64, len(marked))
     owner = np.repeat(np.arange(len(words)), lengths)
@@ -77,8 +92,12 @@ class ToxicityModel:
         """Signed distance of each word from the border; positive on the side of insults."""
         if not words:
             return np.zeros(0)
-        cells, weight, who = triples(words)
-        return np.bincount(who, self.weights[cells] * weight, len(words)) + self.bias
+        found = []
+        for i in range(0, len(words), 100_000):  # bounds the memory
+            part = words[i : i + 100_000]
+            cells, weight, who = triples(part)
+            found.append(np.bincount(who, self.weights[cells] * weight, len(part)) + self.bias)
+        return np.concatenate(found)
 
     def probability(self, margin: float) -> float:
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, self.slope * margin + self.offset))))
@@ -208,7 +227,7 @@ def _scorer(model: ToxicityModel, text_at: int, most_known: int = 300_000):
 
         known: dict[str, float] = {}
         for batch in slices(batches, text="scored_text"):
-            bags = [suspects(t) for t in batch["scored_text"].to_pylist()]
+            bags = [suspects(t, closely=True) for t in batch["scored_text"].to_pylist()]
             if len(known) > most_known:
                 known.clear()
             new = list(set().union(*bags).difference(known))

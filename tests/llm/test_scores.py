@@ -24,6 +24,17 @@ def test_words_spelled_letter_by_letter():
     assert "moron" in suspects("you M O R O N there")
 
 
+def test_long_words_are_scored_to_their_end():
+    rng = random.Random(5)
+    make = lambda bad: " ".join([prose(rng, 40), *["stupid", "moron"][: 2 * bad], prose(rng, 20)])
+    labels = [i % 3 == 0 for i in range(240)]
+    model = train_toxicity([make(b) for b in labels], labels)
+    worst = lambda text: model.probability(max(model.margins(sorted(suspects(text, closely=True)))))
+    for between in ("-", "_", "/", ""):
+        clean = between.join(prose(rng, 60).split())
+        assert worst(clean) < 0.7 <= worst(between.join([clean, "stupid", clean]))
+
+
 def test_toxicity_without_both_labels():
     assert train_toxicity([], []).probability(0) < 0.5 < train_toxicity(["a"], [True]).probability(0)
 
