@@ -13,7 +13,8 @@ A paragraph's vector has two parts:
   words, cut where a word ends in one of ``PHRASE_ENDS`` so that an edit moves
   only the cuts beside it).  Each phrase adds one random bit to each counter,
   so the angle between two documents' counters estimates how many phrases they
-  share.  Five 12-bit counters lie in one long.
+  share.  Two 31-bit counters lie in one long; no text has so many phrases
+  that they overflow.
 
 Null and empty texts are one empty paragraph.  Everything here is built from
 Spark SQL expressions.
@@ -29,10 +30,10 @@ EXACT_LANES = 8
 PHRASE_ENDS = r"[degy\p{P}]"
 
 _LOW_62 = (1 << 62) - 1
-_LOW_60 = (1 << 60) - 1
-_LOW_12 = (1 << 12) - 1
-#: Where the five counters of a long begin.
-_COUNTERS = range(0, 60, 12)
+_LOW_31 = (1 << 31) - 1
+#: Where the two counters of a long begin, and how many longs there are.
+_COUNTERS = (0, 31)
+_PACKED = 30
 _UNITS = sum(1 << s for s in _COUNTERS)
 
 
@@ -53,10 +54,10 @@ def paragraph_sums(text: Column) -> Column:
 
     def counters(hashes: Column) -> Column:
         def summed(shift: int) -> Column:
-            step = lambda total, h: (total + F.shiftright(h, shift).bitwiseAND(F.lit(_UNITS))).bitwiseAND(F.lit(_LOW_60))
+            step = lambda total, h: (total + F.shiftright(h, shift).bitwiseAND(F.lit(_UNITS))).bitwiseAND(F.lit(_LOW_62))
             return F.aggregate(hashes, zero, step)
 
-        return F.concat(F.array(F.size(hashes).cast("long")), F.array(*[summed(shift) for shift in range(12)]))
+        return F.concat(F.array(F.size(hashes).cast("long")), F.array(*[summed(shift) for shift in range(_PACKED)]))
 
     lanes = F.transform(F.array(*[F.lit(i) for i in range(EXACT_LANES)]), exact)
     # A lambda binds the phrases' hashes, which are then computed once for all counters.
@@ -69,13 +70,12 @@ def fingerprint_text(sums: Column) -> Column:
 
 
 def directions(sums: Column) -> Column:
-    """The counters' distances from their mean as an array of doubles."""
+    """Twice the counters' distances from their mean as an array of doubles."""
     n = F.element_at(sums, EXACT_LANES + 1)
-    packed = F.slice(sums, EXACT_LANES + 2, 12)
+    packed = F.slice(sums, EXACT_LANES + 2, _PACKED)
 
     def apart(x: Column) -> Column:
-        # Twice the distance, as a signed number of 12 bits.
-        twice = [(2 * F.shiftright(x, s).bitwiseAND(F.lit(_LOW_12)) - n + 2048).bitwiseAND(F.lit(_LOW_12)) - 2048 for s in _COUNTERS]
+        twice = [2 * F.shiftright(x, s).bitwiseAND(F.lit(_LOW_31)) - n for s in _COUNTERS]
         return F.array(*[t.cast("double") for t in twice])
 
     return F.flatten(F.transform(packed, apart))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from kiln.llm import segmentation
-from kiln.llm.fingerprints import compare_with_edits, fingerprint_documents
+from kiln.llm.fingerprints import compare_with_edits, directions, fingerprint_documents, likeness, paragraph_sums
 from kiln.llm.mixing import mix_documents, plan_mix, share_targets
 from kiln.llm.neighbours import nearest_neighbours
 from pyspark.sql import functions as F
@@ -83,6 +83,13 @@ def test_fingerprints_ignore_the_order_of_paragraphs(spark):
     assert found[1] == found[2] != found[3] and found[4] == found[5]
 
 
+def test_likeness_of_texts_with_a_very_frequent_phrase(spark):
+    often = lambda n: "\n".join(["the same line"] * n + ["another line"])
+    docs = spark.createDataFrame([(often(5000), often(3000))], "a string, b string")
+    ways = docs.select(*[directions(paragraph_sums(F.col(c))).alias(c) for c in "ab"])
+    assert ways.select(likeness(F.col("a"), F.col("b"))).first()[0] > 0.99
+
+
 def test_edited_texts(spark):
     rows = [(i, t) for i, t, *_ in documents()[:-2]]
     order = sorted(rows, reverse=True)
