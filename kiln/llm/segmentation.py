@@ -460,6 +460,11 @@ def encode_samples(docs: DataFrame, model_path: str, k: int = 2, temperature: fl
     return rows.mapInArrow(_encoder(model, k, temperature, len(kept)), schema)
 
 
+def with_spelled_hash(encoded: DataFrame, model_path: str) -> DataFrame:
+    """``encoded`` with ``decoded_sha256``, the hash of the text that its ``pieces`` spell, to hold against the original's."""
+    return decode_samples(encoded, model_path).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
 def decode_samples(encoded: DataFrame, model_path: str) -> DataFrame:
     """``encoded`` with the ``decoded`` text of its column ``pieces``."""
     with open(model_path, "rb") as file:

@@ -13,6 +13,7 @@ from kiln.llm import segmentation
 from kiln.llm.fingerprints import compare_with_edits, directions, fingerprint_documents, likeness, paragraph_sums
 from kiln.llm.mixing import mix_documents, plan_mix, share_targets
 from kiln.llm.neighbours import nearest_neighbours
+from kiln.llm.queries import sampled_segmentations
 from pyspark.sql import functions as F
 from tests.llm.corpus import WORD, documents, frame
 
@@ -38,6 +39,13 @@ def test_segmentations_decode_to_the_text(spark, vocabulary_file):
     assert Counter((r.doc_id, r.sample, *r.pieces) for r in again) == Counter((r.doc_id, r.sample, *r.pieces) for r in rows)
 
 
+def test_stored_segmentations_name_the_text_they_decode_to(spark, vocabulary_file, workdir):
+    frame(spark).write.parquet(f"{workdir}/documents.parquet")
+    texts = Counter(hashlib.sha256((t or "").encode()).hexdigest() for _, t, *_ in documents())
+    got = sampled_segmentations(spark, workdir, vocabulary_file).where("sample = 1").collect()
+    assert Counter(r.decoded_sha256 for r in got) == texts
+
+
 def test_second_sample_is_drawn_without_replacement(vocabulary_file):
     n = 4000
     with open(vocabulary_file, "rb") as file:
