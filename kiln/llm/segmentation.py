@@ -155,6 +155,12 @@ class Lattice:
         ids[longer], scores[longer] = vocabulary.ids[found], vocabulary.scores[found]
         there = np.ones(len(place), bool)
         there[longer] = found >= 0
+        # A character that has a piece isn't spelled in bytes; above all a space must not be, as it would read as a sign of the text.
+        opening = data[place[longer]]
+        character = 2 + (opening >= 0xE0).astype(np.uint8) + (opening >= 0xF0)
+        has_piece = np.zeros(n, bool)
+        has_piece[place[longer[(found >= 0) & (opening >= 0xC0) & (lengths[longer] == character)]]] = True
+        there[(lengths == 1) & has_piece[place]] = False
         place, self.ids, self.lengths, scores = place[there], ids[there], lengths[there], scores[there]
         scores[scores > BYTE_SCORE] /= temperature
         self.last = left.astype(np.uint8)
@@ -268,11 +274,12 @@ class _Path:
         self.before = upto[:-1] - upto[self.firsts[:-1]][self.text]
         self.total = upto[self.firsts[1:]] - upto[self.firsts[:-1]]
         rest = 1 - share
-        forks = np.flatnonzero(barred > 0)
+        # What is left beside a very likely piece is lost in the difference, so the others are added up.
+        forks = np.flatnonzero((barred > 0) | (rest < 1e-3) & (lattice.first[at + 1] - lattice.first[at] > 1))
         rest[forks] = lattice.free(at[forks], barred[forks] | 1 << piece[forks] - lattice.first[at[forks]]).sum(axis=1)
         noise = -np.log(-np.log(_random(_seeds(keys, turn, 2)[self.text], np.arange(len(at)) - self.firsts[:-1][self.text])))
         with np.errstate(divide="ignore"):
-            aside = self.before + np.log(np.where(rest > 1e-6, rest, 0)) + noise
+            aside = self.before + np.log(rest) + noise
         self.aside = -np.logaddexp(-bound[self.text], -aside)  # no branch has more than the path itself
 
 

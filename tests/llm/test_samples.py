@@ -46,6 +46,12 @@ def test_stored_segmentations_name_the_text_they_decode_to(spark, vocabulary_fil
     assert Counter(r.decoded_sha256 for r in got) == texts
 
 
+def test_unlikely_segmentations_count_too(spark, vocabulary_file):
+    rows = [(1, "a", "s", "k", 1), (2, "I", "s", "k", 1)]
+    encoded = segmentation.encode_samples(frame(spark, rows), vocabulary_file, k=2).collect()
+    assert len({(r.doc_id, *r.pieces) for r in encoded}) == len(encoded) == 4
+
+
 def test_second_sample_is_drawn_without_replacement(vocabulary_file):
     n = 4000
     with open(vocabulary_file, "rb") as file:
