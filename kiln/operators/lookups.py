@@ -3,7 +3,9 @@
 Spark's adaptive execution turns a shuffle join into a broadcast join when
 the lookup side turns out small at run time, and splits skewed partitions
 (a hot product number, a heavy customer) of sort-merge joins.  The only
-static broadcast is for lookups whose size is checked first.
+static broadcast is for lookups whose size is checked first.  Joins whose keys
+may be so frequent that one task can't take all rows of a key go through
+:func:`spread_join`.
 """
 
 from __future__ import annotations
@@ -36,3 +38,33 @@ def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     for k in keys:
         cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
     return df.where(cond)
+
+
+def frequent_keys(rows: DataFrame, key: str, parts: int) -> list:
+    """Values of ``key`` that more than one row in ``parts`` has (at most 1,000, found by a sketch in one pass)."""
+    most = min(parts, 1000)
+    counts, total = rows.agg(F.expr(f"approx_top_k({key}, {most}, {10 * most + 100})"), F.count(F.lit(1))).first()
+    return [c["item"] for c in counts if c["item"] is not None and c["count"] * parts > total]
+
+
+def spread_join(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str, condition: Column | None = None) -> DataFrame:
+    """Left outer join of ``rows`` with ``lookup`` on ``key = lookup_key``, and ``condition`` if given.
+
+    A shuffle join sends all rows of a key to one task.  Here keys with more rows
+    than an average task are found first; their rows are dealt over as many
+    pieces as the session has shuffle partitions, and their lookup rows are
+    repeated for each piece.  Rows without a key match nothing and are dealt out
+    as well.  The result is that of the plain join.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = frequent_keys(rows, key, parts)
+    any_piece = F.pmod(F.xxhash64(*[c for c in rows.columns if c != key]), F.lit(parts)).cast("int")
+    piece = F.when(F.col(key).isNull() | F.col(key).isin(frequent), any_piece).otherwise(F.lit(0))
+    pieces = F.when(F.col(lookup_key).isin(frequent), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
+    matches = (F.col(key) == F.col(lookup_key)) & (F.col("_piece") == F.col("_lookup_piece"))
+    joined = rows.withColumn("_piece", piece).join(
+        lookup.where(F.col(lookup_key).isNotNull()).withColumn("_lookup_piece", F.explode(pieces)),
+        matches if condition is None else matches & condition,
+        "left",
+    )
+    return joined.drop("_piece", "_lookup_piece")
