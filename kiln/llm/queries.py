@@ -1,7 +1,8 @@
 """The operators applied to a folder of Parquet tables, each as a function of (session, folder).
 
 ``documents`` has ``doc_id, text, lang, source``; ``labels`` has ``doc_id,
-quality, toxic``; ``embeddings`` has ``vec_id, embedding``.
+quality, toxic``; ``embeddings`` has ``vec_id, embedding``; ``benchmark`` has
+``item_id, text``.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import fingerprints, licences, long_matches, mixing, near_duplicates, neighbours, phrases, quality, segmentation, toxicity
+from kiln.llm import fingerprints, licences, long_matches, merge_tokens, mixing, near_duplicates, neighbours, phrases, quality, ranked_search, segmentation, toxicity
 from kiln.llm.labels import fold
 from kiln.session import checkpoint_dir
 
@@ -85,3 +86,16 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph with confirmed licence notices, once for each licence family."""
     docs = _table(spark, folder, "documents")
     return licences.find_licences(docs, licences.fit_licences(docs)).where("confirmed").drop("confirmed")
+
+
+def merged_tokens(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """The byte-pair tokens of each document and the text they decode to, as hashes; the vocabulary is by default the one in ``TOKENIZER_DIR``."""
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = merge_tokens.encode_texts(_table(spark, folder, "documents"), path, keep=["doc_id"], decoded=True)
+    spaced = F.translate(F.to_json("ids"), ",[]", " ")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(spaced, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by their words."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=50)
