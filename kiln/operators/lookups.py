@@ -40,24 +40,30 @@ def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def frequent_keys(rows: DataFrame, key: str, parts: int) -> list:
-    """Values of ``key`` that more than one row in ``parts`` has (at most 1,000, found by a sketch in one pass)."""
+def frequent_keys(rows: DataFrame, keys: list[str]) -> dict[str, list]:
+    """For each column of ``keys`` the values with more rows than an average shuffle partition has.
+
+    Found by sketches in one pass over those columns; at most 1,000 of each.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most = min(parts, 1000)
-    counts, total = rows.agg(F.expr(f"approx_top_k({key}, {most}, {10 * most + 100})"), F.count(F.lit(1))).first()
-    return [c["item"] for c in counts if c["item"] is not None and c["count"] * parts > total]
+    *counts, total = rows.agg(*[F.expr(f"approx_top_k({k}, {most}, {10 * most + 100})") for k in keys], F.count(F.lit(1))).first()
+    return {k: [c["item"] for c in found if c["item"] is not None and c["count"] * parts > total] for k, found in zip(keys, counts, strict=True)}
 
 
-def spread_join(rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str, condition: Column | None = None) -> DataFrame:
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, key: str, lookup_key: str, condition: Column | None = None, frequent: dict[str, list] | None = None
+) -> DataFrame:
     """Left outer join of ``rows`` with ``lookup`` on ``key = lookup_key``, and ``condition`` if given.
 
-    A shuffle join sends all rows of a key to one task.  Here keys with more rows
-    than an average task are found first; their rows are dealt over as many
-    pieces as the session has shuffle partitions, and their lookup rows are
-    repeated for each piece.  Rows without a key match nothing and are dealt out
-    as well.  The result is that of the plain join.
+    A shuffle join sends all rows of a key to one task.  Here the rows of
+    ``frequent`` keys (see :func:`frequent_keys`; looked for if not given) are
+    dealt over as many pieces as the session has shuffle partitions, and their
+    lookup rows are repeated for each piece.  Rows without a key match nothing and
+    are dealt out as well.  The result is that of the plain join.
     """
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = frequent_keys(rows, key, parts)
+    frequent = (frequent or frequent_keys(rows, [key]))[key]
     any_piece = F.pmod(F.xxhash64(*[c for c in rows.columns if c != key]), F.lit(parts)).cast("int")
     piece = F.when(F.col(key).isNull() | F.col(key).isin(frequent), any_piece).otherwise(F.lit(0))
     pieces = F.when(F.col(lookup_key).isin(frequent), F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))

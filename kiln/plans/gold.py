@@ -1,8 +1,9 @@
 """Gold layer: customer and product dimensions and the sales facts.
 
 Joins are left outer equi-joins on one key.  The category lookup is small
-and broadcast after a size check; the other joins are left to adaptive
-execution, which broadcasts a small side and splits skewed partitions.
+and broadcast after a size check.  Sales lines are joined so that the rows of a
+customer or product with very many lines are dealt over many tasks; the other
+joins are left to adaptive execution.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from kiln.functions.cleanse import format_date_or_default, prefer_source
 from kiln.functions.codes import NOT_AVAILABLE
 from kiln.operators.keys import surrogate_key
-from kiln.operators.lookups import checked_broadcast, project_rename
+from kiln.operators.lookups import checked_broadcast, frequent_keys, project_rename, spread_join
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_id",
@@ -39,6 +40,7 @@ DIM_PRODUCT_COLUMNS = [
     "start_dt",
     "end_dt",
 ]
+SALES_KEYS = ["sls_cust_id", "sls_prd_key"]
 FACT_COLUMNS = [
     "order_number",
     "product_key",
@@ -68,10 +70,10 @@ def join_category(prd: DataFrame, cat: DataFrame) -> DataFrame:
     return prd.alias("p").join(lookup, F.col("p.cat_id") == F.col("c.id"), "left")
 
 
-def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Customer dimension: CRM record plus ERP gender, birth date and country, keyed 1..N."""
+def dim_customer_rows(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
+    """Customer dimension before numbering: CRM record plus ERP gender, birth date and country."""
     joined = join_location(join_demographics(cust, demo), loc)
-    rows = joined.select(
+    return joined.select(
         F.col("c.cst_id").alias("customer_id"),
         F.col("c.cst_key").alias("customer_number"),
         F.col("c.cst_firstname").alias("firstname"),
@@ -82,13 +84,17 @@ def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame, buckets: int
         F.col("l.country").alias("country"),
         F.col("c.cst_create_date").alias("create_date"),
     )
-    return surrogate_key(rows, DIM_CUSTOMER_COLUMNS, "customer_key", buckets=buckets)
 
 
-def dim_products(prd: DataFrame, cat: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Product dimension with every version and its category, keyed 1..N."""
+def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Customer dimension, keyed 1..N."""
+    return surrogate_key(dim_customer_rows(cust, demo, loc), DIM_CUSTOMER_COLUMNS, "customer_key", buckets=buckets)
+
+
+def dim_product_rows(prd: DataFrame, cat: DataFrame) -> DataFrame:
+    """Product dimension before numbering: every version with its category."""
     joined = join_category(prd, cat)
-    rows = joined.select(
+    return joined.select(
         F.col("p.prd_id").alias("product_id"),
         F.col("p.cat_id").alias("category_id"),
         F.col("p.prd_key").alias("product_number"),
@@ -101,13 +107,21 @@ def dim_products(prd: DataFrame, cat: DataFrame, buckets: int | None = None) ->
         F.col("p.prd_start_dt").alias("start_dt"),
         F.col("p.prd_end_dt").alias("end_dt"),
     )
-    return surrogate_key(rows, DIM_PRODUCT_COLUMNS, "product_key", buckets=buckets)
 
 
-def join_sales_customer(sales: DataFrame, cust: DataFrame) -> DataFrame:
+def first_by_key(rows: DataFrame, columns: list[str], key: str) -> DataFrame:
+    """The row of each ``key`` that numbering by ``columns`` would give the lowest surrogate key, without numbering."""
+    return rows.groupBy(key).agg(F.min(F.struct(*columns)).alias("_row")).select("_row.*")
+
+
+def dim_products(prd: DataFrame, cat: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Product dimension, keyed 1..N."""
+    return surrogate_key(dim_product_rows(prd, cat), DIM_PRODUCT_COLUMNS, "product_key", buckets=buckets)
+
+
+def join_sales_customer(sales: DataFrame, cust: DataFrame, frequent: dict[str, list] | None = None) -> DataFrame:
     """Sales lines with ``_customer_id``: the matching silver customer id, NULL for an orphan sale."""
-    ids = cust.select(F.col("cst_id").alias("_customer_id"))
-    return sales.join(ids, F.col("sls_cust_id") == F.col("_customer_id"), "left")
+    return spread_join(sales, cust.select(F.col("cst_id").alias("_customer_id")), "sls_cust_id", "_customer_id", frequent=frequent)
 
 
 def version_periods(prd: DataFrame) -> DataFrame:
@@ -131,7 +145,7 @@ def version_periods(prd: DataFrame) -> DataFrame:
     )
 
 
-def join_sales_product(sales: DataFrame, prd: DataFrame) -> DataFrame:
+def join_sales_product(sales: DataFrame, prd: DataFrame, frequent: dict[str, list] | None = None) -> DataFrame:
     """Sales lines with ``_p_key`` and one row per matching product version (the literal lookup).
 
     Products are reduced to one row per number with its version count before
@@ -143,13 +157,13 @@ def join_sales_product(sales: DataFrame, prd: DataFrame) -> DataFrame:
         .groupBy(F.col("prd_key").alias("_p_key"))
         .agg(F.count(F.lit(1)).alias("_p_versions"))
     )
-    joined = sales.join(counts, F.col("sls_prd_key") == F.col("_p_key"), "left")
+    joined = spread_join(sales, counts, "sls_prd_key", "_p_key", frequent=frequent)
     return joined.withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_p_versions"), F.lit(1)).cast("int")))
     )
 
 
-def with_version(sales: DataFrame, prd: DataFrame) -> DataFrame:
+def with_version(sales: DataFrame, prd: DataFrame, frequent: dict[str, list] | None = None) -> DataFrame:
     """Add the product version valid on each line's order date (the last one when undated).
 
     An as-of join written as an equi-join on the product number with a
@@ -157,14 +171,18 @@ def with_version(sales: DataFrame, prd: DataFrame) -> DataFrame:
     keeps exactly one row.  Adds ``_v_key`` (NULL when no version matches),
     ``_v_id``, ``_v_cat_id``, ``_v_cost`` and ``_v_line``.
     """
-    v = version_periods(prd)
+    return in_period(sales, version_periods(prd), frequent)
+
+
+def in_period(sales: DataFrame, periods: DataFrame, frequent: dict[str, list] | None = None) -> DataFrame:
+    """Sales lines with the row of :func:`version_periods` (and columns added to it) that holds on their order date."""
     order_dt = F.col("sls_order_dt")
     valid = (order_dt.isNull() & F.col("_v_last")) | (
         order_dt.isNotNull()
         & (F.col("_v_first") | (F.col("_v_start") <= order_dt))
         & (F.col("_v_last") | (order_dt < F.col("_v_next")))
     )
-    joined = sales.join(v, (F.col("sls_prd_key") == F.col("_v_key")) & valid, "left")
+    joined = spread_join(sales, periods, "sls_prd_key", "_v_key", valid, frequent)
     return joined.drop("_v_start", "_v_next", "_v_last", "_v_first")
 
 
@@ -184,7 +202,8 @@ def _fact_rows(df: DataFrame, product_key) -> DataFrame:
 
 def fact_sales_literal_rows(sales: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:
     """Fact rows before numbering: each line once per version of its product number."""
-    return _fact_rows(join_sales_product(join_sales_customer(sales, cust), prd), F.col("_p_key"))
+    frequent = frequent_keys(sales, SALES_KEYS)
+    return _fact_rows(join_sales_product(join_sales_customer(sales, cust, frequent), prd, frequent), F.col("_p_key"))
 
 
 def fact_sales_literal(sales: DataFrame, cust: DataFrame, prd: DataFrame, buckets: int | None = None) -> DataFrame:
@@ -194,7 +213,8 @@ def fact_sales_literal(sales: DataFrame, cust: DataFrame, prd: DataFrame, bucket
 
 def sales_linked(sales: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:
     """Corrected sales lines with their customer and chosen product version."""
-    return with_version(join_sales_customer(sales, cust), prd)
+    frequent = frequent_keys(sales, SALES_KEYS)
+    return with_version(join_sales_customer(sales, cust, frequent), prd, frequent)
 
 
 def fact_sales_corrected_rows(sales: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Key-wise merges of arriving batches into stored tables.
 
-Stored tables are Parquet folders partitioned by a hash bucket of the merge
-key.  A batch only rewrites the buckets its keys fall into (dynamic
-partition overwrite), so a merge costs the batch plus the touched buckets,
-never the whole table.  The merged content is checkpointed before it is
-written back, so the write never reads the files it replaces.  Merging is
-a deterministic function of stored rows and batch, so replaying a batch
-changes nothing.
-
-Each merge can run on a plain DataFrame batch or be driven per micro-batch
-by Structured Streaming over a folder of arriving files.
+A batch adds its rows to a :class:`~kiln.sources.batches.BatchLog`: it costs what
+the batch is large, and touches no existing file.  Readers choose the row that
+holds for each key by the same rules as a full load, so the result doesn't depend
+on how the rows were dealt over batches.  :func:`compact_customers` and
+:func:`compact_products` drop rows that no longer hold; run them when reading has
+become slow.
+
+Arriving files are followed with Structured Streaming.  Which files were applied
+is recorded with the rows, so neither a restart nor a new checkpoint applies a
+file twice.
 """
 
 from __future__ import annotations
@@ -22,170 +22,103 @@ from pyspark.sql import types as T
 
 from kiln.operators.keys import derive_validity, latest_per_key
 from kiln.plans import gold, silver
-from kiln.schemas import BRONZE, extended
-from kiln.session import checkpoint_dir
-
-# Hash buckets of a merged table.  A batch rewrites only the buckets its keys fall
-# into, so size buckets to the table (about table bytes / 128 MB) to keep each
-# rewrite small.
-BUCKETS = 256
-
-
-def _bucket(col, buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
-
-
-def _stored(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(table_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
-def _write_buckets(merged: DataFrame, table_dir: str) -> None:
-    checkpoint_dir(merged.sparkSession)
-    merged.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "_bucket"
-    ).parquet(table_dir)
-
-
-def _touched(stored: DataFrame | None, batch: DataFrame) -> DataFrame | None:
-    """Stored rows in the buckets the batch touches (at most ``BUCKETS`` partition values)."""
-    if stored is None:
-        return None
-    buckets = [r[0] for r in batch.select("_bucket").distinct().collect()]
-    return stored.where(F.col("_bucket").isin(buckets))
-
+from kiln.schemas import BRONZE, GOLD, extended
+from kiln.sources.batches import BatchLog
 
 CUSTOMER_TIES = ["cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
-_CUSTOMER_STORE = extended(BRONZE["crm_cust_info"], "_bucket INT")
 
 
-def merge_customers(batch: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
-    """Merge raw CRM customer records into the customer table keyed by ``cst_id``.
+def merge_customers(batch: DataFrame, log: BatchLog, sources: list[str]) -> None:
+    """Add raw CRM customer records; of several for one ``cst_id`` in the batch, only the one that would hold."""
+    keyed = batch.where(F.col("cst_id").isNotNull()).select(*BRONZE["crm_cust_info"].names)
+    log.apply(sources, {"crm_cust_info": latest_per_key(keyed, ["cst_id"], "cst_create_date", CUSTOMER_TIES)})
+
 
-    A stored record is replaced only when the incoming one wins the silver
-    choice (later create date, NULL dates last, then the raw tie order).
-    The raw winner is stored; :func:`customer_table` shows it cleansed.
-    """
-    spark = batch.sparkSession
-    incoming = batch.where(F.col("cst_id").isNotNull()).withColumn("_bucket", _bucket(F.col("cst_id"), buckets))
-    stored = _touched(_stored(spark, table_dir, _CUSTOMER_STORE), incoming)
-    rows = incoming if stored is None else stored.unionByName(incoming)
-    merged = latest_per_key(rows, ["cst_id"], "cst_create_date", CUSTOMER_TIES)
-    _write_buckets(merged, table_dir)
+def customer_table(log: BatchLog, as_of: str) -> DataFrame:
+    """One cleansed record per customer id: the one that a full load of all batches would keep."""
+    return silver.silver_customers(log.read("crm_cust_info", BRONZE["crm_cust_info"]), as_of).drop("dwh_create_date")
 
 
-def customer_table(spark: SparkSession, table_dir: str, as_of: str) -> DataFrame:
-    """The merged customer table, cleansed as silver customers (without the load time)."""
-    raw = spark.read.schema(_CUSTOMER_STORE).parquet(table_dir).drop("_bucket")
-    return silver.silver_customers(raw, as_of).drop("dwh_create_date")
+def compact_customers(log: BatchLog) -> None:
+    stored = log.read("crm_cust_info", BRONZE["crm_cust_info"])
+    log.rewrite({"crm_cust_info": latest_per_key(stored, ["cst_id"], "cst_create_date", CUSTOMER_TIES)})
 
 
-_PRODUCT_STORE = extended(BRONZE["crm_prd_info"], "_next_start DATE, _bucket INT")
+_PRODUCTS = extended(BRONZE["crm_prd_info"], "batch BIGINT")
 
 
-def merge_products(batch: DataFrame, table_dir: str, buckets: int = BUCKETS) -> None:
-    """Merge raw product versions by ``prd_id`` and recompute the periods of touched keys.
+def merge_products(batch: DataFrame, log: BatchLog, sources: list[str]) -> None:
+    """Add raw product versions, each marked with its batch's number."""
+    rows = batch.select(*BRONZE["crm_prd_info"].names, F.lit(log.next_number()).cast("bigint").alias("batch"))
+    log.apply(sources, {"crm_prd_info": rows})
 
-    Buckets follow the raw ``prd_key``, so all versions of a key are in the
-    touched buckets and its end dates are rebuilt from the complete history.
-    """
-    spark = batch.sparkSession
-    incoming = (
-        batch.withColumn("_next_start", F.lit(None).cast("date"))
-        .withColumn("_bucket", _bucket(F.col("prd_key"), buckets))
-        .withColumn("_new", F.lit(1))
-    )
-    stored = _touched(_stored(spark, table_dir, _PRODUCT_STORE), incoming)
-    rows = incoming if stored is None else stored.withColumn("_new", F.lit(0)).unionByName(incoming)
-    # One row per prd_id, the newest arrival winning: a replayed batch rewrites the same rows.
-    merged = _newest_by_id(rows).drop("_new", "_next_start")
-    _write_buckets(derive_validity(merged, ["prd_key"], "prd_start_dt", "prd_id", "_next_start"), table_dir)
 
+def _versions(log: BatchLog) -> DataFrame:
+    """One row for each ``prd_id``, the one that arrived last, whatever product it names."""
+    stored = log.read("crm_prd_info", _PRODUCTS)
+    payload = [c for c in stored.columns if c != "prd_id"]
+    # Within one batch the columns' order decides, so that a repeated run finds the same.
+    newest = stored.groupBy("prd_id").agg(F.max(F.struct("batch", *[c for c in payload if c != "batch"])).alias("row"))
+    return newest.select("prd_id", *[F.col("row")[c].alias(c) for c in payload])
 
-def _newest_by_id(rows: DataFrame) -> DataFrame:
-    payload = [c for c in rows.columns if c != "prd_id"]
-    best = rows.groupBy("prd_id").agg(F.max_by(F.struct(*payload), F.col("_new")).alias("_row"))
-    return best.select("prd_id", *[F.col("_row")[c].alias(c) for c in payload])
 
+def product_history(log: BatchLog, as_of: str) -> DataFrame:
+    """All product versions, cleansed, each ending when its product's next one starts."""
+    periods = derive_validity(_versions(log), ["prd_key"], "prd_start_dt", "prd_id", "_next_start")
+    return silver.cleanse_product_versions(periods, as_of).drop("dwh_create_date")
 
-def product_history(spark: SparkSession, table_dir: str, as_of: str) -> DataFrame:
-    """The merged product versions cleansed as silver products (without the load time)."""
-    stored = spark.read.schema(_PRODUCT_STORE).parquet(table_dir)
-    return silver.cleanse_product_versions(stored, as_of).drop("dwh_create_date")
 
+def compact_products(log: BatchLog) -> None:
+    log.rewrite({"crm_prd_info": _versions(log).select(*_PRODUCTS.names)})
 
-FACT_APPEND_COLUMNS = gold.FACT_COLUMNS
 
+FACT = T.StructType([f for f in GOLD["fact_sales"].fields if f.name in gold.FACT_COLUMNS])
 
-def append_sales(batch: DataFrame, batch_id: int, fact_dir: str, customers: DataFrame, products: DataFrame) -> None:
-    """Cleanse a batch of sales lines, link it as the corrected fact does, and append it.
 
-    The batch's rows go to the fact's partition for ``batch_id``; replaying
-    the batch rewrites that partition instead of appending again.
-    """
+def append_sales(batch: DataFrame, log: BatchLog, sources: list[str], customers: DataFrame, products: DataFrame) -> None:
+    """Cleanse a batch of sales lines, link it as the corrected fact does, and add it to the fact."""
     cleansed = silver.cleanse_sales(batch, "corrected")
-    rows = gold.fact_sales_corrected_rows(cleansed, customers, products)
-    rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch_id").parquet(fact_dir)
+    log.apply(sources, {"fact_sales": gold.fact_sales_corrected_rows(cleansed, customers, products)})
 
 
-def fact_table(spark: SparkSession, fact_dir: str) -> DataFrame:
-    return spark.read.parquet(fact_dir).select(*FACT_APPEND_COLUMNS)
+def fact_table(log: BatchLog) -> DataFrame:
+    return log.read("fact_sales", FACT)
 
 
-def apply_stream(
-    spark: SparkSession,
-    source_dir: str,
-    schema: T.StructType,
-    checkpoint: str,
-    apply: Callable[[DataFrame, int], None],
-    max_files: int = 1,
+def apply_files(
+    log: BatchLog, source_dir: str, schema: T.StructType, checkpoint: str, apply: Callable[[DataFrame, list[str]], None], max_files: int = 1
 ) -> None:
-    """Feed each new file of ``source_dir`` to ``apply(batch, batch_id)`` with a checkpoint."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Feed the files that arrived in ``source_dir`` to ``apply(rows, files)``, each file once."""
+
+    def run(batch: DataFrame, _number: int) -> None:
+        files = log.new_sources([r["_file"] for r in batch.select("_file").distinct().collect()])  # at most max_files
+        if files:
+            apply(batch.where(F.col("_file").isin(files)).drop("_file"), files)
+
+    stream = log.spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
+    named = stream.select("*", F.col("_metadata.file_path").alias("_file"))
+    query = named.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
 
 
 def upsert_customers(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, as_of: str) -> DataFrame:
     """Merge arriving customer record files into the keyed customer table; returns it."""
-    apply_stream(spark, source_dir, BRONZE["crm_cust_info"], checkpoint, lambda b, _i: merge_customers(b, table_dir))
-    return customer_table(spark, table_dir, as_of)
+    log = BatchLog(spark, table_dir)
+    apply_files(log, source_dir, BRONZE["crm_cust_info"], checkpoint, lambda rows, files: merge_customers(rows, log, files))
+    return customer_table(log, as_of)
 
 
 def scd2_product_history(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, as_of: str) -> DataFrame:
     """Maintain the product version history from arriving product files; returns it."""
-    apply_stream(spark, source_dir, BRONZE["crm_prd_info"], checkpoint, lambda b, _i: merge_products(b, table_dir))
-    return product_history(spark, table_dir, as_of)
+    log = BatchLog(spark, table_dir)
+    apply_files(log, source_dir, BRONZE["crm_prd_info"], checkpoint, lambda rows, files: merge_products(rows, log, files))
+    return product_history(log, as_of)
 
 
 def incremental_fact_append(
-    spark: SparkSession,
-    source_dir: str,
-    fact_dir: str,
-    checkpoint: str,
-    customers: DataFrame,
-    products: DataFrame,
+    spark: SparkSession, source_dir: str, fact_dir: str, checkpoint: str, customers: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Append arriving sales files to the stored corrected fact; returns the fact."""
-    apply_stream(
-        spark,
-        source_dir,
-        BRONZE["crm_sales_details"],
-        checkpoint,
-        lambda b, i: append_sales(b, i, fact_dir, customers, products),
-    )
-    return fact_table(spark, fact_dir)
-
+    log = BatchLog(spark, fact_dir)
+    apply_files(log, source_dir, BRONZE["crm_sales_details"], checkpoint, lambda rows, files: append_sales(rows, log, files, customers, products))
+    return fact_table(log)

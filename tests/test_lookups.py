@@ -24,7 +24,7 @@ def test_equals_the_plain_join(spark):
 
 def test_no_task_takes_most_of_a_frequent_key(spark):
     rows = lines(spark)
-    assert frequent_keys(rows, "k", 8) == [7]
+    assert frequent_keys(rows, ["k", "id"]) == {"k": [7], "id": []}
     before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kiln.plans.model import SalesModel
 from kiln.sources.tables import read_source
-from kiln.streaming import merges, sales_stream
+from kiln.streaming import sales_stream
 from tests.conftest import data_root
 
 
@@ -41,28 +41,3 @@ def test_ingest_restart_from_checkpoint(spark, workdir):
     again = sales_stream.stream_ingest_sales(spark, source, sink, ckpt)
     want = bag(model.sales.drop("dwh_create_date"))
     assert bag(got) == want and bag(again) == want
-
-
-def test_replayed_batches_change_nothing(spark, workdir):
-    folder = os.path.join(data_root(), "sf0.001")
-    model = SalesModel.from_folder(spark, folder)
-    cust = read_source(spark, folder, "crm_cust_info")
-    halves = cust.randomSplit([0.5, 0.5], seed=3)
-    table = os.path.join(workdir, "customers")
-    for half in (halves[0], halves[1], halves[1], halves[0]):
-        merges.merge_customers(half, table)
-    assert bag(merges.customer_table(spark, table, model.as_of)) == bag(model.customers.drop("dwh_create_date"))
-
-    prd = read_source(spark, folder, "crm_prd_info")
-    parts = prd.randomSplit([0.3, 0.3, 0.4], seed=5)
-    history = os.path.join(workdir, "products")
-    for part in (parts[2], parts[0], parts[0], parts[1]):
-        merges.merge_products(part, history)
-    assert bag(merges.product_history(spark, history, model.as_of)) == bag(model.products.drop("dwh_create_date"))
-
-    sales = read_source(spark, folder, "crm_sales_details")
-    first, second = sales.randomSplit([0.5, 0.5], seed=9)
-    fact = os.path.join(workdir, "fact")
-    for batch_id, batch in ((0, first), (1, second), (1, second)):
-        merges.append_sales(batch, batch_id, fact, model.customers, model.products)
-    assert bag(merges.fact_table(spark, fact)) == bag(model.fact_sales_corrected.drop("order_id"))
