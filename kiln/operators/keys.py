@@ -8,7 +8,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,14 +15,8 @@ from pyspark.sql import functions as F
 
 from kiln.session import checkpoint_dir
 
-# Rows per numbering bucket that one task sorts comfortably.
-ROWS_PER_BUCKET = 1_000_000
-# Upper bound on buckets: the bucket boundaries and offsets travel to every task.
-MAX_BUCKETS = 512
-# Upper bound on range partitions when numbering through a materialized sort.
-MAX_RANGE_PARTITIONS = 100_000
-# Sampled rows per bucket used to place bucket boundaries.
-SAMPLES_PER_BUCKET = 64
+# A row's id is its partition's number and, in the lower 33 bits, its place in the partition.
+_PLACE_BITS = 33
 
 
 def latest_per_key(
@@ -67,160 +60,42 @@ def derive_validity(
     return df.withColumn(end, F.lead(F.col(start)).over(w))
 
 
-def _bucket_of(key: Column, bounds: list[Column]) -> Column:
-    """Index of the bucket holding ``key``: how many boundaries are <= key (binary search)."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= bounds[mid - 1], search(mid, hi)).otherwise(search(lo, mid - 1))
-
-    return search(0, len(bounds))
-
-
-def sample_bounds(df: DataFrame, order: list[str], buckets: int, seed: int = 17, total: int | None = None) -> list:
-    """Rows of ``order`` values cutting the data into about ``buckets`` ranges of similar size.
-
-    One sampling pass over ``df``; the sample is small (about
-    2 * SAMPLES_PER_BUCKET rows per range) and sorted here rather than with
-    orderBy, which would scan the whole input again to range-sample it.
-    """
-    if buckets <= 1:
-        return []
-    if total is None:
-        total = df.count()
-    fraction = min(1.0, 2.0 * buckets * SAMPLES_PER_BUCKET / max(total, 1))
-    sample = sorted(
-        df.select(*order).sample(withReplacement=False, fraction=fraction, seed=seed).collect(),
-        key=lambda row: tuple((v is not None, v) for v in row),
-    )
-    picked = []
-    step = len(sample) / buckets
-    for b in range(1, buckets):
-        if not sample:
-            break
-        row = sample[min(len(sample) - 1, int(b * step))]
-        if not picked or tuple(row) != tuple(picked[-1]):
-            picked.append(row)
-    return picked
-
-
-def _range_bounds(
-    df: DataFrame, order: list[str], buckets: int, seed: int, total: int | None = None
-) -> list[Column]:
-    """Frozen struct literals cutting ``order`` into about ``buckets`` ranges of similar size."""
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    return [
-        F.struct(*[F.lit(row[i]).cast(fields[c]).alias(f"k{i}") for i, c in enumerate(order)])
-        for row in sample_bounds(df, order, buckets, seed, total)
-    ]
-
-
-def running_sum(
-    df: DataFrame,
-    order: Sequence[str],
-    weight: Column | None,
-    name: str,
-    buckets: int | None = None,
-    seed: int = 17,
-    materialize: bool = False,
-) -> DataFrame:
+def running_sum(df: DataFrame, order: Sequence[str], weight: Column | None, name: str) -> DataFrame:
     """Add ``name``: the sum of ``weight`` over all rows up to this one in ascending ``order``.
 
-    ``weight=None`` counts rows.
+    ``weight=None`` counts rows.  Rows are ordered by ``order`` (NULLs first);
+    rows tying on every order column are taken in an arbitrary order.
 
-    Rows are ordered by ``order`` (NULLs first); rows tying on every order
-    column are taken in an arbitrary order.  A single running window without
-    a partition would move the whole table into one task.  Instead the
-    order is cut into ranges by boundaries sampled once and frozen as
-    literals; each row finds its range by a binary search of struct
-    comparisons, sums run inside each range, and the range's offset (a
-    running total over at most ``MAX_BUCKETS`` range totals, broadcast) is
-    added.  Ranges follow the full sort key, so a hot leading value is still
-    spread over several ranges.
-
-    Beyond ``MAX_BUCKETS`` ranges (or with ``materialize``) the rows are
-    range-partitioned and sorted once by Spark, tagged with their position
-    in their partition, and checkpointed to the shared checkpoint folder so
-    that positions and partition totals come from the same stored rows.
+    A window over the whole table would run in one task.  Here Spark deals the
+    rows by ranges of ``order`` and sorts each range; they are stored once in the
+    shared checkpoint folder with their place, and what earlier ranges hold is
+    added.  Ranges follow the full sort key, so a hot leading value is spread out.
+    The number of ranges, and so the broadcast totals, follow the session's
+    shuffle partitions, not the rows.
     """
-    order = list(order)
-    ordered = [F.col(c).asc_nulls_first() for c in order]
-    total = None
-    if buckets is None:
-        total = df.count()
-        buckets = math.ceil(total / ROWS_PER_BUCKET)
-    if buckets > MAX_BUCKETS or materialize:
-        return _materialized_running_sum(df, ordered, weight, name, min(max(buckets, 1), MAX_RANGE_PARTITIONS))
-    if weight is None:
-        weight = F.lit(1).cast("bigint")
-    bounds = _range_bounds(df, order, buckets, seed, total)
-    if not bounds:
-        w = Window.partitionBy(F.lit(0)).orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(*df.columns, F.sum(weight).over(w).alias(name))
-
-    key = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)])
-    bucketed = df.withColumn("_bucket", _bucket_of(key, bounds))
-    in_bucket = Window.partitionBy("_bucket").orderBy(*ordered).rowsBetween(Window.unboundedPreceding, 0)
-    summed = bucketed.withColumn("_part", F.sum(weight).over(in_bucket)).withColumn(
-        "_whole", F.sum(weight).over(Window.partitionBy("_bucket"))
-    )
-    totals = summed.groupBy("_bucket").agg(F.max("_whole").alias("_total"))
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    return summed.join(F.broadcast(offsets), "_bucket").select(
-        *df.columns, (F.col("_offset") + F.col("_part")).alias(name)
-    )
-
-
-_POSITION_MASK = (1 << 33) - 1
-
-
-def _materialized_running_sum(
-    df: DataFrame, ordered: list[Column], weight: Column | None, name: str, parts: int
-) -> DataFrame:
     checkpoint_dir(df.sparkSession)
-    staged = (
-        df.repartitionByRange(parts, *ordered)
+    ordered = [F.col(c).asc_nulls_first() for c in order]
+    one = F.lit(1).cast("bigint")
+    stored = (
+        df.withColumn("_weight", one if weight is None else weight)
+        .repartitionByRange(*ordered)
         .sortWithinPartitions(*ordered)
-        .withColumn("_w", F.lit(1).cast("bigint") if weight is None else weight)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("_place", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    part = F.shiftright(F.col("_mid"), 33)
+    part = F.shiftright("_place", _PLACE_BITS)
     if weight is None:
-        # Counting rows: the position inside the partition is already the running count.
-        local = F.col("_mid").bitwiseAND(F.lit(_POSITION_MASK)) + 1
+        so_far = F.col("_place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1)) + 1
     else:
-        in_part = Window.partitionBy(part).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0)
-        local = F.sum("_w").over(in_part)
-    totals = staged.groupBy(part.alias("_part")).agg(F.sum("_w").alias("_total"))
-    offsets = totals.select(
-        "_part",
-        F.coalesce(
-            F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    summed = staged.withColumn("_part", part).withColumn("_local", local)
-    return summed.join(F.broadcast(offsets), "_part").select(
-        *df.columns, (F.col("_offset") + F.col("_local")).alias(name)
-    )
+        so_far = F.sum("_weight").over(Window.partitionBy("_part").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0))
+    totals = stored.groupBy(part.alias("_part")).agg(F.sum("_weight").alias("_total"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    placed = stored.withColumn("_part", part).withColumn("_so_far", so_far)
+    return placed.join(F.broadcast(offsets), "_part").select(*df.columns, (F.col("_offset") + F.col("_so_far")).alias(name))
 
 
-def surrogate_key(
-    df: DataFrame,
-    order: Sequence[str],
-    name: str,
-    buckets: int | None = None,
-    seed: int = 17,
-    materialize: bool = False,
-) -> DataFrame:
+def surrogate_key(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number the rows 1..N without gaps in ascending ``order`` (NULLs first).
 
     Equals ``row_number()`` over one global window, computed range by range
@@ -228,7 +103,7 @@ def surrogate_key(
     tie on every order column are identical in those columns, so their
     relative numbering is not observable through them.
     """
-    numbered = running_sum(df, order, None, name, buckets=buckets, seed=seed, materialize=materialize)
+    numbered = running_sum(df, order, None, name)
     return numbered.select(F.col(name).cast("bigint").alias(name), *df.columns)
 
 
@@ -238,7 +113,6 @@ def rank_within(
     value: str,
     tie: str,
     name: str,
-    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``name``: SQL ``rank()`` of ``value`` descending within each ``group`` (ties share, gaps follow).
 
@@ -251,7 +125,7 @@ def rank_within(
     """
     # Descending with NULL values last, as in a window's ORDER BY value DESC.
     keyed = df.withColumn("_missing", F.col(value).isNull()).withColumn("_neg", -F.col(value))
-    numbered = surrogate_key(keyed, [group, "_missing", "_neg", tie], "_pos", buckets=buckets)
+    numbered = surrogate_key(keyed, [group, "_missing", "_neg", tie], "_pos")
     ties = numbered.groupBy(F.col(group).alias("_g"), F.col("_neg").alias("_n")).agg(F.min("_pos").alias("_tie_first"))
     starts = numbered.groupBy(F.col(group).alias("_g2")).agg(F.min("_pos").alias("_group_first"))
     ranked = numbered.join(

@@ -86,9 +86,9 @@ def dim_customer_rows(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataF
     )
 
 
-def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame, buckets: int | None = None) -> DataFrame:
+def dim_customers(cust: DataFrame, demo: DataFrame, loc: DataFrame) -> DataFrame:
     """Customer dimension, keyed 1..N."""
-    return surrogate_key(dim_customer_rows(cust, demo, loc), DIM_CUSTOMER_COLUMNS, "customer_key", buckets=buckets)
+    return surrogate_key(dim_customer_rows(cust, demo, loc), DIM_CUSTOMER_COLUMNS, "customer_key")
 
 
 def dim_product_rows(prd: DataFrame, cat: DataFrame) -> DataFrame:
@@ -114,9 +114,9 @@ def first_by_key(rows: DataFrame, columns: list[str], key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.min(F.struct(*columns)).alias("_row")).select("_row.*")
 
 
-def dim_products(prd: DataFrame, cat: DataFrame, buckets: int | None = None) -> DataFrame:
+def dim_products(prd: DataFrame, cat: DataFrame) -> DataFrame:
     """Product dimension, keyed 1..N."""
-    return surrogate_key(dim_product_rows(prd, cat), DIM_PRODUCT_COLUMNS, "product_key", buckets=buckets)
+    return surrogate_key(dim_product_rows(prd, cat), DIM_PRODUCT_COLUMNS, "product_key")
 
 
 def join_sales_customer(sales: DataFrame, cust: DataFrame, frequent: dict[str, list] | None = None) -> DataFrame:
@@ -206,9 +206,9 @@ def fact_sales_literal_rows(sales: DataFrame, cust: DataFrame, prd: DataFrame) -
     return _fact_rows(join_sales_product(join_sales_customer(sales, cust, frequent), prd, frequent), F.col("_p_key"))
 
 
-def fact_sales_literal(sales: DataFrame, cust: DataFrame, prd: DataFrame, buckets: int | None = None) -> DataFrame:
+def fact_sales_literal(sales: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:
     """Sales fact under the literal rules (one row per product version), numbered by order number."""
-    return surrogate_key(fact_sales_literal_rows(sales, cust, prd), FACT_COLUMNS, "order_id", buckets=buckets)
+    return surrogate_key(fact_sales_literal_rows(sales, cust, prd), FACT_COLUMNS, "order_id")
 
 
 def sales_linked(sales: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:
@@ -222,9 +222,9 @@ def fact_sales_corrected_rows(sales: DataFrame, cust: DataFrame, prd: DataFrame)
     return _fact_rows(sales_linked(sales, cust, prd), F.col("_v_key"))
 
 
-def fact_sales_corrected(sales: DataFrame, cust: DataFrame, prd: DataFrame, buckets: int | None = None) -> DataFrame:
+def fact_sales_corrected(sales: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:
     """Sales fact with one row per line, linked to the version valid on the order date."""
-    return surrogate_key(fact_sales_corrected_rows(sales, cust, prd), FACT_COLUMNS, "order_id", buckets=buckets)
+    return surrogate_key(fact_sales_corrected_rows(sales, cust, prd), FACT_COLUMNS, "order_id")
 
 
 def fact_sales_star(linked: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """The warehouse's relations over one set of source tables, built lazily.
 
 ``SalesModel`` holds the six bronze DataFrames and derives silver and gold
-DataFrames on first use.  Nothing is computed or cached here: every
-property is a logical plan, so Catalyst sees each query whole and prunes
-the columns and rows it does not need.
+DataFrames on first use.  Silver relations are logical plans, so Catalyst
+prunes the columns and rows a query does not need.  Relations with surrogate
+keys are sorted and stored once when they are first used.
 """
 
 from __future__ import annotations
@@ -21,18 +21,17 @@ from kiln.sources.tables import read_source
 class SalesModel:
     """Silver and gold relations derived from six bronze DataFrames."""
 
-    def __init__(self, bronze: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF, key_buckets: int | None = None):
+    def __init__(self, bronze: dict[str, DataFrame], as_of: str = DEFAULT_AS_OF):
         missing = set(SOURCE_TABLES) - set(bronze)
         if missing:
             raise ValueError(f"missing bronze tables: {sorted(missing)}")
         self.bronze = bronze
         self.as_of = as_of
-        self.key_buckets = key_buckets
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, **kw) -> SalesModel:
+    def from_folder(cls, spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> SalesModel:
         """Model over the Parquet source tables in ``folder``."""
-        return cls({t: read_source(spark, folder, t) for t in SOURCE_TABLES}, as_of=as_of, **kw)
+        return cls({t: read_source(spark, folder, t) for t in SOURCE_TABLES}, as_of=as_of)
 
     # silver
     @cached_property
@@ -67,19 +66,19 @@ class SalesModel:
     # gold
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return gold.dim_customers(self.customers, self.demographics, self.locations, self.key_buckets)
+        return gold.dim_customers(self.customers, self.demographics, self.locations)
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return gold.dim_products(self.products, self.categories, self.key_buckets)
+        return gold.dim_products(self.products, self.categories)
 
     @cached_property
     def fact_sales_literal(self) -> DataFrame:
-        return gold.fact_sales_literal(self.sales_literal, self.customers, self.products, self.key_buckets)
+        return gold.fact_sales_literal(self.sales_literal, self.customers, self.products)
 
     @cached_property
     def fact_sales_corrected(self) -> DataFrame:
-        return gold.fact_sales_corrected(self.sales, self.customers, self.products, self.key_buckets)
+        return gold.fact_sales_corrected(self.sales, self.customers, self.products)
 
     @cached_property
     def sales_linked(self) -> DataFrame:

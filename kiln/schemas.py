@@ -98,7 +98,12 @@ GOLD = {
 
 AUDIT = _schema(
     "layer STRING, table_name STRING, status STRING, rows_loaded BIGINT, rows_rejected BIGINT, "
-    "started_at TIMESTAMP_NTZ, seconds DOUBLE, error STRING"
+    "started_at TIMESTAMP_NTZ, seconds DOUBLE, error STRING, run_id STRING, error_code STRING, error_state STRING"
+)
+RUNS = _schema("run_id STRING, layer STRING, started_at TIMESTAMP_NTZ, total_seconds DOUBLE")
+DELIVERIES = _schema(
+    "delivery STRING, table_name STRING, rows_before BIGINT, rows_delivered BIGINT, passed INT, published INT, "
+    "version STRING, decided_at TIMESTAMP_NTZ"
 )
 
 # Text limit of every stored text column in the source systems.

@@ -1,28 +1,34 @@
 """Warehouse storage: one folder per layer and table, replaced whole on each load.
 
 A load never overwrites data in place.  Each write goes to a new version
-folder ``<root>/<layer>/<table>/v=<version>``; only after Spark has
-committed it is the version recorded in ``<table>/_versions``.  Readers take
-the newest recorded version, so a load that fails or is stopped half-way
-leaves the previous content readable, and a rerun simply records a newer
-version.  Audit rows of every load are appended to ``<root>/_audit``.
+folder ``<root>/<layer>/<table>/v=<version>``; only after Spark has committed it
+is the version named in ``<root>/_published``.  One record there can name
+versions of several tables, which then switch together.  Readers take the newest
+version named, so a load that fails or is stopped half-way leaves the previous
+content readable, and a rerun simply names a newer version.  Audit rows of every
+load are appended to ``<root>/_audit``, one row for each run to ``<root>/_runs``.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.schemas import AUDIT
+from kiln.schemas import AUDIT, RUNS
 
 LAYERS = ("bronze", "silver", "gold")
 
 
+_PUBLISHED = "layer STRING, table_name STRING, version STRING, row_count BIGINT, published STRING"
+
+
 def new_version() -> str:
     """Sortable version id: zero-padded milliseconds plus a random suffix."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -36,16 +42,20 @@ class TableStore:
     def table_dir(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
-    def current_version(self, layer: str, table: str) -> str | None:
-        """Newest committed version of a table, or None if it was never loaded."""
+    def published(self) -> dict[tuple[str, str], tuple[str, int]]:
+        """Version and number of rows of every table, as of one moment."""
         try:
-            pointers = self.spark.read.text(f"{self.table_dir(layer, table)}/_versions")
-        except Exception as err:  # the pointer folder does not exist yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        row = pointers.agg(F.max("value").alias("v")).first()
-        return row["v"] if row else None
+            records = self.spark.read.schema(_PUBLISHED).json(f"{self.root.rstrip('/')}/_published/*")
+            newest = records.groupBy("layer", "table_name").agg(F.max(F.struct("published", "version", "row_count")).alias("r")).collect()
+        except AnalysisException as err:  # nothing was published yet
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            newest = []
+        return {(r["layer"], r["table_name"]): (r["r"]["version"], r["r"]["row_count"]) for r in newest}
+
+    def current_version(self, layer: str, table: str) -> str | None:
+        """Newest published version of a table, or None if it was never loaded."""
+        return self.published().get((layer, table), (None,))[0]
 
     def exists(self, layer: str, table: str) -> bool:
         return self.current_version(layer, table) is not None
@@ -55,14 +65,18 @@ class TableStore:
         version = self.current_version(layer, table)
         if version is None:
             raise FileNotFoundError(f"{layer}.{table} has never been loaded under {self.root}")
+        return self.read_version(layer, table, version, schema)
+
+    def read_version(self, layer: str, table: str, version: str, schema: T.StructType | None = None) -> DataFrame:
+        """A table's content in one version, published or not."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(f"{self.table_dir(layer, table)}/v={version}")
 
     def replace(self, layer: str, table: str, df: DataFrame) -> int:
         """Replace the table with ``df``; returns the number of rows written."""
-        version, rows = self.stage(layer, table, df)
-        self.publish(layer, table, version)
-        return rows
+        staged = self.stage(layer, table, df)
+        self.publish({(layer, table): staged})
+        return staged[1]
 
     def stage(self, layer: str, table: str, df: DataFrame) -> tuple[str, int]:
         """Write ``df`` as a version that readers don't see until it is published; returns it and its number of rows.
@@ -76,22 +90,27 @@ class TableStore:
         counted.write.mode("errorifexists").parquet(f"{self.table_dir(layer, table)}/v={version}")
         return version, int(obs.get["rows"])
 
-    def publish(self, layer: str, table: str, version: str) -> None:
-        """Make a staged version the table's current content."""
-        pointer = self.spark.createDataFrame([(version,)], "value string")
-        pointer.coalesce(1).write.mode("errorifexists").text(
-            f"{self.table_dir(layer, table)}/_versions/v={version}"
-        )
+    def publish(self, staged: Mapping[tuple[str, str], tuple[str, int]]) -> None:
+        """Make staged versions the current content of their tables, all together."""
+        moment = new_version()
+        rows = [(layer, table, version, rows, moment) for (layer, table), (version, rows) in staged.items()]
+        self.spark.createDataFrame(rows, _PUBLISHED).coalesce(1).write.json(f"{self.root.rstrip('/')}/_published/{moment}")
 
     def mark_layer(self, layer: str) -> None:
         """Create the layer's location with a one-row manifest."""
         manifest = self.spark.createDataFrame([(layer, new_version())], "layer string, version string")
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/{layer}/_layer")
 
-    def append_audit(self, rows: DataFrame) -> None:
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in AUDIT.fields]).coalesce(1).write.mode(
-            "append"
-        ).parquet(f"{self.root.rstrip('/')}/_audit")
+    def _append(self, name: str, schema: T.StructType, rows: DataFrame) -> None:
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).coalesce(1).write.mode("append").parquet(f"{self.root.rstrip('/')}/{name}")
+
+    def append_audit(self, rows: DataFrame, run: DataFrame) -> None:
+        """Record a run's audit rows, then the run itself."""
+        self._append("_audit", AUDIT, rows)
+        self._append("_runs", RUNS, run)
 
     def audit(self) -> DataFrame:
         return self.spark.read.schema(AUDIT).parquet(f"{self.root.rstrip('/')}/_audit")
+
+    def runs(self) -> DataFrame:
+        return self.spark.read.schema(RUNS).parquet(f"{self.root.rstrip('/')}/_runs")

@@ -27,22 +27,35 @@ def test_surrogate_key_equals_global_row_number(spark):
         F.row_number().over(Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])).alias("k"), *order
     )
     expected = {tuple(r) for r in want.collect()}
-    for buckets, materialize in ((1, False), (3, False), (8, False), (40, False), (6, True)):
-        got = surrogate_key(df, order, "k", buckets=buckets, materialize=materialize)
-        rows = got.collect()
-        assert sorted(r["k"] for r in rows) == list(range(1, 501))
-        # Tied rows are identical in the order columns, so compare as (key, values) sets.
-        assert {tuple(r) for r in rows} == expected
+    rows = surrogate_key(df, order, "k").collect()
+    assert sorted(r["k"] for r in rows) == list(range(1, 501))
+    # Tied rows are identical in the order columns, so compare as (key, values) sets.
+    assert {tuple(r) for r in rows} == expected
+    assert surrogate_key(df.limit(0), order, "k").count() == 0
+
+
+def test_input_is_numbered_over_several_tasks(spark):
+    """Half the rows share the leading value; still no task takes more than a few times its share."""
+    df = spark.range(40_000).select(F.when(F.col("id") % 2 == 0, 5).otherwise(F.col("id")).alias("a"), "id")
+    coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = surrogate_key(df, ["a", "id"], "k")
+        sizes = sorted(r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
+    assert len(sizes) == 8 and sizes[-1] < 3 * sizes[len(sizes) // 2]
+    assert numbered.agg(F.max("k"), F.count_distinct("k")).first() == (40_000, 40_000)
 
 
 @settings(max_examples=5, deadline=None)
-@given(st.integers(min_value=0, max_value=10_000), st.integers(min_value=1, max_value=12))
-def test_running_sum_matches_window(spark, seed, buckets):
+@given(st.integers(min_value=0, max_value=10_000))
+def test_running_sum_matches_window(spark, seed):
     df = spark.createDataFrame(_rows(120, seed), "a int, b string, c int, d int").withColumn(
         "w", F.coalesce(F.col("c"), F.lit(5))
     )
     order = ["a", "b", "c", "d"]
-    got = running_sum(df.dropDuplicates(order), order, F.col("w"), "cum", buckets=buckets, materialize=buckets % 2 == 0)
+    got = running_sum(df.dropDuplicates(order), order, F.col("w"), "cum")
     want = df.dropDuplicates(order).withColumn(
         "cum",
         F.sum("w").over(
@@ -86,9 +99,7 @@ def test_rank_within_equals_window_rank(spark):
     rows = [(rng.choice([None, "x", "y", "z"]), rng.choice([None, 5, 7, 9, 11]), f"p{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "g string, v long, t string")
     want = df.withColumn("r", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())))
-    for buckets in (1, 5):
-        got = rank_within(df, "g", "v", "t", "r", buckets=buckets)
-        assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+    assert Counter(tuple(r) for r in rank_within(df, "g", "v", "t", "r").collect()) == Counter(tuple(r) for r in want.collect())
 
 
 @settings(max_examples=5, deadline=None)

@@ -100,6 +100,14 @@ def test_bronze_silver_gold_jobs(spark, workdir):
     assert "erp_px_cat_g1v2" not in rows
     assert store.read("bronze", "erp_loc_a101").count() == before
 
+    runs = jobs.load_run_summary(store).orderBy("started_at").collect()
+    assert [(r["layer"], r["status"], r["tables_loaded"]) for r in runs] == [
+        ("bronze", "ok", 6), ("silver", "ok", 6), ("silver", "ok", 6), ("bronze", "failed", 4)
+    ]
+    assert runs[3]["failed_table"] == "erp_loc_a101" and runs[3]["error_code"] == "PATH_NOT_FOUND" and runs[3]["error_state"] == "42K03"
+    longest = {r["run_id"]: r["s"] for r in store.audit().groupBy("run_id").agg(F.max("seconds").alias("s")).collect()}
+    assert all(r["total_seconds"] >= longest[r["run_id"]] and (r["error_message"] is None) == (r["status"] == "ok") for r in runs)
+
 
 def test_init_warehouse(spark, workdir):
     out = jobs.init_warehouse(spark, TableStore(spark, workdir)).collect()
@@ -135,20 +143,38 @@ def test_gold_views_match_builders_and_follow_silver(spark, workdir, profile):
     assert sorted(r[0] for r in after.select("customer_key").collect()) == list(range(1, after.count() + 1))
 
 
-def test_gold_view_numbering_over_several_ranges(spark, workdir):
-    from kiln.plans.gold_views import gold_view_sql
+def test_views_published_over_empty_silver_serve_other_sessions(spark, workdir):
     from kiln.plans.model import SalesModel
 
     folder = os.path.join(data_root(), "sf0.001")
     store = TableStore(spark, workdir)
+    jobs.init_warehouse(spark, store)
+    empty = jobs.publish_gold(spark, store, "literal")
+    assert [r["row_count"] for r in empty.collect()] == [0, 0, 0]
     for t in SOURCE_TABLES:
         store.replace("bronze", t, read_source(spark, folder, t))
     jobs.load_silver(spark, store, "2025-01-01 00:00:00", "literal")
-    model = SalesModel.from_folder(spark, folder)
-    views = gold_view_sql(spark, "literal", buckets=6)
-    assert "CASE WHEN named_struct" in views["fact_sales"]
-    got = spark.sql(views["fact_sales"])
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, model.fact_sales_literal.collect()), key=repr)
+    got = spark.newSession().table("fact_sales")
+    want = SalesModel.from_folder(spark, folder).fact_sales_literal
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    # No task numbers all rows.
+    assert "row_number() windowspecdefinition(order_number" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_refused_delivery_changes_nothing_and_can_be_read(spark, workdir):
+    folder = os.path.join(data_root(), "sf0.001")
+    store = TableStore(spark, workdir)
+    whole = {t: read_source(spark, folder, t) for t in SOURCE_TABLES}
+    few = dict(whole, erp_loc_a101=whole["erp_loc_a101"].limit(3))
+    first = jobs.guarded_refresh(spark, store, "monday", whole, "2025-01-01 00:00:00", "corrected").collect()
+    assert all(r["published"] and r["rows_before"] == 0 and r["rows_after"] == r["rows_delivered"] for r in first)
+    before = store.published()
+    second = {r["table_name"]: r for r in jobs.guarded_refresh(spark, store, "tuesday", few, "2025-01-01 00:00:00", "corrected").collect()}
+    assert not any(r["published"] for r in second.values()) and [t for t, r in second.items() if not r["passed"]] == ["erp_loc_a101"]
+    assert store.published() == before and second["erp_loc_a101"]["rows_after"] == whole["erp_loc_a101"].count()
+    assert jobs.read_delivery(store, "tuesday", "erp_loc_a101").count() == 3
+    third = jobs.guarded_refresh(spark, store, "tuesday", few, "2025-01-01 00:00:00", "corrected", min_share=0.0).collect()
+    assert all(r["published"] for r in third) and store.read("bronze", "erp_loc_a101").count() == 3
 
 
 def test_gold_relations_have_declared_schemas(spark):
