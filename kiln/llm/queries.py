@@ -52,7 +52,7 @@ def documents_without_repeated_phrases(spark: SparkSession, folder: str) -> Data
 def sampled_segmentations(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Two different random segmentations of each document, with the hash of the text they decode to; the vocabulary is by default the one in ``TOKENIZER_DIR``."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segmentation.with_spelled_hash(segmentation.encode_samples(_table(spark, folder, "documents"), path, k=2, keep=["doc_id"]), path)
+    return segmentation.encode_with_hash(_table(spark, folder, "documents"), path, k=2, keep=["doc_id"])
 
 
 def documents_without_long_matches(spark: SparkSession, folder: str) -> DataFrame:

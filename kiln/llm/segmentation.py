@@ -419,7 +419,13 @@ def _known_words(model: bytes, temperature: float) -> _Words:
     return _Words(vocabulary(model), temperature)
 
 
-def _encoder(model, k: int, temperature: float, columns: int):
+def _spelled(vocabulary: Vocabulary, ids: np.ndarray, ends: np.ndarray) -> list[str]:
+    """The texts of several lists of pieces that lie after each other; ``ends`` begins with 0."""
+    parts = list(map(vocabulary.bytes.__getitem__, ids.tolist()))
+    return [b"".join(parts[a:b])[1:].decode("utf-8", "surrogatepass") for a, b in zip(ends, ends[1:], strict=False)]
+
+
+def _encoder(model, k: int, temperature: float, columns: int, decoded: bool):
     def run(batches):
         import pyarrow as pa
 
@@ -436,22 +442,30 @@ def _encoder(model, k: int, temperature: float, columns: int):
                 has = has | (turn == 0)  # an empty text has one segmentation, without pieces
                 with np.errstate(over="ignore"):
                     inclusion = -np.expm1(-np.exp(np.minimum(total - rest, 700)))
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(len(texts) + 1)), pa.int32()), pa.array(ids, pa.int32()))
+                ends = np.searchsorted(owner, np.arange(len(texts) + 1))
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
                 made = [pa.array(np.full(len(texts), turn + 1), pa.int32()), lists, pa.array(total), pa.array(inclusion)]
-                yield pa.RecordBatch.from_arrays([*batch.columns[:columns], *made], [*batch.schema.names[:columns], "sample", "pieces", "log_probability", "inclusion"]).filter(
-                    pa.array(has)
-                )
+                if decoded:
+                    made.append(pa.array(_spelled(words.vocabulary, ids, ends), pa.string()))
+                names = [*batch.schema.names[:columns], *_MADE.names[: len(made)]]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:columns], *made], names).filter(pa.array(has))
 
     return run
 
 
-def encode_samples(docs: DataFrame, model_path: str, k: int = 2, temperature: float = 1.0, keep: list[str] | None = None) -> DataFrame:
+_MADE = T.StructType.fromDDL("sample int, pieces array<int>, log_probability double, inclusion double, decoded string")
+
+
+def encode_samples(
+    docs: DataFrame, model_path: str, k: int = 2, temperature: float = 1.0, keep: list[str] | None = None, decoded: bool = False
+) -> DataFrame:
     """``k`` different random segmentations of each ``text``, one a row.
 
     Adds to the columns ``keep`` of ``docs`` (all by default): ``sample`` from 1
     to ``k``; ``pieces``, the ids; ``log_probability`` of the segmentation; and
     ``inclusion``, the probability with which such a draw has it, given the
-    largest perturbed value that was not taken.  The row's key is its ``doc_id``
+    largest perturbed value that was not taken; and with ``decoded`` the text that
+    the pieces spell.  Kept columns of these names are replaced.  The row's key is its ``doc_id``
     and text.  A ``temperature`` above 1 evens out the pieces' probabilities, one
     below 1 (0.5 at least) sharpens them.  A null or empty text has one segmentation, without pieces; a text
     with fewer than ``k`` has all it has.
@@ -460,16 +474,15 @@ def encode_samples(docs: DataFrame, model_path: str, k: int = 2, temperature: fl
         raise ValueError("temperature must be 0.5 or more")
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())  # a vocabulary file; it doesn't grow with the data
-    kept = docs.columns if keep is None else keep
+    made = _MADE.fields[: 4 + decoded]
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in {f.name for f in made}]
     rows = docs.select(*kept, docs["text"].alias("encoded_text"), F.xxhash64("doc_id", "text").alias("encoded_key"))
-    made = T.StructType.fromDDL("sample int, pieces array<int>, log_probability double, inclusion double")
-    schema = T.StructType([*rows.schema.fields[: len(kept)], *made.fields])
-    return rows.mapInArrow(_encoder(model, k, temperature, len(kept)), schema)
+    return rows.mapInArrow(_encoder(model, k, temperature, len(kept), decoded), T.StructType([*rows.schema.fields[: len(kept)], *made]))
 
 
-def with_spelled_hash(encoded: DataFrame, model_path: str) -> DataFrame:
-    """``encoded`` with ``decoded_sha256``, the hash of the text that its ``pieces`` spell, to hold against the original's."""
-    return decode_samples(encoded, model_path).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+def encode_with_hash(docs: DataFrame, model_path: str, k: int = 2, keep: list[str] | None = None) -> DataFrame:
+    """:func:`encode_samples` with ``decoded_sha256``, the hash of the text that the pieces spell, to hold against the original's."""
+    return encode_samples(docs, model_path, k=k, keep=keep, decoded=True).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def decode_samples(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -480,9 +493,11 @@ def decode_samples(encoded: DataFrame, model_path: str) -> DataFrame:
     def run(batches):
         import pyarrow as pa
 
-        spelled = vocabulary(model.value).bytes
+        known = vocabulary(model.value)
         for batch in batches:
-            texts = [b"".join(map(spelled.__getitem__, ids or ()))[1:].decode("utf-8", "surrogatepass") for ids in batch["pieces"].to_pylist()]
+            lists = batch["pieces"].to_pylist()
+            ids = np.fromiter((i for ids in lists for i in ids or ()), np.int64)
+            texts = _spelled(known, ids, np.cumsum([0, *(len(ids or ()) for ids in lists)]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))

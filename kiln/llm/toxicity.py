@@ -35,6 +35,8 @@ GAPS = [(a, b) for a in range(1, SPAN - 1) for b in range(1, SPAN - a)]
 #: Triples are counted in this many cells, by hash.
 CELLS = 1 << 16
 
+#: Words whose triples are held at a time.
+WORDS_AT_ONCE = 20_000
 #: A longer word is read in pieces of so many letters, which overlap by half.
 PIECE = 64
 #: For scores it is also read in pieces as long as words are, from each letter on; an insult is lost in much longer ones.
@@ -93,8 +95,8 @@ class ToxicityModel:
         if not words:
             return np.zeros(0)
         found = []
-        for i in range(0, len(words), 100_000):  # bounds the memory
-            part = words[i : i + 100_000]
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            part = words[i : i + WORDS_AT_ONCE]
             cells, weight, who = triples(part)
             found.append(np.bincount(who, self.weights[cells] * weight, len(part)) + self.bias)
         return np.concatenate(found)
@@ -166,14 +168,21 @@ def train_toxicity(texts: list[str], toxic: list[bool], landmarks: int = 160, ro
             in_clean[bag] = True
 
     # At first a word is as suspicious as it and its triples are more frequent in toxic documents.
-    cells, weight, who = triples(words)
     seen = [np.zeros(len(words)), np.zeros(len(words))]
     for bag, label in zip(inside, y, strict=True):
         seen[int(label)][bag] += 1
-    clean, bad = (np.bincount(cells, s[who], CELLS) for s in seen)
+    parts = range(0, len(words), WORDS_AT_ONCE)
+    clean, bad = np.zeros(CELLS), np.zeros(CELLS)
+    for i in parts:
+        cells, _, who = triples(words[i : i + WORDS_AT_ONCE])
+        clean += np.bincount(cells, seen[0][i + who], CELLS)
+        bad += np.bincount(cells, seen[1][i + who], CELLS)
     share = bad.sum() / (bad.sum() + clean.sum())
     odds = lambda in_bad, in_clean: np.log((in_bad + 8 * share) / (in_clean + 8 * (1 - share)) * (1 - share) / share)
-    margin = np.bincount(who, odds(bad, clean)[cells] * weight**2, len(words)) + odds(seen[1], seen[0])
+    margin, cell_odds = odds(seen[1], seen[0]), odds(bad, clean)
+    for i in parts:
+        cells, weight, who = triples(words[i : i + WORDS_AT_ONCE])
+        margin[i : i + WORDS_AT_ONCE] += np.bincount(who, cell_odds[cells] * weight**2, len(margin[i : i + WORDS_AT_ONCE]))
     sure = float(np.log(6))  # above this, more than one word of a document may be an insult
 
     random = np.random.default_rng(seed)
@@ -203,7 +212,7 @@ def train_toxicity(texts: list[str], toxic: list[bool], landmarks: int = 160, ro
         often = np.concatenate([often, np.repeat(often, 2) / 4])
         w = _machine(x, sign, np.concatenate([often * len(negative) / often.sum() / 2, np.ones(len(negative))]))
         model = ToxicityModel((root @ w[:-1] @ marks).astype(np.float32), float(w[-1]), 1.0, 0.0)
-        margin, sure = np.bincount(who, model.weights[cells] * weight, len(words)) + model.bias, 0.0
+        margin, sure = model.margins(words), 0.0
     if model is None:
         return ToxicityModel(np.zeros(CELLS, np.float32), 0.0, 0.0, float(np.log(y.mean() / (1 - y.mean()))))
     worst_margins = np.array([margin[bag].max() if len(bag) else model.bias - 1 for bag in inside])
