@@ -17,7 +17,7 @@ from kiln.llm.long_matches import remove_long_matches
 from kiln.llm.mixing import mix_documents
 from kiln.llm.near_duplicates import drop_near_duplicates
 from kiln.llm.quality import fit_quality, score_quality
-from kiln.llm.segmentation import encode_samples, with_spelled_hash
+from kiln.llm.segmentation import encode_with_hash
 from kiln.session import work_dir
 
 
@@ -48,7 +48,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def segmented(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Two different random segmentations of each document into vocabulary pieces, with the hash of the text they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return with_spelled_hash(encode_samples(docs, path, k=2, keep=["doc_id", "source"]), path)
+    return encode_with_hash(docs, path, k=2, keep=["doc_id", "source"])
 
 
 STAGES = [
