@@ -453,7 +453,14 @@ def _encoder(model, k: int, temperature: float, columns: int, decoded: bool):
     return run
 
 
-_MADE = T.StructType.fromDDL("sample int, pieces array<int>, log_probability double, inclusion double, decoded string")
+_MADE = (
+    T.StructType()
+    .add("sample", T.IntegerType())
+    .add("pieces", T.ArrayType(T.IntegerType()))
+    .add("log_probability", T.DoubleType())
+    .add("inclusion", T.DoubleType())
+    .add("decoded", T.StringType())
+)
 
 
 def encode_samples(
