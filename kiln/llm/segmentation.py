@@ -376,7 +376,7 @@ def _words_of(texts: list[str]):
 class _Words:
     """The lattice of the words seen last; it starts anew when it holds ``most_bytes`` of words."""
 
-    def __init__(self, vocabulary: Vocabulary, temperature: float, most_bytes: int = 3_000_000) -> None:
+    def __init__(self, vocabulary: Vocabulary, temperature: float, most_bytes: int = 6_000_000) -> None:
         self.vocabulary, self.temperature, self.most_bytes = vocabulary, temperature, most_bytes
         self.forget()
 
