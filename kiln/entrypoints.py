@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kiln.plans import approx, baskets, models, quality, reports
+from kiln import DEFAULT_AS_OF
+from kiln.plans import approx, baskets, models, quality, reports, silver
 from kiln.plans.model import SalesModel
-from kiln.session import warehouse_dir
+from kiln.schemas import SALES_LINES
+from kiln.session import warehouse_dir, work_dir
+from kiln.sources.batches import BatchLog
 from kiln.sources.store import TableStore
+from kiln.sources.tables import table_path
+from kiln.streaming import merges
 
 
 def _model(spark: SparkSession, source_dir: str) -> SalesModel:
@@ -136,7 +141,6 @@ fact_duplication_impact = _report(quality.fact_duplication_impact)
 def export_fact_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the corrected fact partitioned by order year under the shared work folder."""
     from kiln.plans.jobs import export_fact_by_year as export
-    from kiln.session import work_dir
 
     return export(_model(spark, source_dir).fact_sales_corrected, work_dir(spark, "fact_by_year"))
 
@@ -154,11 +158,35 @@ product_recommendations = _report(models.product_recommendations)
 
 def sample_sales_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Draw the audit sample and store it under the shared work folder for auditors."""
-    from kiln.session import work_dir
 
     folder = work_dir(spark, "sales_audit_sample")
     approx.sample_sales_audit(_model(spark, source_dir)).write.parquet(folder)
     return spark.read.parquet(folder)
 
+late_shipments_by_country = _report(reports.late_shipments_by_country)
+revenue_change_drivers = _report(reports.revenue_change_drivers)
+
+
+def silver_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newer sales extract with one current row per order line, stored as a silver table."""
+    lines = spark.read.schema(SALES_LINES).parquet(table_path(source_dir, "crm_sales_lines"))
+    return _stored(spark, "silver", "crm_sales_lines", silver.silver_sales_lines(lines, DEFAULT_AS_OF))
+
+
+def sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and lines per sales channel of the newer sales extract."""
+    lines = spark.read.schema(SALES_LINES).parquet(table_path(source_dir, "crm_sales_lines"))
+    return reports.sales_by_channel(silver.silver_sales_lines(lines, DEFAULT_AS_OF))
+
+
+def sales_layout_changeover(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the sales fact of the older extract, then add the newer one's lines to it."""
+    model, log = _model(spark, source_dir), BatchLog(spark, work_dir(spark, "sales_fact"))
+    merges.append_sales(model.bronze["crm_sales_details"], log, ["crm_sales_details"], model.customers, model.products)
+    lines = spark.read.schema(SALES_LINES).parquet(table_path(source_dir, "crm_sales_lines"))
+    merges.add_sales_lines(log, ["crm_sales_lines"], silver.silver_sales_lines(lines, DEFAULT_AS_OF), model.customers, model.products)
+    return merges.fact_with_lines(log)
+
+
 layer_reconciliation = _report(quality.layer_reconciliation)
 star_key_coverage = _report(quality.star_key_coverage)

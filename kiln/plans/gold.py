@@ -186,7 +186,7 @@ def in_period(sales: DataFrame, periods: DataFrame, frequent: dict[str, list] |
     return joined.drop("_v_start", "_v_next", "_v_last", "_v_first")
 
 
-def _fact_rows(df: DataFrame, product_key) -> DataFrame:
+def _fact_rows(df: DataFrame, product_key, *more) -> DataFrame:
     return df.select(
         F.col("sls_ord_num").alias("order_number"),
         product_key.alias("product_key"),
@@ -197,6 +197,7 @@ def _fact_rows(df: DataFrame, product_key) -> DataFrame:
         F.col("sls_sales").alias("sales"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *more,
     )
 
 
@@ -222,6 +223,12 @@ def fact_sales_corrected_rows(sales: DataFrame, cust: DataFrame, prd: DataFrame)
     return _fact_rows(sales_linked(sales, cust, prd), F.col("_v_key"))
 
 
+def fact_sales_line_rows(lines: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:
+    """Fact rows of the newer sales extract, with their line number and channel."""
+    more = [F.col("sls_line_num").alias("line_number"), F.col("sls_channel").alias("channel")]
+    return _fact_rows(sales_linked(lines, cust, prd), F.col("_v_key"), *more)
+
+
 def fact_sales_corrected(sales: DataFrame, cust: DataFrame, prd: DataFrame) -> DataFrame:
     """Sales fact with one row per line, linked to the version valid on the order date."""
     return surrogate_key(fact_sales_corrected_rows(sales, cust, prd), FACT_COLUMNS, "order_id")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.keys import rank_within, running_sum
+from kiln.plans import gold
 from kiln.plans.model import SalesModel
 from kiln.session import checkpoint_dir
 
@@ -578,3 +579,57 @@ def customer_360(m: SalesModel, as_of_date: str = DEFAULT_AS_OF_DATE) -> DataFra
         "last_order_date",
         "rfm_code",
     )
+
+
+def late_shipments_by_country(m: SalesModel) -> DataFrame:
+    """Share of sales lines shipped after their due date, per customer country and order year.
+
+    Lines are counted per customer and year first, so the country is looked up
+    once for each of those.
+    """
+    dated = F.col("sls_ship_dt").isNotNull() & F.col("sls_due_dt").isNotNull()
+    counts = m.sales.groupBy("sls_cust_id", F.year("sls_order_dt").alias("order_year")).agg(
+        F.count("*").alias("lines"), F.count_if(dated).alias("dated_lines"), F.count_if(F.col("sls_ship_dt") > F.col("sls_due_dt")).alias("late_lines")
+    )
+    rows = gold.dim_customer_rows(m.customers, m.demographics, m.locations)
+    countries = gold.first_by_key(rows, gold.DIM_CUSTOMER_COLUMNS, "customer_id").select("customer_id", "country")
+    totals = counts.join(countries, F.col("sls_cust_id") == F.col("customer_id"), "left").groupBy("country", "order_year").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "dated_lines", "late_lines")]
+    )
+    return totals.withColumn("late_share", F.try_divide("late_lines", "dated_lines"))
+
+
+def sales_by_channel(lines: DataFrame) -> DataFrame:
+    """Revenue, orders and lines per sales channel, from silver sales lines."""
+    per_order = lines.groupBy("sls_channel", "sls_ord_num").agg(F.sum("sls_sales").alias("revenue"), F.count("*").alias("lines"))
+    return per_order.groupBy(F.col("sls_channel").alias("channel")).agg(
+        _zero(F.sum("revenue")).cast("bigint").alias("revenue"), F.count("sls_ord_num").alias("orders"), F.sum("lines").alias("lines")
+    )
+
+
+def revenue_change_drivers(m: SalesModel) -> DataFrame:
+    """What moved each category's revenue from the year before: volume, price, new and dropped products.
+
+    A product sold in both years changed by volume at the old average price, and
+    by price at the new volume.  The four effects add up to the change.
+    """
+    lines = m.sales_linked.where("sls_order_dt IS NOT NULL AND _v_id IS NOT NULL AND sls_sales IS NOT NULL AND sls_quantity IS NOT NULL")
+    per_version = lines.groupBy("_v_id", F.year("sls_order_dt").alias("year")).agg(F.sum("sls_sales").alias("r"), F.sum("sls_quantity").alias("u"))
+    products = gold.first_by_key(gold.dim_product_rows(m.products, m.categories), gold.DIM_PRODUCT_COLUMNS, "product_id")
+    sold = per_version.join(products.select("product_id", "product_number", "category"), F.col("_v_id") == F.col("product_id"))
+    # Each year's figures count as that year's and as the next year's earlier ones.
+    turns = F.explode(F.array(F.struct(F.col("year").alias("order_year"), F.lit(1).alias("now")), F.struct((F.col("year") + 1).alias("order_year"), F.lit(0).alias("now"))))
+    total = lambda value, now: F.sum(F.when(F.col("now") == now, F.col(value)))
+    both = sold.select("category", "product_number", "r", "u", turns.alias("t")).select("*", "t.*").groupBy("category", "product_number", "order_year").agg(
+        total("r", 0).alias("r0"), total("u", 0).alias("u0"), total("r", 1).alias("r1"), total("u", 1).alias("u1")
+    )
+    at_old_price = F.col("u1") * F.col("r0") / F.col("u0")
+    effects = both.groupBy("category", "order_year").agg(
+        F.sum("r0").alias("prev_revenue"),
+        F.sum("r1").alias("revenue"),
+        F.round(F.coalesce(F.sum((F.col("u1") - F.col("u0")) * F.col("r0") / F.col("u0")), F.lit(0.0)), 2).alias("volume_effect"),
+        F.round(F.coalesce(F.sum(F.col("r1") - at_old_price), F.lit(0.0)), 2).alias("price_effect"),
+        _zero(F.sum(F.when(F.col("r0").isNull(), F.col("r1")))).alias("new_products"),
+        _zero(-F.sum(F.when(F.col("r1").isNull(), F.col("r0")))).alias("dropped_products"),
+    )
+    return effects.where("prev_revenue IS NOT NULL AND revenue IS NOT NULL")

@@ -27,7 +27,7 @@ from kiln.functions.cleanse import (
 )
 from kiln.operators.keys import derive_validity, latest_per_key
 from kiln.operators.lookups import drop_null_keys
-from kiln.schemas import SILVER
+from kiln.schemas import SALES_LINES, SILVER, SILVER_SALES_LINES
 from kiln.sources.tables import conform_schema
 
 PROFILES = ("literal", "corrected")
@@ -164,8 +164,8 @@ def sales_dates(order: Column, ship: Column, due: Column, profile: str) -> tuple
     raise ValueError(f"profile must be one of {PROFILES}, got {profile!r}")
 
 
-def cleanse_sales(bronze: DataFrame, profile: str) -> DataFrame:
-    """Sales lines with typed dates and repaired measures, one row per input row."""
+def cleanse_sales(bronze: DataFrame, profile: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Sales lines with typed dates and repaired measures, one row per input row; columns ``keep`` stay as they are."""
     order_dt, ship_dt, due_dt = sales_dates(
         F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt"), profile
     )
@@ -177,6 +177,7 @@ def cleanse_sales(bronze: DataFrame, profile: str) -> DataFrame:
         ship_dt.alias("_ship_dt"),
         due_dt.alias("_due_dt"),
         *MEASURES,
+        *keep,
     )
     repaired = with_repaired_measures(dated, profile, ("_sales", "_qty", "_price"))
     return repaired.select(
@@ -189,6 +190,7 @@ def cleanse_sales(bronze: DataFrame, profile: str) -> DataFrame:
         F.col("_sales").alias("sls_sales"),
         F.col("_qty").alias("sls_quantity"),
         F.col("_price").alias("sls_price"),
+        *keep,
     )
 
 
@@ -198,6 +200,24 @@ def silver_sales(bronze: DataFrame, as_of: str, profile: str) -> DataFrame:
     return conform(out, "crm_sales_details")
 
 
+def silver_sales_lines(bronze: DataFrame, as_of: str) -> DataFrame:
+    """One current row for each order line of the newer sales extract.
+
+    Rows with the same order and line number are deliveries of one line, of which
+    the latest sent holds (the greatest row of several).  Rows without a line
+    number can't be told apart from others and all stay.
+    """
+    key = ["sls_ord_num", "sls_line_num"]
+    rest = [f.name for f in SALES_LINES.fields if f.name not in (*key, "sls_sent_dt")]
+    numbered = bronze.where("sls_ord_num IS NOT NULL AND sls_line_num IS NOT NULL")
+    newest = numbered.groupBy(*key).agg(F.max(F.struct("sls_sent_dt", *rest)).alias("_row")).select(*key, *[F.col("_row")[c].alias(c) for c in rest])
+    rows = newest.union(bronze.where("sls_ord_num IS NULL OR sls_line_num IS NULL").select(*key, *rest))
+    channel = F.upper(trim_spaces(F.col("sls_channel")))
+    cleansed = cleanse_sales(rows, "corrected", keep=("sls_line_num", "sls_channel"))
+    named = cleansed.withColumn("sls_channel", F.coalesce(F.nullif(channel, F.lit("")), F.lit(codes.NOT_AVAILABLE)))
+    return conform_schema(load_timestamp(named, as_of), SILVER_SALES_LINES)
+
+
 def silver_demographics(bronze: DataFrame, as_of: str) -> DataFrame:
     """ERP demographics: id aligned to the CRM number, future birth dates removed, gender decoded."""
     out = bronze.select(

@@ -96,6 +96,18 @@ GOLD = {
     ),
 }
 
+# The CRM's newer extract of sales lines, beside crm_sales_details.
+SALES_LINES = _schema(
+    "sls_ord_num STRING, sls_line_num BIGINT, sls_prd_key STRING, sls_cust_id BIGINT, sls_channel STRING, "
+    "sls_order_dt STRING, sls_ship_dt STRING, sls_due_dt STRING, sls_sales INT, sls_quantity INT, sls_price INT, "
+    "sls_sent_dt DATE"
+)
+SILVER_SALES_LINES = _schema(
+    "sls_ord_num STRING, sls_line_num BIGINT, sls_prd_key STRING, sls_cust_id BIGINT, sls_channel STRING, "
+    "sls_order_dt DATE, sls_ship_dt DATE, sls_due_dt DATE, sls_sales INT, sls_quantity INT, sls_price INT, "
+    "dwh_create_date TIMESTAMP_NTZ"
+)
+
 AUDIT = _schema(
     "layer STRING, table_name STRING, status STRING, rows_loaded BIGINT, rows_rejected BIGINT, "
     "started_at TIMESTAMP_NTZ, seconds DOUBLE, error STRING, run_id STRING, error_code STRING, error_state STRING"

@@ -85,6 +85,25 @@ def fact_table(log: BatchLog) -> DataFrame:
     return log.read("fact_sales", FACT)
 
 
+FACT_WITH_LINES = extended(FACT, "line_number BIGINT, channel STRING")
+
+
+def add_sales_lines(log: BatchLog, sources: list[str], lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
+    """Add silver lines of the newer extract to the stored fact, which gains a line number and a channel.
+
+    Stored files stay as they are: read with the longer schema (see
+    :func:`fact_with_lines`), their rows have neither, and :func:`fact_table` still
+    shows the earlier columns of all rows.  Sources that were added before add nothing.
+    """
+    if log.new_sources(sources):
+        log.apply(sources, {"fact_sales": gold.fact_sales_line_rows(lines, customers, products)})
+
+
+def fact_with_lines(log: BatchLog) -> DataFrame:
+    columns = ["order_number", "line_number", "product_key", "customer_id", "channel"]
+    return log.read("fact_sales", FACT_WITH_LINES).select(*columns, "order_date", "ship_date", "due_date", "sales", "quantity", "price")
+
+
 def apply_files(
     log: BatchLog, source_dir: str, schema: T.StructType, checkpoint: str, apply: Callable[[DataFrame, list[str]], None], max_files: int = 1
 ) -> None:
