@@ -45,7 +45,8 @@ def paragraph_sums(text: Column) -> Column:
     whole = F.coalesce(text, F.lit(""))
     zero = F.lit(0).cast("long")
     paragraphs = F.split(whole, "\n")
-    phrases = F.transform(F.split(whole, rf"(?<={PHRASE_ENDS})\s+|\n"), lambda p: F.xxhash64(p))
+    # Spaces between phrases don't include line ends, so a paragraph's phrases don't depend on its neighbours.
+    phrases = F.transform(F.split(whole, rf"(?<={PHRASE_ENDS})[^\S\n]+|\n"), lambda p: F.xxhash64(p))
 
     def exact(lane: Column) -> Column:
         # The lane number is hashed first: it seeds the hash, so lanes collide independently.
@@ -64,6 +65,16 @@ def paragraph_sums(text: Column) -> Column:
     return F.concat(lanes, F.flatten(F.transform(F.array(phrases), counters)))
 
 
+def add_paragraph(sums: Column, paragraph: Column) -> Column:
+    """The sums of a document after a paragraph (a text without line breaks) is put in anywhere."""
+    return F.zip_with(sums, paragraph_sums(paragraph), lambda a, b: (a + b).bitwiseAND(F.lit(_LOW_62)))
+
+
+def remove_paragraph(sums: Column, paragraph: Column) -> Column:
+    """The sums of a document after one of its paragraphs is taken out."""
+    return F.zip_with(sums, paragraph_sums(paragraph), lambda a, b: (a - b).bitwiseAND(F.lit(_LOW_62)))
+
+
 def fingerprint_text(sums: Column) -> Column:
     """The sums as a string of hexadecimal digits; equal strings exactly for equal sums."""
     return F.array_join(F.transform(sums, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
