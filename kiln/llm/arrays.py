@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: Which bytes separate words: space, and tab to carriage return.
 SEPARATOR = np.zeros(256, bool)
@@ -19,7 +22,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20, text: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], most_bytes: int = 1 << 20, text: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``most_bytes`` of text (one row at least), which bounds the memory of a task."""
     for batch in batches:
         if not batch.num_rows:
@@ -31,6 +34,38 @@ def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20, text: s
             yield batch.slice(a, b - a)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with each ``text`` compressed by itself, so that less is moved and stored when rows are shuffled."""
+    place = docs.columns.index("text")
+    fields = [T.StructField(f.name, T.BinaryType()) if f.name == "text" else f for f in docs.schema.fields]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            for part in slices([batch], 1 << 23):
+                texts = part.column(place).cast(pa.large_binary())
+                small = pa.array([pack(t.as_buffer()) if t.is_valid else None for t in texts], pa.binary())
+                yield pa.RecordBatch.from_arrays([small if i == place else c for i, c in enumerate(part.columns)], part.schema.names)
+
+    return docs.mapInArrow(run, T.StructType(fields))
+
+
+def unpacked(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Packed rows in slices of about ``most_bytes`` of text (one row at least), their ``text`` as bytes of UTF-8, empty for null."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        place = batch.schema.get_field_index("text")
+        texts, size, first = [], 0, 0
+        for number, small in enumerate(batch.column(place), 1):
+            texts.append(unpack(small.as_buffer()) if small.is_valid else b"")
+            size += len(texts[-1])
+            if size >= most_bytes or number == batch.num_rows:
+                columns = batch.slice(first, len(texts)).columns
+                columns[place] = pa.array(texts, pa.large_binary())
+                yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+                texts, size, first = [], 0, number
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts (or binaries) after each other, and where each begins, with the end added.  Null texts are empty."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.llm import arrays
 from kiln.llm.repeats import blocks_by_key, merged, named_rows, repeated_pieces, without_spans
 
 
@@ -122,10 +123,9 @@ def repeated_bytes(docs: DataFrame, length: int = 200, gram: int = 64) -> DataFr
 
 
 def _cut(batches):
-    for batch in batches:
+    for batch in arrays.unpacked(batches):
         made = []
-        for text, begins, ends in zip(batch["text"].to_pylist(), batch["begins"].to_pylist(), batch["ends"].to_pylist(), strict=True):
-            data = (text or "").encode("utf-8", "surrogatepass")
+        for data, begins, ends in zip(batch["text"].to_pylist(), batch["begins"].to_pylist(), batch["ends"].to_pylist(), strict=True):
             begins, ends = merged(np.array(begins, np.int64), np.array(ends, np.int64))
             kept = b"".join(data[a:b] for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(data)], strict=True))
             made.append((len(data), len(data) - len(kept), len(begins), kept))

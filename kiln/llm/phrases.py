@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.llm import arrays
 from kiln.llm.repeats import blocks_by_key, merged, named_rows, repeated_pieces, without_spans
 
 
@@ -89,14 +90,14 @@ def repeated_words(docs: DataFrame, window: int = 20, gram: int = 6) -> DataFram
 
 
 def _cut(batches):
-    for batch in batches:
+    for batch in arrays.unpacked(batches):
         made = []
         for text, begins, ends in zip(batch["text"].to_pylist(), batch["begins"].to_pylist(), batch["ends"].to_pylist(), strict=True):
-            words = (text or "").encode("utf-8", "surrogatepass").split()  # at the same six characters as everywhere
+            words = text.split()  # at the same six characters as everywhere
             begins, ends = merged(np.array(begins, np.int64), np.array(ends, np.int64))
             kept = [w for a, b in zip([0, *ends.tolist()], [*begins.tolist(), len(words)], strict=True) for w in words[a:b]]
-            made.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
-        columns = [pa.array([m[i] for m in made], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.string()))]
+            made.append((len(words), len(words) - len(kept), b" ".join(kept)))
+        columns = [pa.array([m[i] for m in made], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "n_words", "n_removed", "kept"])
 
 
@@ -112,4 +113,4 @@ def remove_repeated_phrases(docs: DataFrame, window: int = 20) -> DataFrame:
     named = named_rows(docs.select("doc_id", "text"))
     cut = without_spans(named, repeated_words(named, window))
     rows = cut.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "begins", "ends")
-    return rows.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept string")
+    return rows.mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept binary").withColumn("kept", F.col("kept").cast("string"))

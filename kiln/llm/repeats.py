@@ -119,7 +119,7 @@ def repeated_pieces(docs: DataFrame, window: int, gram: int, by_words: bool, mos
             yield pa.RecordBatch.from_arrays([batch["row"], arrays.as_lists(keys, np.searchsorted(text, np.arange(batch.num_rows + 1)))], ["row", "keys"])
 
     def pieces_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches):
+        for batch in arrays.unpacked(batches):
             data, values, firsts, begins, ends = _units(batch["text"], by_words)
             text, first, last, keys, anchor = anchored_runs(values, firsts, window, gram)
             lists = batch["keys"]
@@ -139,7 +139,8 @@ def repeated_pieces(docs: DataFrame, window: int, gram: int, by_words: bool, mos
     anchors = spark.read.parquet(f"{folder}/keys").select("row", F.explode("keys").alias("key"))
     twice = anchors.groupBy("key").count().where("count > 1").select("key")
     listed = anchors.join(twice, "key").groupBy("row").agg(F.collect_set("key").alias("keys"))  # no longer than the text
-    found = docs.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text").join(listed, "row").mapInArrow(pieces_of, _PIECES)
+    texts = arrays.packed(docs.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text"))
+    found = texts.join(listed, "row").mapInArrow(pieces_of, _PIECES)
     done, width = None, window - gram + 1
     while True:
         found.withColumns({"hash": F.xxhash64("piece"), "size": F.length("piece")}).write.parquet(f"{folder}/pieces-{width}")
@@ -190,6 +191,6 @@ def named_rows(docs: DataFrame) -> DataFrame:
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``docs`` with ``begins`` and ``ends``, the lists of the ``row``'s spans to remove from ``spans`` (row, begin, end)."""
+    """``docs``, packed, with ``begins`` and ``ends``, the lists of the ``row``'s spans to remove from ``spans`` (row, begin, end)."""
     lists = spans.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("s"))
-    return docs.join(lists, "row", "left").withColumns({f"{x}s": F.coalesce(F.col(f"s.{x}"), F.array().cast("array<long>")) for x in ("begin", "end")}).drop("s")
+    return arrays.packed(docs).join(lists, "row", "left").withColumns({f"{x}s": F.coalesce(F.col(f"s.{x}"), F.array().cast("array<long>")) for x in ("begin", "end")}).drop("s")
