@@ -102,6 +102,12 @@ def _split(pieces: DataFrame, window: int, width: int, by_words: bool) -> DataFr
     return pieces.select("key", "piece", "row", "doc_id", "start", "lead").mapInArrow(run, _PIECES)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows``, written to a new folder and read from it."""
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def repeated_pieces(docs: DataFrame, window: int, gram: int, by_words: bool, most_bytes: int = 1 << 20) -> DataFrame:
     """``key, hash, piece, row, doc_id, start``: all pieces whose key occurs more than once.
 
@@ -133,20 +139,21 @@ def repeated_pieces(docs: DataFrame, window: int, gram: int, by_words: bool, mos
             places = [pa.array(first - firsts[text]), pa.array(anchor - first)]
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), piece, *rows.columns, *places], ["key", "piece", "row", "doc_id", "start", "lead"])
 
-    spark = docs.sparkSession
-    folder = work_dir(spark, "repeats")
-    docs.select("row", "text").mapInArrow(keys_of, "row long, keys array<long>").write.parquet(f"{folder}/keys")
-    anchors = spark.read.parquet(f"{folder}/keys").select("row", F.explode("keys").alias("key"))
+    folder = work_dir(docs.sparkSession, "repeats")
+    anchors = _stored(docs.select("row", "text").mapInArrow(keys_of, "row long, keys array<long>"), f"{folder}/keys").select("row", F.explode("keys").alias("key"))
     twice = anchors.groupBy("key").count().where("count > 1").select("key")
     listed = anchors.join(twice, "key").groupBy("row").agg(F.collect_set("key").alias("keys"))  # no longer than the text
     texts = arrays.packed(docs.select("row", F.col("doc_id").cast("long").alias("doc_id"), "text"))
     found = texts.join(listed, "row").mapInArrow(pieces_of, _PIECES)
     done, width = None, window - gram + 1
     while True:
-        found.withColumns({"hash": F.xxhash64("piece"), "size": F.length("piece")}).write.parquet(f"{folder}/pieces-{width}")
-        pieces = spark.read.parquet(f"{folder}/pieces-{width}")
-        different = pieces.groupBy("key", "hash").agg(F.max("size").alias("size")).groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
-        large = different.where((F.col("size") > most_bytes) & (F.col("n") > 1)).select("key").checkpoint()
+        pieces = _stored(found.withColumns({"hash": F.xxhash64("piece"), "size": F.length("piece")}), f"{folder}/pieces-{width}")
+        # Few keys are large with all their pieces, and only of those the different ones are found out.
+        # As stored tables of known size they go to every task if they are small, so the pieces stay where they are.
+        heavy = _stored(pieces.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > most_bytes).select("key"), f"{folder}/heavy-{width}")
+        different = pieces.select("key", "hash", "size").join(heavy, "key", "left_semi").groupBy("key", "hash").agg(F.max("size").alias("size"))
+        sizes = different.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+        large = _stored(sizes.where((F.col("size") > most_bytes) & (F.col("n") > 1)).select("key"), f"{folder}/large-{width}")
         split = width > 1 and not large.isEmpty()
         small = (pieces.join(large, "key", "left_anti") if split else pieces).select("key", "hash", "piece", "row", "doc_id", "start")
         done = small if done is None else done.union(small)
