@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from kiln.plans.quality import sales_rule_counts
 from kiln.plans.silver import cleanse_sales
@@ -26,11 +27,17 @@ def read_sales_stream(spark: SparkSession, source_dir: str, max_files: int = 1)
     )
 
 
-def _run(writer) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def _run(*writers: DataStreamWriter) -> None:
+    """Run streaming queries side by side until the available files are processed; if one fails, all stop."""
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(availableNow=True).start())
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def stream_ingest_sales(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str) -> DataFrame:
@@ -49,8 +56,8 @@ def stream_ingest_sales(spark: SparkSession, source_dir: str, sink_dir: str, che
     return spark.read.parquet(sink_dir)
 
 
-def _snapshot_writer(path: str):
-    """foreachBatch sink that replaces ``path`` with the batch (a complete-mode snapshot).
+def _snapshots(totals: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Writer that replaces ``path`` with the complete running totals after each batch.
 
     Replaying a batch after a restart writes the same snapshot again.
     """
@@ -58,13 +65,13 @@ def _snapshot_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(path)
 
-    return write
+    return totals.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def stream_sales_trends(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
     """Keep monthly revenue, orders and lines current while sales lines stream in.
 
-    Two streaming queries share the source.  One aggregates revenue and
+    Two streaming queries advance side by side over the source.  One aggregates revenue and
     lines per order month; the other de-duplicates (month, order) pairs in
     the state store and counts them per month.  Months are never closed, so
     late lines of old months still count, and each batch costs state lookups
@@ -80,11 +87,6 @@ def stream_sales_trends(spark: SparkSession, source_dir: str, out_dir: str, chec
     sums = monthly(read_sales_stream(spark, source_dir)).groupBy("month_start").agg(
         F.sum("sls_sales").cast("bigint").alias("revenue"), F.count(F.lit(1)).alias("lines")
     )
-    _run(
-        sums.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(f"{out}/sums"))
-        .option("checkpointLocation", f"{ckpt}/sums")
-    )
     orders = (
         monthly(read_sales_stream(spark, source_dir))
         .select("month_start", "sls_ord_num")
@@ -92,11 +94,7 @@ def stream_sales_trends(spark: SparkSession, source_dir: str, out_dir: str, chec
         .groupBy("month_start")
         .agg(F.count(F.lit(1)).alias("orders"))
     )
-    _run(
-        orders.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(f"{out}/orders"))
-        .option("checkpointLocation", f"{ckpt}/orders")
-    )
+    _run(_snapshots(sums, f"{out}/sums", f"{ckpt}/sums"), _snapshots(orders, f"{out}/orders", f"{ckpt}/orders"))
     totals = spark.read.parquet(f"{out}/sums").drop("batch_id")
     counts = spark.read.parquet(f"{out}/orders").select(F.col("month_start").alias("_m"), "orders")
     joined = totals.join(counts, F.col("month_start").eqNullSafe(F.col("_m")), "left")
@@ -131,23 +129,12 @@ def stream_quality_counts(spark: SparkSession, source_dir: str, out_dir: str, ch
     repeated lines are rows minus distinct rows.  Each writes its full
     running snapshot per batch, so a replayed batch rewrites the same values.
     """
-    out = out_dir.rstrip("/")
-    snapshot = _snapshot_writer
-
+    out, ckpt = out_dir.rstrip("/"), checkpoint.rstrip("/")
     counts = sales_rule_counts(read_sales_stream(spark, source_dir))
-    _run(
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(snapshot(f"{out}/rules"))
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/rules")
-    )
     distinct = read_sales_stream(spark, source_dir).dropDuplicates(SALES_COLUMNS).agg(
         F.count(F.lit(1)).alias("distinct_rows")
     )
-    _run(
-        distinct.writeStream.outputMode("complete")
-        .foreachBatch(snapshot(f"{out}/distinct"))
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/distinct")
-    )
+    _run(_snapshots(counts, f"{out}/rules", f"{ckpt}/rules"), _snapshots(distinct, f"{out}/distinct", f"{ckpt}/distinct"))
     distinct_rows = spark.read.parquet(f"{out}/distinct").first()["distinct_rows"]
     rows = spark.read.parquet(f"{out}/rules").withColumn(
         "repeated_line", F.col("checked_rows") - F.lit(distinct_rows)

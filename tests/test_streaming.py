@@ -41,3 +41,21 @@ def test_ingest_restart_from_checkpoint(spark, workdir):
     again = sales_stream.stream_ingest_sales(spark, source, sink, ckpt)
     want = bag(model.sales.drop("dwh_create_date"))
     assert bag(got) == want and bag(again) == want
+
+
+def test_running_totals_advance_together_and_survive_a_restart(spark, workdir):
+    folder = os.path.join(data_root(), "sf0.001")
+    model = SalesModel.from_folder(spark, folder)
+    staged = _split(spark, "crm_sales_details", os.path.join(workdir, "staged"), 3)
+    arriving = os.path.join(workdir, "arriving")
+    os.makedirs(arriving)
+    source, out, ckpt = os.path.join(arriving, "batch-*"), os.path.join(workdir, "out"), os.path.join(workdir, "ckpt")
+    for paths in (staged[:2], staged[2:]):
+        for path in paths:
+            os.rename(path, os.path.join(arriving, os.path.basename(path)))
+        trends = sales_stream.stream_sales_trends(spark, source, out, ckpt)
+        batches = {spark.read.parquet(f"{out}/{part}").agg(F.max("batch_id")).first()[0] for part in ("sums", "orders")}
+        assert len(batches) == 1
+    month = F.trunc("sls_order_dt", "month").alias("month_start")
+    want = model.sales.groupBy(month).agg(F.sum("sls_sales"), F.countDistinct("sls_ord_num"), F.count("*"))
+    assert bag(trends) == bag(want)
