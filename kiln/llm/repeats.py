@@ -148,11 +148,9 @@ def repeated_pieces(docs: DataFrame, window: int, gram: int, by_words: bool, mos
     done, width = None, window - gram + 1
     while True:
         pieces = _stored(found.withColumns({"hash": F.xxhash64("piece"), "size": F.length("piece")}), f"{folder}/pieces-{width}")
-        # Few keys are large with all their pieces, and only of those the different ones are found out.
-        # As stored tables of known size they go to every task if they are small, so the pieces stay where they are.
-        heavy = _stored(pieces.groupBy("key").agg(F.sum("size").alias("size")).where(F.col("size") > most_bytes).select("key"), f"{folder}/heavy-{width}")
-        different = pieces.select("key", "hash", "size").join(heavy, "key", "left_semi").groupBy("key", "hash").agg(F.max("size").alias("size"))
+        different = pieces.groupBy("key", "hash").agg(F.max("size").alias("size"))
         sizes = different.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("n"))
+        # As a stored table of known size it goes to every task if it is small, so the other pieces stay where they are.
         large = _stored(sizes.where((F.col("size") > most_bytes) & (F.col("n") > 1)).select("key"), f"{folder}/large-{width}")
         split = width > 1 and not large.isEmpty()
         small = (pieces.join(large, "key", "left_anti") if split else pieces).select("key", "hash", "piece", "row", "doc_id", "start")
