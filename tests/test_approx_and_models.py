@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from kiln.plans import approx, models
@@ -113,3 +114,10 @@ def test_linear_trend_recovers_an_exact_line(spark):
     for m in (1, 2, 3):
         assert abs(got[("A", dt.date(2024, m, 1))] - (100 + 10 * (11 + m))) < 1e-6
         assert abs(got[("B", dt.date(2024, m, 1))] - 50) < 1e-6
+
+
+def test_churn_scores_after_metrics_were_observed(spark, model):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert models.churn_prediction(model).collect()
