@@ -11,7 +11,11 @@ The file is read with Spark's text source, so it is split across tasks like
 any other file.  Line numbers are recovered without a single-task pass:
 within one file split the rows come in order, so a row's position in its
 split plus the line counts of the file's earlier splits gives its line
-number.  Split counts form a table of one row per split.
+number.  Split counts form a small table of one row per split, which every
+task gets whole, so the lines themselves are never shuffled.
+
+A long extract may come as a folder of parts (``parts=True``): together, in the
+order of their names, they are one file with one header and one line numbering.
 """
 
 from __future__ import annotations
@@ -24,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path)
     return raw.select(
@@ -35,16 +38,17 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _numbered(lines: DataFrame) -> DataFrame:
-    """Add ``_line``: the 1-based line number of each row within its physical file."""
+def _numbered(lines: DataFrame, parts: bool) -> DataFrame:
+    """Add ``_line``: the 1-based line number of each row within its physical file, or within all parts."""
     blocks = lines.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
-    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.orderBy("_file", "_block") if parts else Window.partitionBy("_file").orderBy("_block")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    return lines.join(offsets, ["_file", "_block"]).withColumn(
+    return lines.join(F.broadcast(offsets), ["_file", "_block"]).withColumn(
         "_line", F.col("_offset") + (F.col("_mid") - F.col("_first")) + 1
     )
 
@@ -61,17 +65,17 @@ def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
     return F.when(~empty, value), empty | value.isNotNull()
 
 
-def parse_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def parse_extract(spark: SparkSession, path: str, schema: T.StructType, parts: bool = False) -> DataFrame:
     """All data lines of the extract with typed fields, ``_accepted``, ``_raw`` and ``_fields``.
 
-    The header (line 1 of each file) is dropped.
+    The header (line 1 of each file, or of the first of ``parts``) is dropped.
     """
-    lines = _numbered(_read_lines(spark, path)).where(F.col("_line") > 1)
-    parts = F.split(F.col("_raw"), ",", -1)
+    lines = _numbered(_read_lines(spark, path), parts).where(F.col("_line") > 1)
+    fields = F.split(F.col("_raw"), ",", -1)
     typed = []
-    oks = [F.size(parts) == F.lit(len(schema.fields))]
+    oks = [F.size(fields) == F.lit(len(schema.fields))]
     for i, field in enumerate(schema.fields):
-        value, ok = _typed(F.get(parts, i), field.dataType)
+        value, ok = _typed(F.get(fields, i), field.dataType)
         typed.append(value.cast(field.dataType).alias(field.name))
         oks.append(ok)
     accepted = oks[0]
@@ -81,7 +85,7 @@ def parse_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         *typed,
         accepted.alias("_accepted"),
         "_raw",
-        F.size(parts).alias("_fields"),
+        F.size(fields).alias("_fields"),
         "_line",
         "_file",
     )
@@ -95,13 +99,15 @@ class Extract:
     rejected: DataFrame
 
 
-def read_extract(spark: SparkSession, path: str, schema: T.StructType, file_name: str | None = None) -> Extract:
-    """Read an extract file by position with its declared schema.
+def read_extract(
+    spark: SparkSession, path: str, schema: T.StructType, file_name: str | None = None, parts: bool = False
+) -> Extract:
+    """Read an extract file, or a folder of its ``parts``, by position with its declared schema.
 
     ``rejected`` has one row per rejected line: file_name (``file_name`` or
     the path's base name), line_number, raw_line and field_count.
     """
-    parsed = parse_extract(spark, path, schema)
+    parsed = parse_extract(spark, path, schema, parts)
     label = file_name or os.path.basename(path.rstrip("/"))
     rows = parsed.where(F.col("_accepted")).select(*[f.name for f in schema.fields])
     rejected = parsed.where(~F.col("_accepted")).select(

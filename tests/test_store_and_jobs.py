@@ -189,3 +189,16 @@ def test_gold_relations_have_declared_schemas(spark):
         ("fact_sales", model.fact_sales_corrected),
     ):
         assert [(f.name, f.dataType) for f in frame.schema.fields] == [(f.name, f.dataType) for f in GOLD[name].fields]
+
+
+def test_parts_of_an_extract_are_one_file(spark, workdir):
+    names = BRONZE["erp_loc_a101"].names
+    folder = os.path.join(workdir, "erp_loc_a101.csv")
+    os.makedirs(folder)
+    # Made-up lines; the second part begins with a row, and two lines have a field too many.
+    _write_lines(os.path.join(folder, "part-00000.txt"), [",".join(names), "A1,DE", "A2,US,x"])
+    _write_lines(os.path.join(folder, "part-00001.txt"), ["A3,FR", "A4,GB", "A5,,"])
+    extract = read_extract(spark, folder, BRONZE["erp_loc_a101"], parts=True)
+    assert sorted(tuple(r) for r in extract.rows.collect()) == [("A1", "DE"), ("A3", "FR"), ("A4", "GB")]
+    rejected = sorted((r["file_name"], r["line_number"], r["raw_line"]) for r in extract.rejected.collect())
+    assert rejected == [("erp_loc_a101.csv", 3, "A2,US,x"), ("erp_loc_a101.csv", 6, "A5,,")]
