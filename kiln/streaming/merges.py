@@ -120,24 +120,24 @@ def apply_files(
     query.awaitTermination()
 
 
-def upsert_customers(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, as_of: str) -> DataFrame:
+def upsert_customers(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, as_of: str, max_files: int = 1) -> DataFrame:
     """Merge arriving customer record files into the keyed customer table; returns it."""
     log = BatchLog(spark, table_dir)
-    apply_files(log, source_dir, BRONZE["crm_cust_info"], checkpoint, lambda rows, files: merge_customers(rows, log, files))
+    apply_files(log, source_dir, BRONZE["crm_cust_info"], checkpoint, lambda rows, files: merge_customers(rows, log, files), max_files)
     return customer_table(log, as_of)
 
 
-def scd2_product_history(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, as_of: str) -> DataFrame:
+def scd2_product_history(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, as_of: str, max_files: int = 1) -> DataFrame:
     """Maintain the product version history from arriving product files; returns it."""
     log = BatchLog(spark, table_dir)
-    apply_files(log, source_dir, BRONZE["crm_prd_info"], checkpoint, lambda rows, files: merge_products(rows, log, files))
+    apply_files(log, source_dir, BRONZE["crm_prd_info"], checkpoint, lambda rows, files: merge_products(rows, log, files), max_files)
     return product_history(log, as_of)
 
 
 def incremental_fact_append(
-    spark: SparkSession, source_dir: str, fact_dir: str, checkpoint: str, customers: DataFrame, products: DataFrame
+    spark: SparkSession, source_dir: str, fact_dir: str, checkpoint: str, customers: DataFrame, products: DataFrame, max_files: int = 1
 ) -> DataFrame:
     """Append arriving sales files to the stored corrected fact; returns the fact."""
     log = BatchLog(spark, fact_dir)
-    apply_files(log, source_dir, BRONZE["crm_sales_details"], checkpoint, lambda rows, files: append_sales(rows, log, files, customers, products))
+    apply_files(log, source_dir, BRONZE["crm_sales_details"], checkpoint, lambda rows, files: append_sales(rows, log, files, customers, products), max_files)
     return fact_table(log)
