@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from kiln.plans.model import SalesModel
+from kiln.schemas import BRONZE
 from kiln.sources.tables import read_source
 from kiln.streaming import sales_stream
 from tests.conftest import data_root
@@ -59,3 +60,15 @@ def test_running_totals_advance_together_and_survive_a_restart(spark, workdir):
     month = F.trunc("sls_order_dt", "month").alias("month_start")
     want = model.sales.groupBy(month).agg(F.sum("sls_sales"), F.countDistinct("sls_ord_num"), F.count("*"))
     assert bag(trends) == bag(want)
+
+
+def test_seen_rows_are_kept_on_disk_and_settings_stay(spark, tmp_path):
+    row = ("SO1", "AB-1", 1, "20200101", "20200102", "20200103", 10, 1, 10)
+    for i in range(4):
+        spark.createDataFrame([row, ("SO2", *row[1:])], BRONZE["crm_sales_details"]).coalesce(1).write.parquet(f"{tmp_path}/in/batch-{i}")
+    out = sales_stream.stream_dedup_sales(spark, f"{tmp_path}/in/batch-*", f"{tmp_path}/out", f"{tmp_path}/ckpt", max_files=2)
+    assert sorted(r["sls_ord_num"] for r in out.collect()) == ["SO1", "SO2"]
+    assert len([f for f in os.listdir(tmp_path / "ckpt" / "commits") if f.isdigit()]) == 2
+    stored = {os.path.splitext(f)[1] for _, _, files in os.walk(tmp_path / "ckpt" / "state") for f in files}
+    assert ".zip" in stored and ".delta" not in stored
+    assert spark.conf.get(sales_stream.STATE_STORE, None) is None
