@@ -1,33 +1,47 @@
 """Approximate nearest neighbours by inner product: NN-descent and greedy graph search.
 
 Each vector keeps its nearest vectors found so far.  A neighbour of a neighbour
-is likely to be a neighbour: in each round the vectors that meet at a common
-neighbour are compared with each other, and each keeps the best.  A query then
-walks the finished graph, always on from the best vectors that it has found,
-until none of them is left to go on from.  How many it keeps on its way is
-settled on some of the queries, whose nearest vectors are worked out in full.
-
-Equal vectors are one node of the graph, however many there are.  For the graph
-all vectors are brought to one length by an extra coordinate, after which the
-largest inner product is the smallest angle.  Vectors that are null, zero, or
-hold null or non-finite components take no part.
+is likely to be a neighbour: in each round every vector is compared with those
+around its neighbours, and keeps the best.  A query then walks the finished
+graph, always on from the best vectors that it has found, until none of them is
+left to go on from.
+
+A graph over a whole table would move every vector many times.  Here Spark deals
+the vectors at random into shares that a task can hold, and sends each query to
+every share; a share consists of small graphs, and the best of what a query finds
+in all of them are its nearest.  How many vectors a walk keeps on its way is
+settled in each share on some of the queries, compared with all its vectors.
+
+Equal vectors are one node, however many there are.  For a graph all vectors are
+brought to one length by an extra coordinate, after which the largest inner
+product is the smallest angle.  Vectors that are null, zero, or hold null or
+non-finite components take no part.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Neighbours that a node keeps, and how many of each direction meet in a round.
+#: Neighbours that a node keeps, and how many of each direction lead on in a round.
 DEGREE = 30
-MEETING = 20
-#: The graph is finished when a round changes no more than this share of its edges.
-SETTLED = 0.03
+MEETING = 10
+#: A graph is finished when a round changes no more than this share of its edges.
+SETTLED = 0.02
+#: Vectors in a graph, about, and the most numbers that the vectors of a share have, about.
+GRAPH = 4096
+SHARE = 1 << 23
+#: There are so many shares, if they are graphs at least, for as many tasks.
+TASKS = 16
 #: Share of the nearest vectors that the sample's walks have to find, and the sample's size.
 RECALL = 0.95
-SAMPLE = 200
+SAMPLE = 64
+#: The most queries that a task takes, about.
+QUERIES = 1 << 16
 
 
 def inner_product(a: Column, b: Column) -> Column:
@@ -43,184 +57,178 @@ def usable_vectors(vectors: DataFrame, id_: str = "vec_id", vector: str = "embed
     return vectors.where(usable).select(F.col(id_).cast("long").alias("id"), F.col(vector).alias("vector"))
 
 
-def _nearest(found: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` best rows ``a, b, score`` of each ``a``, and the ``turn`` in which each was found first."""
-    best = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    distinct = found.where("a <> b").groupBy("a", "b").agg(F.max("score").alias("score"), F.min("turn").alias("turn"))
-    return distinct.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= keep)
-
-
-def _pairs(ids, near, own, keep):
-    """Arrow rows of each own id with its ``keep`` best partners, from ids and similarities along the last axis."""
-    import numpy as np
-    import pyarrow as pa
-
-    keep = min(keep, near.shape[-1])
-    top = np.argpartition(-near, keep - 1, axis=-1)[..., :keep]
-    score = np.take_along_axis(near, top, -1)
-    a = np.broadcast_to(own[..., None], top.shape)
-    b = np.take_along_axis(np.broadcast_to(ids, near.shape), top, -1)
-    real = np.isfinite(score)
-    return pa.RecordBatch.from_arrays([pa.array(a[real]), pa.array(b[real]), pa.array(score[real].astype(np.float32))], ["a", "b", "score"])
-
-
-def _matrix(column):
-    import numpy as np
-
-    return np.asarray(column.flatten(), np.float32).reshape(len(column), -1)
-
-
-def _block_neighbours(batches):
-    """Compares each vector with those beside it in the order of the partition."""
-    import numpy as np
-
-    for batch in batches:
-        for start in range(0, batch.num_rows, 1024):
-            part = batch.slice(start, 1024)
-            ids, x = np.asarray(part["id"]), _matrix(part["direction"])
-            near = x @ x.T
-            np.fill_diagonal(near, -np.inf)
-            yield _pairs(ids[None, :], near, ids, DEGREE)
-
-
-def _meet(batches):
-    """Compares the vectors that meet at each node; rows hold their ids and their directions after each other."""
-    import numpy as np
-
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            part = batch.slice(start, 256)
-            counts = np.diff(np.asarray(part["ids"].offsets))
-            most = int(counts.max(initial=0))
-            if most < 2:
-                continue
-            flat = part["directions"].flatten()
-            x = _matrix(flat)
-            at = (np.repeat(np.arange(len(counts)), counts), np.arange(len(x)) - np.repeat(np.cumsum(counts) - counts, counts))
-            ids = np.full((len(counts), most), -1, np.int64)
-            ids[at] = np.asarray(part["ids"].flatten())
-            padded = np.zeros((len(counts), most, x.shape[1]), np.float32)
-            padded[at] = x
-            near = padded @ padded.transpose(0, 2, 1)
-            there = np.zeros(ids.shape, bool)
-            there[at] = True
-            near[~(there[:, :, None] & there[:, None, :]) | np.eye(most, dtype=bool)] = -np.inf
-            yield _pairs(ids[:, None, :], near, ids, 6)
-
-
-def neighbour_graph(nodes: DataFrame, seed: int = 3) -> DataFrame:
-    """``a, b, score, turn, rank``: for each node of ``id, vector`` the ``DEGREE`` nearest found, by angle."""
-    longest = nodes.agg(F.max(inner_product(F.col("vector"), F.col("vector")))).first()[0] or 1.0
-    square = inner_product(F.col("vector"), F.col("vector"))
-    extra = F.sqrt(F.greatest(F.lit(0.0), F.lit(longest) - square))
-    direction = F.transform(F.concat(F.transform("vector", lambda x: x.cast("double")), F.array(extra)), lambda x: (x / longest**0.5).cast("float"))
-    directed = nodes.select("id", direction.alias("direction")).checkpoint()
-
-    blocks = max(1, directed.count() // 1024)
-    found = None
-    for i in range(2):  # vectors side by side along two random lines
-        line = F.zip_with("direction", F.sequence(F.lit(1), F.size("direction")), lambda x, j: x * (F.xxhash64(F.lit(seed + i), j) % 1000))
-        along = directed.withColumn("along", F.aggregate(line, F.lit(0.0), lambda total, x: total + x))
-        sorted_ = along.repartitionByRange(blocks, "along", "id").sortWithinPartitions("along", "id").select("id", "direction")
-        beside = sorted_.mapInArrow(_block_neighbours, "a long, b long, score float")
-        found = beside if found is None else found.union(beside)
-    graph = _nearest(found.withColumn("turn", F.lit(0)), DEGREE).checkpoint()
-
-    for turn in count(1):  # edges only get better, so this ends
-        # At each node meet its nearest, and some of those that have it among their nearest.
-        chance = Window.partitionBy("at").orderBy(F.xxhash64(F.lit(turn), "id"), "id")
-        backward = graph.select(F.col("b").alias("at"), F.col("a").alias("id")).withColumn("n", F.row_number().over(chance)).where(F.col("n") <= MEETING)
-        forward = graph.where(F.col("rank") <= MEETING).select(F.col("a").alias("at"), F.col("b").alias("id"))
-        meeting = forward.union(backward.select("at", "id")).distinct().join(directed, "id")
-        met = meeting.groupBy("at").agg(F.collect_list(F.struct("id", "direction")).alias("m"))  # 2 * MEETING at most
-        better = met.select(F.col("m.id").alias("ids"), F.col("m.direction").alias("directions")).mapInArrow(_meet, "a long, b long, score float")
-        graph = _nearest(graph.select("a", "b", "score", "turn").union(better.withColumn("turn", F.lit(turn))), DEGREE).checkpoint()
-        edges, changed = graph.agg(F.count("*"), F.count_if(F.col("turn") == turn)).first()
-        if changed <= SETTLED * edges:
-            return graph
-
-
-def _walk(sought: DataFrame, nodes: DataFrame, edges: DataFrame, entries: list[int], beam: int) -> DataFrame:
-    """``q, b, score``: the ``beam`` best nodes that each query of ``q, query`` reaches."""
-    best = Window.partitionBy("q").orderBy(F.desc("score"), "b")
-    product = inner_product(F.col("query"), F.col("vector")).alias("score")
-    begins = F.array(F.col("q"), *[F.lit(e) for e in entries])
-    begun = sought.select("q", "query", F.explode(F.array_distinct(begins)).alias("b")).join(nodes.select(F.col("id").alias("b"), "vector"), "b")
-    # ``open`` marks what the walk has not gone on from.
-    reached = begun.select("q", "b", product, F.lit(True).alias("open")).checkpoint()
-    while not reached.where("open").isEmpty():
-        onward = reached.where("open").select("q", F.col("b").alias("a")).join(edges, "a").select("q", "b").distinct()
-        new = onward.join(reached.select("q", "b"), ["q", "b"], "left_anti")
-        scored = new.join(nodes.select(F.col("id").alias("b"), "vector"), "b").join(sought, "q").select("q", "b", product, F.lit(True).alias("open"))
-        both = reached.withColumn("open", F.lit(False)).union(scored)
-        reached = both.withColumn("n", F.row_number().over(best)).where(F.col("n") <= beam).drop("n").checkpoint()
-    return reached.select("q", "b", "score")
-
-
-def _nearest_in_full(sample: list, nodes: DataFrame, k: int) -> DataFrame:
-    """``q, b``: the ``k`` nearest other nodes of each of a few queries, compared with all."""
-    import numpy as np
-
-    ids, queries = np.array([r["q"] for r in sample], np.int64), np.array([r["query"] for r in sample], float)
-
-    def run(batches):
-        import pyarrow as pa
-
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            own = np.asarray(batch["id"])
-            near = queries @ np.asarray(batch["vector"].flatten(), float).reshape(batch.num_rows, -1).T
-            near[ids[:, None] == own] = -np.inf
-            top = np.argsort(-near, axis=1, kind="stable")[:, :k]
-            score = np.take_along_axis(near, top, 1)
-            real = np.isfinite(score)
-            q = np.broadcast_to(ids[:, None], top.shape)
-            yield pa.RecordBatch.from_arrays([pa.array(q[real]), pa.array(own[top][real]), pa.array(score[real])], ["q", "b", "score"])
-
-    best = Window.partitionBy("q").orderBy(F.desc("score"), "b")
-    compared = nodes.select("id", "vector").mapInArrow(run, "q long, b long, score double")
-    return compared.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k).select("q", "b")
-
-
-def sufficient_beam(sought: DataFrame, nodes: DataFrame, edges: DataFrame, entries: list[int], k: int, beam: int) -> int:
-    """``beam``, doubled until walks of a sample of the queries find a share of ``RECALL`` of their ``k`` nearest nodes."""
-    sample = sought.orderBy(F.xxhash64("q"), "q").limit(SAMPLE).checkpoint()
-    nearest = _nearest_in_full(sample.collect(), nodes, k).checkpoint()
-    wanted, everything = nearest.count(), nodes.count()
-    while beam < everything and _walk(sample, nodes, edges, entries, beam).join(nearest, ["q", "b"]).count() < RECALL * wanted:
-        beam *= 2
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """The vectors of an Arrow column as rows."""
+    flat = np.asarray(pa.chunked_array([c.flatten() for c in column.chunks], column.type.value_type))
+    return flat.reshape(len(column), -1)
+
+
+def _directions(x: np.ndarray) -> np.ndarray:
+    """Vectors of length 1: each of ``x`` divided by the longest one's length, and a coordinate that fills up the rest."""
+    square = (x.astype(float) ** 2).sum(1)
+    longest = square.max()
+    return np.column_stack([x / longest**0.5, np.sqrt(1 - square / longest)]).astype(np.float32)
+
+
+def _best(score: np.ndarray, keep: int, *columns: np.ndarray) -> list[np.ndarray]:
+    """The ``keep`` largest scores of each row in any order, and what stands at their places in ``columns``."""
+    top = np.argpartition(-score, keep - 1, axis=1)[:, :keep]
+    return [np.take_along_axis(c, top, 1) for c in (score, *columns)]
+
+
+def _products(x: np.ndarray, at: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Inner products of each row of ``y`` with its own choice of rows of ``x``."""
+    return (x[at] @ y[:, :, None])[:, :, 0]
+
+
+def _backward(near: np.ndarray) -> np.ndarray:
+    """For each node up to ``MEETING`` nodes that have it among their nearest, filled up with the node itself."""
+    n = len(near)
+    order = np.argsort(near.T.ravel(), kind="stable")  # those that have it high up come first
+    node = near.T.ravel()[order]
+    place = np.arange(len(node)) - np.searchsorted(node, node)
+    found = np.repeat(np.arange(n)[:, None], MEETING, 1)
+    found[node[place < MEETING], place[place < MEETING]] = (order % n)[place < MEETING]
+    return found
+
+
+def neighbour_graph(x: np.ndarray, seed: int = 3) -> np.ndarray:
+    """For each of the directions ``x`` the ``DEGREE`` nearest others found (all, if fewer), nearest first, by NN-descent.  A single one leads to itself."""
+    n, keep = len(x), min(DEGREE, len(x) - 1)
+    if not keep:
+        return np.zeros((n, 1), int)
+    around = []
+    for line in np.random.default_rng(seed).normal(size=(2, x.shape[1])).astype(np.float32):
+        near = np.empty((n, keep), int)
+        for side_by_side in np.array_split(np.argsort(x @ line, kind="stable"), max(1, n // 1024)):
+            score = x[side_by_side] @ x[side_by_side].T
+            np.fill_diagonal(score, -np.inf)
+            near[side_by_side] = _best(score, keep, np.broadcast_to(side_by_side, score.shape))[1]
+        around.append(near)
+    near, beyond = np.concatenate(around, 1), None
+    while True:  # edges only get better, so this ends
+        better, changed = np.empty((n, keep), int), 0
+        for start in range(0, n, 256):
+            own = np.arange(start, min(n, start + 256))
+            met = near[own] if beyond is None else np.concatenate([near[own], beyond[beyond[own]].reshape(len(own), -1)], 1)
+            met = np.sort(met, 1)
+            score = _products(x, met, x[own])
+            score[:, 1:][met[:, 1:] == met[:, :-1]] = -np.inf
+            score[met == own[:, None]] = -np.inf
+            score, found = _best(score, keep, met)
+            better[own] = np.take_along_axis(found, np.argsort(-score, 1, kind="stable"), 1)
+            changed += keep * len(own) - (better[own][:, :, None] == near[own][:, None, :]).any(2).sum()
+        finished = beyond is not None and changed <= SETTLED * better.size
+        near = better
+        if finished:
+            return near
+        beyond = np.concatenate([near[:, :MEETING], _backward(near)], 1)
+
+
+def _walks(x: np.ndarray, near: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``beam`` nodes with the largest inner products that each query reaches, in any order, and these products."""
+    n, number = len(x), len(queries)
+    beam = min(beam, n)
+    begin = np.unique(np.linspace(0, n - 1, max(beam, int(2 * n**0.5))).astype(int))
+    seen = np.zeros((number, n), bool)
+    seen[:, begin] = True
+    score, nodes = _best(queries @ x[begin].T, beam, np.broadcast_to(begin, (number, len(begin))))
+    open_ = np.ones(nodes.shape, bool)  # what the walk has not gone on from
+    walking = np.arange(number)
+    while len(walking):
+        left = open_[walking]
+        ahead = np.where(left, score[walking], -np.inf)
+        step = np.argpartition(-ahead, min(8, beam) - 1, axis=1)[:, :8]
+        onward = near[np.take_along_axis(nodes[walking], step, 1)]
+        onward[np.take_along_axis(ahead, step, 1) == -np.inf] = begin[0]  # seen already
+        onward = np.sort(onward.reshape(len(walking), -1), 1)
+        new = ~seen[walking[:, None], onward]
+        new[:, 1:] &= onward[:, 1:] != onward[:, :-1]
+        seen[walking[:, None], onward] = True
+        np.put_along_axis(left, step, False, 1)
+        found = np.where(new, _products(x, onward, queries[walking]), -np.inf)
+        both = [np.concatenate(c, 1) for c in ((score[walking], found), (nodes[walking], onward), (left, new))]
+        score[walking], nodes[walking], open_[walking] = _best(both[0], beam, *both[1:])
+        walking = walking[open_[walking].any(1)]
+    return nodes, score
+
+
+def _sufficient_beam(x: np.ndarray, near: np.ndarray, sample: np.ndarray, wanted: int, beam: int) -> int:
+    """``beam``, raised until walks of the sample find a share of ``RECALL`` of their ``wanted`` nearest nodes."""
+    products = sample @ x.T
+    least = -np.partition(-products, wanted - 1, axis=1)[:, wanted - 1 : wanted]
+    nearest = products >= least
+    while beam < len(x):
+        nodes, _ = _walks(x, near, sample, beam)
+        if np.take_along_axis(nearest, nodes, 1).sum() >= RECALL * nearest.sum():
+            break
+        beam += beam // 2 + 1
     return beam
 
 
-def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, beam: int = 260) -> DataFrame:
+def _search(k: int, beam: int, shares: int):
+    """A function of a share's vectors and the queries: the ``k + 1`` best vectors found for each query, with exact products."""
+
+    def run(vectors: pa.Table, queries: pa.Table) -> pa.Table:
+        q, b, score = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
+        if len(vectors) and len(queries):
+            ids, exact = np.asarray(vectors["id"]), _matrix(vectors["vector"])
+            asking, sought = np.asarray(queries["q"]), _matrix(queries["query"])
+            short = sought.astype(np.float32)
+            graphs = []
+            for own in np.array_split(np.argsort(ids), ceil(len(ids) / GRAPH)):
+                x = exact[own].astype(np.float32)
+                near = neighbour_graph(_directions(exact[own]))
+                # Vectors are dealt at random, so few of a query's k nearest are in the same graph.
+                wanted = min(k + 1, len(own), ceil(2 * k / (shares * ceil(len(ids) / GRAPH))) + 1)
+                graphs.append((own, x, near, _sufficient_beam(x, near, short[:SAMPLE], wanted, max(beam, k + 1))))
+            for start in range(0, len(asking), 128):
+                part = slice(start, start + 128)
+                found = [(own[nodes], product) for own, x, near, enough in graphs for nodes, product in [_walks(x, near, short[part], enough)]]
+                products, at = (np.concatenate(c, 1) for c in ([p for _, p in found], [a for a, _ in found]))
+                _, at = _best(products, min(2 * k + 1, at.shape[1]), at)
+                # Added up in order, as inner_product does.
+                products = np.cumsum(exact[at].astype(float) * sought[part].astype(float)[:, None, :], 2)[:, :, -1]
+                first = np.lexsort((ids[at], -products))[:, : k + 1]
+                q.append(np.repeat(asking[part], first.shape[1]))
+                b.append(ids[np.take_along_axis(at, first, 1)].ravel())
+                score.append(np.take_along_axis(products, first, 1).ravel())
+        return pa.table({"q": np.concatenate(q), "b": np.concatenate(b), "score": np.concatenate(score)})
+
+    return run
+
+
+def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, beam: int = 40) -> DataFrame:
     """``query_id, rank, vec_id, score``: for the vectors where ``queries`` holds, the ``k`` other vectors with the largest inner product found.
 
-    ``vectors`` has ``vec_id`` and ``embedding``.  A walk keeps ``beam`` vectors,
-    or more if a sample of the queries needs it.  Ties go to the smaller id.  If
-    there are no more than ``k`` others, all are found as far as the graph
-    connects them.
+    ``vectors`` has ``vec_id`` and ``embedding``.  A walk keeps ``beam`` vectors of
+    a graph, or more if a sample of the queries needs it.  Ties go to the smaller
+    id.  If there are no more than ``k`` others, all are found.
     """
-    usable = usable_vectors(vectors)
+    usable = usable_vectors(vectors).withColumnRenamed("id", "vec_id").select("vec_id", "vector", F.coalesce(queries, F.lit(False)).alias("asked"))
     # Every vector with the smallest id among its equals; of them only the first k + 1 can be results.
-    nodes = usable.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector").checkpoint()
-    equals = usable.join(nodes.select(F.col("id").alias("node"), "vector"), "vector").select("id", "node")
-    by_id = Window.partitionBy("node").orderBy("id")
-    first_equals = equals.withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1).select("node", "id")
-    asked = equals.withColumnRenamed("id", "vec_id").where(queries).select(F.col("vec_id").alias("query_id"), "node").checkpoint()
-
-    graph = neighbour_graph(nodes)
-    edges = graph.select("a", "b")
-    wanted = asked.select(F.col("node").alias("q")).distinct()
-    sought = wanted.join(nodes.select(F.col("id").alias("q"), F.col("vector").alias("query")), "q")
-    sought = sought.checkpoint()
-    # Walks start at the query's own node and at the longest vectors, which have large products with many.
-    longest = nodes.orderBy(F.desc(inner_product(F.col("vector"), F.col("vector"))), "id").limit(DEGREE).collect()
-    entries = [r["id"] for r in longest]
-    reached = _walk(sought, nodes, edges, entries, sufficient_beam(sought, nodes, edges, entries, k, max(beam, k + 1)))
-
-    candidates = asked.join(reached.select(F.col("q").alias("node"), F.col("b"), "score"), "node").select("query_id", F.col("b").alias("node"), "score")
-    results = candidates.join(first_equals, "node").where("id <> query_id")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = results.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+    nodes = usable.groupBy("vector").agg(F.min("vec_id").alias("id"), F.max("asked").alias("asked")).checkpoint()
+    # Two hashes stand for a vector, so that it is not moved again.
+    same = [F.xxhash64("vector").alias("h"), F.xxhash64(F.lit(1), "vector").alias("i")]
+    equals = usable.select("vec_id", "asked", *same).join(nodes.select(F.col("id").alias("node"), *same), ["h", "i"]).select("vec_id", "node", "asked").checkpoint()
+    by_id = Window.partitionBy("node").orderBy("vec_id")
+    first_equals = equals.withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1).select(F.col("node").alias("b"), "vec_id")
+
+    number, asked, size = nodes.agg(F.count("*"), F.count_if("asked"), F.max(F.size("vector"))).first()
+    shares = max(1, ceil(number * (size or 0) / SHARE), min(TASKS, number // GRAPH))
+    parts = max(1, ceil(asked / QUERIES))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+    place = ["share", "part"]
+    held = nodes.select(dealt(shares).alias("share"), every(parts).alias("part"), "id", "vector")
+    sought = nodes.where("asked").select(every(shares).alias("share"), dealt(parts).alias("part"), F.col("id").alias("q"), F.col("vector").alias("query"))
+    held, sought = (side.repartition(4 * shares * parts, *place).groupBy(*place) for side in (held, sought))
+    reached = held.cogroup(sought).applyInArrow(_search(k, beam, shares), "q long, b long, score double")
+
+    order = lambda of: Window.partitionBy(of).orderBy(F.desc("score"), "vec_id")
+    best = reached.withColumn("n", F.row_number().over(Window.partitionBy("q").orderBy(F.desc("score"), "b"))).where(F.col("n") <= k + 1)
+    found = best.join(first_equals, "b").withColumn("n", F.row_number().over(order("q"))).where(F.col("n") <= k + 1)
+    queried = equals.where("asked").select(F.col("vec_id").alias("query_id"), F.col("node").alias("q"))
+    results = queried.join(found.select("q", "vec_id", "score"), "q").where("vec_id <> query_id")
+    ranked = results.withColumn("rank", F.row_number().over(order("query_id"))).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")

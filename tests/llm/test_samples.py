@@ -5,6 +5,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -147,3 +148,24 @@ def test_walks_keep_as_many_vectors_as_they_need(spark):
     near[np.arange(100), np.arange(0, 2500, 25)] = -np.inf
     want = {(25 * i, b) for i, row in enumerate(np.argsort(-near)[:, :10].tolist()) for b in row}
     assert len(want & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(want)
+
+
+def test_search_stores_little_beside_the_vectors(spark):
+    x = np.random.default_rng(5).normal(size=(9000, 16)).astype(np.float32)
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<float>")
+    stored = lambda: sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("*") if f.is_file())
+    before = stored()
+    got = nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10).collect()
+    assert stored() - before <= 4 * x.nbytes
+    near = x[::100].astype(float) @ x.T.astype(float)
+    near[np.arange(90), np.arange(0, 9000, 100)] = -np.inf
+    want = {(100 * i, b) for i, row in enumerate(np.argsort(-near)[:, :10].tolist()) for b in row}
+    assert len(want & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(want)
+
+
+def test_a_few_vectors_find_all_others(spark):
+    schema = "vec_id long, embedding array<float>"
+    for n in (0, 1, 2, 4):
+        vectors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(n)], schema)
+        got = nearest_neighbours(vectors, F.lit(True), k=5).collect()
+        assert {(r.query_id, r.vec_id, r.score) for r in got} == {(a, b, 1.0 + a * b) for a in range(n) for b in range(n) if a != b}
