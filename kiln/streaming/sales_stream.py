@@ -70,11 +70,12 @@ def stream_ingest_sales(spark: SparkSession, source_dir: str, sink_dir: str, che
 def _snapshots(totals: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Writer that replaces ``path`` with the complete running totals after each batch.
 
-    Replaying a batch after a restart writes the same snapshot again.
+    Replaying a batch after a restart writes the same snapshot again.  Only the
+    finished totals go to one task, for one file; the tasks that keep them stay apart.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("overwrite").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition(1).write.mode("overwrite").parquet(path)
 
     return totals.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
 

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from kiln.plans.model import SalesModel
@@ -72,3 +73,15 @@ def test_seen_rows_are_kept_on_disk_and_settings_stay(spark, tmp_path):
     stored = {os.path.splitext(f)[1] for _, _, files in os.walk(tmp_path / "ckpt" / "state") for f in files}
     assert ".zip" in stored and ".delta" not in stored
     assert spark.conf.get(sales_stream.STATE_STORE, None) is None
+
+
+def test_running_totals_are_kept_by_several_tasks_and_stored_in_one_file(spark, tmp_path):
+    schema = "k long"
+    spark.range(100).selectExpr("id AS k").write.parquet(f"{tmp_path}/in")
+    totals = spark.readStream.schema(schema).parquet(f"{tmp_path}/in").groupBy("k").agg(F.count("*").alias("n"))
+    task = F.udf(lambda k: TaskContext.get().taskAttemptId(), "long")
+    writer = sales_stream._snapshots(totals.withColumn("task", task("k")), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    sales_stream._run(spark, writer)
+    stored = spark.read.parquet(f"{tmp_path}/out")
+    assert stored.count() == 100 and stored.select("task").distinct().count() > 1
+    assert len(stored.inputFiles()) == 1
