@@ -1,6 +1,7 @@
 """Row-selection and numbering operators.
 
 ``latest_per_key``   newest row per key, as a partial (map-side) aggregation.
+``may_repeat``       marks the rows that may have an equal one.
 ``derive_validity``  validity periods of versioned rows from their start dates.
 ``surrogate_key``    dense 1..N numbering in a total order, without funnelling
                      the table through one partition.
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.operators.lookups import checked_broadcast
 from kiln.session import checkpoint_dir
 
 # A row's id is its partition's number and, in the lower 33 bits, its place in the partition.
@@ -44,6 +46,21 @@ def latest_per_key(
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in payload]).select(*df.columns)
 
 
+def may_repeat(df: DataFrame) -> DataFrame:
+    """Add ``_may_repeat``: false for rows that no other row equals, so that only the others need comparing whole.
+
+    Rows are counted by an 8-byte hash of all their columns, which keeps the
+    aggregation small where most rows are distinct.  Rows of equal hash may still
+    differ.  The repeated hashes are stored once, so that up to a million of them
+    reach every task without shuffling the rows.
+    """
+    checkpoint_dir(df.sparkSession)
+    row = F.xxhash64(*df.columns)
+    several = df.groupBy(row.alias("_several")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_several").checkpoint()
+    joined = df.withColumn("_row_hash", row).join(checked_broadcast(several, 1_000_000), F.col("_row_hash") == F.col("_several"), "left")
+    return joined.select(*df.columns, F.col("_several").isNotNull().alias("_may_repeat"))
+
+
 def derive_validity(
     df: DataFrame,
     partition: Sequence[str],

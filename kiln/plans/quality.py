@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions import codes
 from kiln.functions.cleanse import decode_codes, normalize_aliases, read_yyyymmdd, trim_spaces
+from kiln.operators.keys import may_repeat
 from kiln.plans.model import SalesModel
 from kiln.plans.silver import sales_dates, with_repaired_measures
 from kiln.schemas import BRONZE, SOURCE_TABLES, TEXT_LIMIT
@@ -433,7 +434,8 @@ def validity_overlap_check(m: SalesModel) -> DataFrame:
 def duplicate_sales_lines(m: SalesModel) -> DataFrame:
     """Sales lines delivered more than once (all nine columns equal), with their copy count."""
     sales = m.bronze["crm_sales_details"]
-    return sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    possible = may_repeat(sales).where("_may_repeat")
+    return possible.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 PROFILED_COLUMNS = ["sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_sales", "sls_quantity", "sls_price"]

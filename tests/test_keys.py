@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kiln.operators.keys import derive_validity, latest_per_key, running_sum, surrogate_key
+from kiln.operators.keys import derive_validity, latest_per_key, may_repeat, running_sum, surrogate_key
 
 
 def _rows(n, seed):
@@ -84,6 +84,13 @@ def test_latest_per_key_ignores_input_order(spark):
         assert {tuple(r) for r in got.collect()} == want
 
 
+def test_only_rows_with_an_equal_one_are_compared_whole(spark):
+    rows = [("a", 1), ("a", 1), ("a", None), ("b", None), ("b", None), (None, None), (None, 2), ("c", 3)]
+    marked = may_repeat(spark.createDataFrame(rows, "a string, b int")).collect()
+    assert Counter((r.a, r.b) for r in marked) == Counter(rows)
+    assert {(r.a, r.b) for r in marked if r._may_repeat} == {("a", 1), ("b", None)}
+
+
 def test_derive_validity(spark):
     import datetime as dt
 
