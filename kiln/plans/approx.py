@@ -7,9 +7,10 @@ merge partial summaries across tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.keys import may_repeat
 from kiln.plans.model import SalesModel
 
 
@@ -67,8 +68,13 @@ def sample_sales_audit(m: SalesModel, seed: int = 7, fraction: float = 0.01) ->
     same lines give the same sample however their files are split.
     """
     lines = m.sales.drop("dwh_create_date")
-    equal = lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+    def drawn(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), copy, *lines.columns), F.lit(1 << 40)) < int(fraction * (1 << 40))
+
+    # A line without an equal one is its first copy; only the others have to be counted before the draw.
+    possible = may_repeat(lines).where(F.col("_may_repeat") | drawn(F.lit(1)))
+    equal = possible.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("_n"))
     numbered = equal.select(*lines.columns, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "_copy", *lines.columns), F.lit(1 << 40))
-    sampled = numbered.where(drawn < int(fraction * (1 << 40))).drop("_copy")
+    sampled = numbered.where(drawn(F.col("_copy"))).drop("_copy")
     return sampled.select(F.trunc("sls_order_dt", "month").alias("month_start"), *[c for c in sampled.columns])

@@ -5,12 +5,13 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import Observation
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from kiln.plans import approx, models
 from kiln.plans.model import SalesModel
 from tests.conftest import data_root
+from tests.rows import spark_bag
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +101,18 @@ def test_segments_and_forecast_shapes(model):
     assert per_cat and set(per_cat.values()) == {6}
 
 
+def test_sample_draws_each_copy_of_a_line(spark, model):
+    few = model.bronze["crm_sales_details"].limit(40)
+    copies = few.union(few.crossJoin(spark.range(50)).drop("id"))
+    unequal = SalesModel(dict(model.bronze, crm_sales_details=copies.union(model.bronze["crm_sales_details"])))
+    lines = unequal.sales.drop("dwh_create_date")
+    number = F.row_number().over(Window.partitionBy(*lines.columns).orderBy(F.lit(1)))
+    drawn = F.pmod(F.xxhash64(F.lit(5), "_copy", *lines.columns), F.lit(1 << 40)) < int(0.01 * (1 << 40))
+    want = lines.withColumn("_copy", number).where(drawn).drop("_copy")
+    got = approx.sample_sales_audit(unequal, seed=5).drop("month_start")
+    assert spark_bag(got) == spark_bag(want)
+
+
 def test_linear_trend_recovers_an_exact_line(spark):
     import datetime as dt
 
