@@ -101,6 +101,11 @@ def test_segments_and_forecast_shapes(model):
     assert per_cat and set(per_cat.values()) == {6}
 
 
+def test_forecast_links_the_sales_lines_once(model):
+    # What is left to compute starts from the stored monthly revenue, not from the source files.
+    assert models.revenue_forecast(model).inputFiles() == []
+
+
 def test_sample_draws_each_copy_of_a_line(spark, model):
     few = model.bronze["crm_sales_details"].limit(40)
     copies = few.union(few.crossJoin(spark.range(50)).drop("id"))
