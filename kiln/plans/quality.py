@@ -85,11 +85,13 @@ def sales_checks(m: SalesModel) -> DataFrame:
 
     Identical lines are collapsed first (copies merge map-side, so a line
     delivered many times never piles up in one task); every rule is then
-    evaluated once per distinct line and weighted by its copy count.  One
-    scan and one shuffle of the sales table cover all five rules.
+    evaluated once per distinct line and weighted by its copy count.  Only lines
+    that may have a copy are grouped whole, so that a task need not hold all others.
     """
     sales = m.bronze["crm_sales_details"]
-    distinct = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_n"))
+    marked = may_repeat(sales)
+    single = marked.where("NOT _may_repeat").select(*sales.columns, F.lit(1).cast("bigint").alias("_n"))
+    distinct = single.union(marked.where("_may_repeat").groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("_n")))
     cust = m.bronze["crm_cust_info"].where(F.col("cst_id").isNotNull()).select(F.col("cst_id").alias("_c")).distinct()
     prod = m.products.where(F.col("prd_key").isNotNull()).select(F.col("prd_key").alias("_p")).distinct()
     linked = distinct.join(cust, F.col("sls_cust_id") == F.col("_c"), "left").join(
