@@ -85,3 +85,15 @@ def test_running_totals_are_kept_by_several_tasks_and_stored_in_one_file(spark,
     stored = spark.read.parquet(f"{tmp_path}/out")
     assert stored.count() == 100 and stored.select("task").distinct().count() > 1
     assert len(stored.inputFiles()) == 1
+
+
+def test_quality_counts_compare_lines_with_all_earlier_batches(spark, tmp_path):
+    row = ("SO1", "AB-1", 1, "20200101", "20200102", "20200103", 10, 1, 10)
+    moved = [("SO2", *row[1:6], None, 10, 1), ("SO2", *row[1:6], 10, None, 1)]  # differ in which value is missing
+    source, out = f"{tmp_path}/in/batch-*", f"{tmp_path}/out"
+    for i, lines in enumerate([[row, row], [moved[0]], [row, moved[1]]]):
+        spark.createDataFrame(lines, BRONZE["crm_sales_details"]).coalesce(1).write.parquet(f"{tmp_path}/in/batch-{i}")
+        # A checkpoint of its own brings the earlier files again; they count once.
+        counts = sales_stream.stream_quality_counts(spark, source, out, f"{tmp_path}/ckpt-{i}")
+    found = {r["rule"]: (r["violations"], r["checked_rows"]) for r in counts.collect()}
+    assert found["repeated_line"] == (2, 5) and found["bad_date"] == (0, 5)
